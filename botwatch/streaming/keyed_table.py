@@ -1,0 +1,66 @@
+"""A keyed blocklist table kept as versioned Parquet folders.
+
+Spark tables have no primary key or TTL, so the store's upsert becomes a
+merge: the previous version and a batch of writes are resolved to the
+highest-ranked write per address and written as the next version. Writing
+version ``v`` reads only version ``v - 1``, so retrying a batch rewrites the
+same folder with the same content. Entries expired for longer than
+``retention_seconds`` before the newest write seen are purged; keeping the
+newest write of a recently expired address means a late, older write with a
+longer TTL cannot bring the address back.
+"""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from botwatch.operators.blocklist import RANK_FIELDS, latest_writes, with_expiry
+
+TABLE_COLUMNS = ["ip"] + RANK_FIELDS
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS"))
+
+
+def version_path(folder: str, version: int) -> str:
+    return f"{folder}/v={version:012d}"
+
+
+def read_version(spark: SparkSession, folder: str, version: int) -> DataFrame | None:
+    """Version ``version`` of the keyed table, or None when it was never completed."""
+    path = version_path(folder, version)
+    return spark.read.parquet(path) if _exists(spark, path) else None
+
+
+def merge_into_keyed_table(spark: SparkSession, writes: DataFrame, folder: str, version: int,
+                           retention_seconds: int | None = None) -> DataFrame:
+    """Merge ``writes`` into version ``version - 1`` and store version ``version``."""
+    batch = writes.select(*TABLE_COLUMNS)
+    previous = read_version(spark, folder, version - 1) if version > 0 else None
+    merged = batch if previous is None else previous.select(*TABLE_COLUMNS).unionByName(batch)
+    table = with_expiry(latest_writes(merged))
+    if retention_seconds is not None:
+        newest = merged.agg(F.max("written_at").alias("as_of"))
+        table = (table.crossJoin(F.broadcast(newest))
+                 .filter(F.col("expires_at") > F.col("as_of") - F.expr(f"INTERVAL {int(retention_seconds)} SECONDS"))
+                 .drop("as_of"))
+    path = version_path(folder, version)
+    if not path.startswith(("hdfs:", "s3", "gs:", "abfs")):
+        os.makedirs(os.path.dirname(path.removeprefix("file:")), exist_ok=True)
+    table.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def live_rows(table: DataFrame, as_of_col=None) -> DataFrame:
+    """Rows of the keyed table not expired at ``as_of`` (default: its newest write)."""
+    if as_of_col is None:
+        newest = table.agg(F.max("written_at").alias("as_of"))
+        return table.crossJoin(F.broadcast(newest)).filter(F.col("as_of") < F.col("expires_at")).drop("as_of")
+    return table.filter(as_of_col < F.col("expires_at"))
