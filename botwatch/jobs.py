@@ -471,3 +471,69 @@ def file_line_quality_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def file_events_to_topic_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every landing line as a topic message."""
     return files.lines_to_messages(_lines(spark, base_dir), S.topic)
+
+
+# ---- streams ----------------------------------------------------------------
+
+def kafka_source_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Subscribe to ``incoming-events`` from the stored topic records as a stream
+    (earliest offset on a new checkpoint, positions saved in the checkpoint)
+    and return every record delivered, unchanged."""
+    from botwatch.sources.topic import archive_stream
+    prepare_session(spark)
+    stream = archive_stream(spark, base_dir, path_glob="event_messages.parquet").filter(
+        F.col("topic") == S.topic)
+    folder = new_run_folder(spark, "topic_copy")
+    q = (stream.writeStream.format("parquet").option("path", f"{folder}/data")
+         .option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start())
+    q.awaitTermination()
+    return spark.read.parquet(f"{folder}/data")
+
+
+def micro_batch_trigger_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A bounded run of the live windowed detector: drain the stored topic
+    records and stop; returns the detection rows with their batch ids."""
+    from botwatch.sources.topic import archive_stream
+    from botwatch.streaming.detectors import read_detections, start_windowed_detector
+    prepare_session(spark)
+    folder = new_run_folder(spark, "windowed_run")
+    run = start_windowed_detector(archive_stream(spark, base_dir, path_glob="event_messages.parquet"),
+                                  f"{folder}/out", f"{folder}/checkpoint", S, "approx", bounded=True)
+    run.await_termination()
+    return read_detections(spark, run.detections_folder)
+
+
+def blocklist_live_view_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Consume the store's write log as a stream into the keyed table and list
+    the addresses blocked at its newest write."""
+    from botwatch.streaming.blocklist_view import live_blocklist, start_live_blocklist, write_log_stream
+    prepare_session(spark)
+    folder = new_run_folder(spark, "live_blocklist")
+    q = start_live_blocklist(write_log_stream(spark, base_dir, "blocklist_writes.parquet"),
+                             f"{folder}/table", f"{folder}/checkpoint", bounded=True)
+    q.awaitTermination()
+    view = live_blocklist(spark, f"{folder}/table")
+    return view.select("ip", "request_count", "click_view_ratio", "categories_count", "written_at", "expires_at")
+
+
+def trailing_restart_recovery_job(spark: SparkSession, base_dir: str, restart_at: str = REPORT_MOMENT) -> DataFrame:
+    """Rebuild the trailing view at a restart from the input the consumer group
+    re-reads (its committed positions onward) and compare it with the view
+    computed from the whole history, address by address."""
+    from botwatch.operators.recovery import rebuilt_trailing_view
+    return rebuilt_trailing_view(_messages(spark, base_dir), _commits(spark, base_dir),
+                                 utc_instant(restart_at), "spark_consumer", S)
+
+
+def jsonl_file_source_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Read the stored landing lines as a file stream, each file once (read
+    files are remembered in the checkpoint), and return every line unchanged."""
+    from botwatch.schemas import LINE_SCHEMA
+    prepare_session(spark)
+    stream = (spark.readStream.schema(LINE_SCHEMA).option("pathGlobFilter", "event_log_files.parquet")
+              .parquet(base_dir))
+    folder = new_run_folder(spark, "landing_copy")
+    q = (stream.writeStream.format("parquet").option("path", f"{folder}/data")
+         .option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start())
+    q.awaitTermination()
+    return spark.read.parquet(f"{folder}/data")

@@ -27,16 +27,15 @@ def _split_lines(files: DataFrame) -> DataFrame:
 
 def read_landing_folder(spark: SparkSession, folder: str, glob: str = "*.jsonl") -> DataFrame:
     """Lines of every file under ``folder`` (recursively) as ``path, line_no, value``."""
-    files = (spark.read.option("wholetext", True).option("recursiveFileLookup", True)
-             .option("pathGlobFilter", glob).text(folder))
+    files = (spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", glob)
+             .text(folder, wholetext=True))
     return _split_lines(files)
 
 
 def stream_landing_folder(spark: SparkSession, folder: str, glob: str = "*.jsonl",
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming lines of files as they appear in ``folder``, each file once."""
-    reader = (spark.readStream.option("wholetext", True).option("recursiveFileLookup", True)
-              .option("pathGlobFilter", glob))
+    reader = spark.readStream.option("recursiveFileLookup", True).option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return _split_lines(reader.text(folder))
+    return _split_lines(reader.text(folder, wholetext=True))
