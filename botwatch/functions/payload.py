@@ -24,7 +24,6 @@ LONG_MIN, LONG_MAX = -(2**63), 2**63 - 1
 MIN_EPOCH_MILLIS, MAX_EPOCH_MILLIS = -62135596800000, 253402300799999
 MIN_EPOCH_SECONDS, MAX_EPOCH_SECONDS = -62135596800, 253402300799
 
-NUMERIC_VARIANT_TYPES = ("BIGINT", "DOUBLE", "FLOAT")
 
 
 def payload_text(value: Column) -> Column:
@@ -62,12 +61,18 @@ def variant_string(v: Column) -> Column:
 
 def variant_integral(v: Column, low: int, high: int, cast: str) -> Column:
     """A VARIANT holding a JSON number with an integral value in ``[low, high]``,
-    as ``cast``; else null. ``1003.0`` gives 1003, ``"1003"`` gives null."""
+    as ``cast``; else null. ``1003.0`` gives 1003, ``"1003"`` gives null.
+
+    Whole numbers (the common case) are read as BIGINT directly; only decimals
+    and doubles take the exact decimal path.
+    """
     kind = F.schema_of_variant(v)
-    numeric = kind.isin(*NUMERIC_VARIANT_TYPES) | F.startswith(kind, F.lit("DECIMAL"))
+    as_long = F.try_variant_get(v, "$", "bigint")
     d = F.try_variant_get(v, "$", "decimal(38,18)")
-    ok = numeric & d.isNotNull() & (d == F.floor(d)) & d.between(low, high)
-    return F.when(ok, d.cast(cast))
+    fractional = kind.isin("DOUBLE", "FLOAT") | F.startswith(kind, F.lit("DECIMAL"))
+    whole = d.isNotNull() & (d == F.floor(d)) & d.between(low, high)
+    return (F.when(kind == "BIGINT", F.when(as_long.between(low, high), as_long.cast(cast)))
+             .when(fractional, F.when(whole, d.cast(cast))))
 
 
 def with_json_fields(df: DataFrame, text_col: str) -> DataFrame:

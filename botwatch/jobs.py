@@ -293,23 +293,25 @@ def blocked_at_from_events_job(spark: SparkSession, base_dir: str, as_of: str =
 
 def watermark_late_data_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Final window statistics of the watermarked stream, 30-s arrival batches."""
-    return replay_windowed(_events(spark, base_dir), S, "exact").final_stats()
+    return replay_windowed(_events(spark, base_dir), S).final_stats()
 
 
 def update_mode_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Update-mode emissions per batch, written to a table partitioned by batch
-    so a rewritten batch replaces its own rows."""
-    em = replay_windowed(_events(spark, base_dir), S, "exact").emissions()
+    """Update-mode emissions per batch, appended to a table partitioned by the
+    batch's hour; rerunning a replay replaces exactly the hours it covers. The
+    live detector writes one folder per micro-batch instead."""
+    em = replay_windowed(_events(spark, base_dir), S).emissions("exact")
     folder = new_run_folder(spark, "update_mode")
     cols = ["batch_end", "window_start", "window_end", "ip", "request_count", "categories_count",
             "click_count", "view_count", "click_view_ratio"]
-    sinks.overwrite_partitions(em.select(*cols, "b"), folder, ["b"])
+    out = em.select(*cols).withColumn("batch_hour", F.date_format("batch_end", "yyyyMMddHH"))
+    sinks.overwrite_partitions(out.repartition("batch_hour"), folder, ["batch_hour"])
     return spark.read.parquet(folder).select(*cols)
 
 
 def late_event_loss_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Events the windowed stream loses, per partition and arrival hour."""
-    losses = replay_windowed(_events(spark, base_dir), S, "exact").event_losses()
+    losses = replay_windowed(_events(spark, base_dir), S).event_losses()
     return losses.groupBy("partition", F.date_trunc("hour", "arrival_time").alias("hour")).agg(
         F.count(F.lit(1)).alias("events"), F.count_if("lost_late").alias("lost_late"),
         F.count_if("lost_future").alias("lost_future"))
@@ -317,20 +319,20 @@ def late_event_loss_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def windowed_bot_detector_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Last emission per window group of the windowed detector, estimated categories."""
-    em = replay_windowed(_events(spark, base_dir), S, "approx").emissions("approx")
+    em = replay_windowed(_events(spark, base_dir), S).emissions("approx")
     return last_emissions(em, S)
 
 
 def windowed_bot_detector_exact_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Last emission per window group of the windowed detector, exact categories."""
-    em = replay_windowed(_events(spark, base_dir), S, "exact").emissions("exact")
+    em = replay_windowed(_events(spark, base_dir), S).emissions("exact")
     return last_emissions(em, S)
 
 
 def windowed_stream_blocklist_at_job(spark: SparkSession, base_dir: str, as_of: str = REPORT_MOMENT) -> DataFrame:
     """The store left by the live windowed detector at ``as_of``."""
     t = utc_instant(as_of)
-    em = replay_windowed(_events(spark, base_dir), S, "exact").emissions()
+    em = replay_windowed(_events(spark, base_dir), S).emissions("exact")
     writes = em.withColumn("written_at", F.col("batch_end"))
     lit_t = F.lit(t)
     recent = writes.filter((F.col("batch_end") <= lit_t) &

@@ -7,8 +7,8 @@ at ``tau``: ``tau - event_time < lookback``, strictly, so events dated after
 ``arrival_window / slide`` ticks, ending early when the event grows too old.
 
 As for the windowed profile, events are rolled up per (address, first tick,
-last tick) with partial aggregation, hash-partitioned by address and only
-then expanded to their ticks, so the per-tick fan-out stays local.
+last tick, category) with partial aggregation, hash-partitioned by address
+and only then expanded to their ticks, so the per-tick fan-out stays local.
 """
 
 from __future__ import annotations
@@ -66,15 +66,13 @@ def arrival_window_stats(events: DataFrame, settings: DetectorSettings = DEFAULT
         last = F.least(last, F.lit(hi).cast("long"))
     ranged = ranged.withColumn("first_tick", first).withColumn("last_tick", last).filter(
         F.col("last_tick") >= F.col("first_tick"))
-    per_run = ranged.groupBy("ip", "first_tick", "last_tick").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count_if(is_click(F.col("event_type"))).alias("clicks"),
-        F.collect_set("category_id").alias("cats"))
+    per_run = ranged.groupBy("ip", "first_tick", "last_tick", "category_id").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(is_click(F.col("event_type"))).alias("clicks"))
     spread = per_run.repartition("ip").withColumn(
         "t", F.explode(F.sequence(F.col("first_tick"), F.col("last_tick"))))
-    stats = spread.groupBy("t", "ip").agg(
-        F.sum("n").alias("request_count"),
-        F.size(F.array_distinct(F.flatten(F.collect_list("cats")))).cast("long").alias("categories_count"),
+    per_cat = spread.groupBy("t", "ip", "category_id").agg(F.sum("n").alias("n"), F.sum("clicks").alias("clicks"))
+    stats = per_cat.groupBy("t", "ip").agg(
+        F.sum("n").alias("request_count"), F.count(F.lit(1)).alias("categories_count"),
         F.sum("clicks").alias("click_count"))
     return stats.select(
         slot_start(F.col("t"), s).alias("tick"), "ip", "request_count", "categories_count", "click_count",

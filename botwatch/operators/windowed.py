@@ -4,13 +4,15 @@ Windows are ``lookback`` long and start at every multiple of ``slide`` since
 the epoch, so each instant lies in ``lookback / slide`` windows.
 
 The plan avoids shuffling every event once per window. Events are first
-rolled up per (address, slide slot), with map-side partial aggregation, so a
-busy address collapses to one row per slot however many events it sends. The
-rollup is then hash-partitioned by address; each row is expanded to its
-windows and aggregated inside that partitioning, which already satisfies the
-(window, address) grouping, so the expansion never crosses the network.
-After the rollup an address holds at most one row per slot of the time span,
-so even the hottest address is small.
+rolled up per (address, slide slot, category), with map-side partial
+aggregation, so a busy address collapses to one row per slot and category
+however many events it sends. The rollup is then hash-partitioned by address;
+each row is expanded to its windows and aggregated twice more inside that
+partitioning, which already satisfies the (window, address) grouping, so the
+expansion never crosses the network. Distinct categories are the rows of the
+(window, address, category) step: every stage is a plain hash aggregation.
+After the rollup an address holds at most one row per slot and category of
+the time span, so even the hottest address is small.
 """
 
 from __future__ import annotations
@@ -21,8 +23,9 @@ from pyspark.sql import functions as F
 from botwatch.functions.timecols import slot_of, slot_start
 from botwatch.settings import DEFAULT_SETTINGS, DetectorSettings
 
-# Precision of the mergeable distinct-count sketches (HLL, 2^12 buckets).
-SKETCH_LG_K = 12
+# Relative standard deviation of the category estimate (HLL++), as the
+# windowed detector uses it.
+CATEGORY_RSD = 0.05
 
 CATEGORY_MODES = ("exact", "approx", "both")
 
@@ -37,30 +40,16 @@ def is_view(event_type: Column) -> Column:
     return event_type == F.lit("view")
 
 
-def rollup_slots(events: DataFrame, keys: list[str], categories: str = "exact") -> DataFrame:
-    """Counts per ``keys``: events, clicks, views and the category set or sketch."""
-    aggs = [F.count(F.lit(1)).alias("n"),
+def action_counts() -> list[Column]:
+    """Events, clicks and views of a group."""
+    return [F.count(F.lit(1)).alias("n"),
             F.count_if(is_click(F.col("event_type"))).alias("clicks"),
             F.count_if(is_view(F.col("event_type"))).alias("views")]
-    if categories in ("exact", "both"):
-        aggs.append(F.collect_set("category_id").alias("cats"))
-    if categories in ("approx", "both"):
-        aggs.append(F.hll_sketch_agg("category_id", SKETCH_LG_K).alias("sketch"))
-    return events.groupBy(*keys).agg(*aggs)
 
 
-def merge_slots(rows: DataFrame, keys: list[str], categories: str = "exact") -> DataFrame:
-    """Combine slot rollups per ``keys`` into window statistics."""
-    aggs = [F.sum("n").alias("request_count"),
-            F.sum("clicks").alias("click_count"),
-            F.sum("views").alias("view_count")]
-    if categories in ("exact", "both"):
-        aggs.append(F.size(F.array_distinct(F.flatten(F.collect_list("cats"))))
-                    .cast("long").alias("categories_count"))
-    if categories in ("approx", "both"):
-        aggs.append(F.hll_sketch_estimate(F.hll_union_agg("sketch", True))
-                    .cast("long").alias("categories_estimate"))
-    return rows.groupBy(*keys).agg(*aggs)
+def summed_counts() -> list[Column]:
+    """Sums of ``n``, ``clicks`` and ``views`` of rolled-up rows."""
+    return [F.sum("n").alias("n"), F.sum("clicks").alias("clicks"), F.sum("views").alias("views")]
 
 
 def expand_to_windows(rows: DataFrame, settings: DetectorSettings = DEFAULT_SETTINGS,
@@ -84,18 +73,35 @@ def event_slots(events: DataFrame, settings: DetectorSettings = DEFAULT_SETTINGS
     return events.withColumn("slot", slot_of(F.col("event_time"), settings.slide_seconds))
 
 
+def category_window_rows(events: DataFrame, settings: DetectorSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Per (window, address, category): events, clicks and views.
+
+    Events are rolled up per (address, slot, category) before the shuffle,
+    hash-partitioned by address, then expanded to windows and re-aggregated
+    inside that partitioning.
+    """
+    per_slot = event_slots(events, settings).groupBy("ip", "slot", "category_id").agg(*action_counts())
+    spread = expand_to_windows(per_slot.repartition("ip"), settings)
+    return spread.groupBy("wslot", "ip", "category_id").agg(*summed_counts())
+
+
 def stats_by_window_ip(events: DataFrame, settings: DetectorSettings = DEFAULT_SETTINGS,
                        categories: str = "exact") -> DataFrame:
     """Per sliding window and address: requests, distinct categories, clicks, views.
 
-    ``categories`` is ``'exact'`` (distinct count), ``'approx'`` (sketch
-    estimate in ``categories_estimate``) or ``'both'``.
+    ``categories`` is ``'exact'`` (distinct count in ``categories_count``),
+    ``'approx'`` (HLL++ estimate in ``categories_estimate``) or ``'both'``.
+    The estimate is taken over the window's distinct categories; HLL ignores
+    repeats, so it equals the estimate over the raw events.
     """
     if categories not in CATEGORY_MODES:
         raise ValueError(f"categories must be one of {CATEGORY_MODES}")
-    per_slot = rollup_slots(event_slots(events, settings), ["ip", "slot"], categories)
-    spread = expand_to_windows(per_slot.repartition("ip"), settings)
-    stats = with_window_bounds(merge_slots(spread, ["wslot", "ip"], categories), settings)
+    rows = category_window_rows(events, settings)
+    aggs = [F.sum("n").alias("request_count"), F.count(F.lit(1)).alias("categories_count"),
+            F.sum("clicks").alias("click_count"), F.sum("views").alias("view_count")]
+    if categories in ("approx", "both"):
+        aggs.append(F.approx_count_distinct("category_id", CATEGORY_RSD).alias("categories_estimate"))
+    stats = with_window_bounds(rows.groupBy("wslot", "ip").agg(*aggs), settings)
     cols = ["window_start", "window_end", "ip", "request_count"]
     if categories in ("exact", "both"):
         cols.append("categories_count")

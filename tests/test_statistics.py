@@ -63,7 +63,7 @@ def test_ranged_ticks_equal_all_ticks(events):
 
 def test_replay_matches_brute_force(events, py_events):
     final, emissions = brute.windowed_replay(py_events)
-    r = replay_windowed(events, categories="exact")
+    r = replay_windowed(events)
     got_final = {(x["s"], x["ip"]): (x["request_count"], x["categories_count"], x["click_count"], x["view_count"])
                  for x in r.final_stats().select(F.unix_micros("window_start").alias("s"), "*").collect()}
     assert got_final == final
