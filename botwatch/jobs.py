@@ -11,9 +11,12 @@ what they wrote, read back.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from botwatch.functions.ratios import capped_int
 from botwatch.functions.timecols import plus_seconds, utc_instant
 from botwatch.operators import blocklist, clocks, decode, files, offsets, reports, rules, sinks, topic
 from botwatch.operators.trailing import TRAILING_STATS_COLUMNS, arrival_window_stats, stats_by_ip
@@ -283,7 +286,6 @@ def blocked_at_from_events_job(spark: SparkSession, base_dir: str, as_of: str =
     """Each profile's blocklist at ``as_of`` from raw events."""
     ev = _events(spark, base_dir)
     t = utc_instant(as_of)
-    from datetime import timedelta
     trailing = arrival_window_stats(ev, S, ticks_from=t - timedelta(seconds=S.block_ttl_seconds), ticks_to=t)
     windowed = stats_by_window_ip(ev, S)
     return profiles.blocked_at_from_events(trailing, windowed, t, S)
@@ -339,7 +341,6 @@ def windowed_stream_blocklist_at_job(spark: SparkSession, base_dir: str, as_of:
                            (F.col("batch_end") > lit_t - F.expr(f"INTERVAL {S.block_ttl_seconds} SECONDS")))
     top = recent.groupBy("ip").agg(F.max(F.struct("batch_end", "request_count", "window_end",
                                                   "categories_count", "click_view_ratio")).alias("e"))
-    from botwatch.functions.ratios import capped_int
     return top.select("ip", capped_int(F.col("e.request_count")).alias("request_count"),
                       F.col("e.click_view_ratio").cast("float").alias("click_view_ratio"),
                       capped_int(F.col("e.categories_count")).alias("categories_count"),
@@ -350,8 +351,8 @@ def windowed_stream_blocklist_at_job(spark: SparkSession, base_dir: str, as_of:
 # ---- blocklist ------------------------------------------------------------
 
 def blocklist_upsert_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Merge every batch's writes into the keyed blocklist table, batch by
-    batch in ``batch_id`` order is not required: the merge is a maximum."""
+    """Merge the writes into the keyed blocklist table; the merge is a maximum
+    per address, so batch order does not matter and a repeated batch changes nothing."""
     from botwatch.streaming.keyed_table import merge_into_keyed_table
     folder = new_run_folder(spark, "blocklist")
     table = merge_into_keyed_table(spark, _writes(spark, base_dir), folder, version=0)
