@@ -20,7 +20,7 @@ DEFAULT_RETENTION_SECONDS = 86400
 def write_log_stream(spark: SparkSession, folder: str, path_glob: str | None = None,
                      max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming store writes from Parquet files in ``folder``."""
-    r = spark.readStream.schema(BLOCKLIST_WRITE_SCHEMA)
+    r = spark.readStream.schema(BLOCKLIST_WRITE_SCHEMA).option("recursiveFileLookup", True)
     if path_glob:
         r = r.option("pathGlobFilter", path_glob)
     if max_files_per_trigger:
