@@ -71,10 +71,24 @@ def replay_from_time(messages: DataFrame, start: datetime) -> DataFrame:
              .select("partition", "offset", "timestamp", "value"))
 
 
-def commit_regressions(commits: DataFrame) -> DataFrame:
-    """Commits that moved a group's position backwards, with the largest earlier offset."""
-    c = commits.select("group_id", "partition", "committed_at", "committed_offset").distinct()
-    earlier = (Window.partitionBy("group_id", "partition").orderBy("committed_at", "committed_offset")
-               .rowsBetween(Window.unboundedPreceding, -1))
-    c = c.withColumn("previous_max", F.max("committed_offset").over(earlier))
-    return c.filter(F.col("committed_offset") < F.col("previous_max"))
+def commit_regressions(commits: DataFrame, bucket: str = "hour") -> DataFrame:
+    """Commits that moved a group's position backwards, with the largest earlier offset.
+
+    A commit history grows with time, so it is never ordered as one window.
+    Commits are bucketed by ``bucket`` of their time: the largest offset of
+    all earlier buckets comes from a running maximum over the small
+    per-bucket table, and only the commits of one bucket are ordered together.
+    """
+    keys = ["group_id", "partition"]
+    c = commits.select(*keys, "committed_at", "committed_offset").distinct()
+    c = c.withColumn("bucket", F.date_trunc(bucket, "committed_at"))
+    per_bucket = c.groupBy(*keys, "bucket").agg(F.max("committed_offset").alias("bucket_max"))
+    before = Window.partitionBy(*keys).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    per_bucket = per_bucket.select(*keys, "bucket", F.max("bucket_max").over(before).alias("earlier_buckets_max"))
+    within = (Window.partitionBy(*keys, "bucket").orderBy("committed_at", "committed_offset")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    c = c.withColumn("within_max", F.max("committed_offset").over(within))
+    c = c.join(per_bucket, [*keys, "bucket"])
+    c = c.withColumn("previous_max", F.greatest("earlier_buckets_max", "within_max"))
+    return (c.filter(F.col("committed_offset") < F.col("previous_max"))
+             .select(*keys, "committed_at", "committed_offset", "previous_max"))

@@ -104,3 +104,15 @@ def test_traffic_while_blocked(spark, sf001):
     got = {r["ip"]: [r["events"], r["clicks"], r["views"]]
            for r in blocklist.traffic_while_blocked(ev, ep).collect()}
     assert got == dict(want)
+
+
+def test_commit_regressions_across_buckets(spark):
+    from botwatch.operators.offsets import commit_regressions
+    # Made-up commits: the regression at 02:00 is only visible against an earlier hour.
+    rows = [("g", "t", 0, 100, T0 + timedelta(minutes=10), None), ("g", "t", 0, 300, T0 + timedelta(minutes=50), None),
+            ("g", "t", 0, 250, T0 + timedelta(hours=2), None), ("g", "t", 0, 400, T0 + timedelta(hours=2, minutes=1), None),
+            ("g", "t", 0, 350, T0 + timedelta(hours=2, minutes=2), None), ("g", "t", 1, 5, T0, None)]
+    df = spark.createDataFrame(rows, "group_id string, topic string, partition int, committed_offset long, "
+                                     "committed_at timestamp, metadata string")
+    got = sorted((r["committed_offset"], r["previous_max"]) for r in commit_regressions(df).collect())
+    assert got == [(250, 300), (350, 400)]

@@ -189,3 +189,18 @@ def test_store_writer(spark, tmp_path):
     assert kinds == ["prepare", "execute", "execute", "shutdown"]
     assert "USING TTL 600" in log[0][1]
     assert sorted(e[1] for e in log if e[0] == "execute") == [["a", 25, 1.5, 3], ["b", 30, 0.0, 7]]
+
+
+def test_landing_publisher_sends_each_file_once(spark, tmp_path):
+    from botwatch.sources.landing import stream_landing_folder
+    from botwatch.streaming.detectors import start_landing_publisher
+    folder = tmp_path / "landing"
+    os.makedirs(folder)
+    # Made-up landing files.
+    (folder / "a.jsonl").write_bytes('{"x": 1}\n\n{"x": 1}\n'.encode())
+    sink, ck = str(tmp_path / "topic"), str(tmp_path / "ck")
+    start_landing_publisher(stream_landing_folder(spark, str(folder)), ck, sink_folder=sink, bounded=True).awaitTermination()
+    (folder / "b.jsonl").write_bytes('﻿{"y": 2}\r\n'.encode())
+    start_landing_publisher(stream_landing_folder(spark, str(folder)), ck, sink_folder=sink, bounded=True).awaitTermination()
+    got = sorted(bytes(r["value"]) for r in spark.read.parquet(sink).collect())
+    assert got == sorted([b'{"x": 1}', b"", b'{"x": 1}', '﻿{"y": 2}\r'.encode()])
