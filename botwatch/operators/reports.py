@@ -29,9 +29,8 @@ def top_ips_by_requests(events: DataFrame, n: int = 20) -> DataFrame:
 
 def ip_activity_summary(events: DataFrame) -> DataFrame:
     """One profile row per address: volume, actions, categories, first and last activity."""
-    t = F.col("event_type")
     g = events.groupBy("ip").agg(
-        *_actions(), F.size(F.collect_set("category_id")).cast("long").alias("categories"),
+        *_actions(), F.count_distinct("category_id").alias("categories"),
         F.min("event_time").alias("first_event"), F.max("event_time").alias("last_event"),
         F.min("arrival_time").alias("first_arrival"), F.max("arrival_time").alias("last_arrival"))
     return g.select("ip", "events", "clicks", "views",

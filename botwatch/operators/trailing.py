@@ -90,8 +90,9 @@ def events_of_tick(events: DataFrame, tick: datetime, settings: DetectorSettings
 
 def stats_by_ip(events: DataFrame, tick: datetime, settings: DetectorSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Per address at one tick: requests, exact categories, clicks and click ratio."""
-    stats = events_of_tick(events, tick, settings).groupBy("ip").agg(
-        F.count(F.lit(1)).alias("request_count"),
-        F.size(F.collect_set("category_id")).cast("long").alias("categories_count"),
-        F.count_if(is_click(F.col("event_type"))).alias("click_count"))
+    per_cat = events_of_tick(events, tick, settings).groupBy("ip", "category_id").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(is_click(F.col("event_type"))).alias("clicks"))
+    stats = per_cat.groupBy("ip").agg(
+        F.sum("n").alias("request_count"), F.count(F.lit(1)).alias("categories_count"),
+        F.sum("clicks").alias("click_count"))
     return stats.withColumn("click_view_ratio", trailing_ratio(F.col("request_count"), F.col("click_count")))
