@@ -82,33 +82,56 @@ def detection_log(writes: DataFrame) -> DataFrame:
     return with_expiry(writes.select(*WRITE_COLUMNS).distinct())
 
 
-def block_intervals(writes: DataFrame) -> DataFrame:
+def block_intervals(writes: DataFrame, bucket: str = "hour") -> DataFrame:
     """Per address and write instant: the interval during which that instant's
     winning write keeps the address blocked, ``[written_at, min(expiry, next write))``.
 
     Writes are first reduced to one row per (address, written_at) with partial
-    aggregation, so the per-address ordering sees at most one row per write
-    instant, a number bounded by the detector's batch cadence.
+    aggregation. Ordering then happens inside (address, ``bucket`` of time)
+    groups; the next write after a bucket comes from a small per-(address,
+    bucket) table, so no address's whole history is ordered in one task.
     """
     distinct = writes.select(*WRITE_COLUMNS).distinct()
     per_instant = distinct.groupBy("ip", "written_at").agg(
         F.max(rank_key()).alias("w"), F.count(F.lit(1)).alias("writes"))
-    per_instant = per_instant.withColumn(
-        "expires_at", plus_seconds(F.col("written_at"), F.col("w.ttl_seconds")))
-    by_ip = Window.partitionBy("ip").orderBy("written_at")
-    nxt = F.lead("written_at").over(by_ip)
-    iv = per_instant.withColumn("end", F.when(nxt.isNull(), F.col("expires_at"))
-                                .otherwise(F.least(F.col("expires_at"), nxt)))
-    return iv.withColumn("nonempty", F.col("end") > F.col("written_at"))
-
-
-def block_episodes(writes: DataFrame) -> DataFrame:
+    per_instant = per_instant.withColumns({
+        "expires_at": plus_seconds(F.col("written_at"), F.col("w.ttl_seconds")),
+        "bucket": F.date_trunc(bucket, "written_at")})
+    firsts = per_instant.groupBy("ip", "bucket").agg(F.min("written_at").alias("first_in_bucket"))
+    firsts = firsts.select("ip", "bucket", F.lead("first_in_bucket").over(
+        Window.partitionBy("ip").orderBy("bucket")).alias("next_bucket_first"))
+    within = Window.partitionBy("ip", "bucket").orderBy("written_at")
+    iv = per_instant.join(firsts, ["ip", "bucket"]).withColumn(
+        "next", F.coalesce(F.lead("written_at").over(within), F.col("next_bucket_first")))
+    iv = iv.withColumn("end", F.when(F.col("next").isNull(), F.col("expires_at"))
+                       .otherwise(F.least(F.col("expires_at"), F.col("next"))))
+    return iv.withColumn("nonempty", F.col("end") > F.col("written_at")).drop("next", "next_bucket_first")
+
+
+def block_episodes(writes: DataFrame, bucket: str = "hour") -> DataFrame:
     """Maximal blocked periods ``[block_start, block_end)`` per address, with the
-    number of distinct writes inside each."""
-    iv = block_intervals(writes).filter("nonempty")
-    by_ip = Window.partitionBy("ip").orderBy("written_at")
-    starts_new = F.coalesce(F.lag("end").over(by_ip) != F.col("written_at"), F.lit(True))
-    iv = iv.withColumn("episode", F.sum(starts_new.cast("long")).over(by_ip))
+    number of distinct writes inside each.
+
+    An interval starts a new episode unless the previous non-empty interval
+    ends exactly at its start. Episode numbers are running sums of those
+    starts: inside a bucket by a window, across buckets by a running sum over
+    the small per-(address, bucket) table.
+    """
+    iv = block_intervals(writes, bucket).filter("nonempty")
+    within = Window.partitionBy("ip", "bucket").orderBy("written_at")
+    per_bucket = iv.groupBy("ip", "bucket").agg(
+        F.max_by("end", "written_at").alias("last_end"), F.min("written_at").alias("first_start"))
+    by_ip = Window.partitionBy("ip").orderBy("bucket")
+    per_bucket = per_bucket.withColumn("prev_bucket_end", F.lag("last_end").over(by_ip))
+    iv = iv.join(per_bucket.select("ip", "bucket", "prev_bucket_end"), ["ip", "bucket"])
+    prev_end = F.coalesce(F.lag("end").over(within), F.col("prev_bucket_end"))
+    iv = iv.withColumn("starts", F.coalesce(prev_end != F.col("written_at"), F.lit(True)).cast("long"))
+    iv = iv.withColumn("local_id", F.sum("starts").over(within.rowsBetween(Window.unboundedPreceding, 0)))
+    starts = iv.groupBy("ip", "bucket").agg(F.sum("starts").alias("n_starts"))
+    starts = starts.withColumn("offset_id", F.coalesce(F.sum("n_starts").over(
+        by_ip.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    iv = iv.join(starts.select("ip", "bucket", "offset_id"), ["ip", "bucket"])
+    iv = iv.withColumn("episode", F.col("offset_id") + F.col("local_id"))
     return iv.groupBy("ip", "episode").agg(
         F.min("written_at").alias("block_start"), F.max("end").alias("block_end"),
         F.sum("writes").alias("writes")).select("ip", "block_start", "block_end", "writes")

@@ -116,3 +116,18 @@ def test_commit_regressions_across_buckets(spark):
                                      "committed_at timestamp, metadata string")
     got = sorted((r["committed_offset"], r["previous_max"]) for r in commit_regressions(df).collect())
     assert got == [(250, 300), (350, 400)]
+
+
+@pytest.mark.parametrize("bucket", ["minute", "hour", "day"])
+def test_episodes_do_not_depend_on_buckets(spark, sf001, bucket):
+    writes = read_table(spark, sf001, "blocklist_writes")
+    a = sorted(map(tuple, blocklist.block_episodes(writes, bucket).collect()))
+    b = sorted(map(tuple, blocklist.block_episodes(writes, "year").collect()))
+    assert a == b and a
+
+
+def test_episode_spanning_buckets(spark):
+    # Made-up writes every 5 minutes for three hours keep one address blocked throughout.
+    rows = [("a", 100 * 60 + 300 * i, 0, 25, 600) for i in range(36)]
+    ep = blocklist.block_episodes(_writes(spark, rows)).collect()
+    assert len(ep) == 1 and ep[0]["writes"] == 36
