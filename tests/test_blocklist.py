@@ -22,6 +22,7 @@ def _writes(spark, rows):
     return spark.createDataFrame(full, SCHEMA)
 
 
+# Made-up writes: (address, written_at s, window_end s, request_count, ttl s).
 UPSERT = [("a", 0, 30, 25, 600), ("a", 300, 330, 21, 600), ("b", 0, 30, 30, 600),
           ("c", 0, 30, 22, 600), ("c", 0, 60, 21, 600)]
 

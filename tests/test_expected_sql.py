@@ -1,4 +1,4 @@
-"""Jobs against their reference SQL, run by DuckDB over the same tables."""
+"""Jobs against the SQL of their expected results, run by DuckDB over the same tables."""
 
 import datetime as dt
 import math
@@ -7,7 +7,7 @@ import duckdb
 import pytest
 
 from botwatch import jobs
-from botwatch.operators.reference_sql import reference_sql
+from botwatch.operators.expected_sql import expected_sql
 
 TABLES = ["event_messages", "event_log_files", "blocklist_writes", "offset_commits"]
 
@@ -39,9 +39,9 @@ def con(sf001):
     return c
 
 
-@pytest.mark.parametrize("name", sorted(reference_sql()))
-def test_job_matches_reference_sql(spark, sf001, con, name):
-    want = _rows(con.execute(reference_sql()[name]).fetchall())
+@pytest.mark.parametrize("name", sorted(expected_sql()))
+def test_job_matches_expected_sql(spark, sf001, con, name):
+    want = _rows(con.execute(expected_sql()[name]).fetchall())
     got_df = getattr(jobs, f"{name}_job")(spark, sf001)
     got = _rows(got_df.collect())
     assert len(got) == len(want)

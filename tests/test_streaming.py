@@ -84,14 +84,12 @@ def test_live_windowed_equals_replay(spark, tmp_path):
     all_msgs = spark.createDataFrame([r for b in rows for r in b], MESSAGE_SCHEMA)
     ev = decode.valid_events(all_msgs)
     replay = replay_windowed(ev).running_totals()
-    key = lambda r: (r["window_start"] if "window_start" in r else None)
     got = sorted((r["window_start"].replace(tzinfo=None), r["ip"], r["request_count"], r["categories_count"],
                   r["click_count"], r["view_count"]) for r in live)
     want_df = replay.select(F.timestamp_micros(F.col("wslot") * 30_000_000).alias("s"), "ip", "request_count",
                             "categories_exact", "click_count", "view_count")
     want = sorted((r["s"], r["ip"], r["request_count"], r["categories_exact"], r["click_count"], r["view_count"])
                   for r in want_df.collect())
-    del key
     extra, missing = sorted(set(got) - set(want)), sorted(set(want) - set(got))
     assert not extra and not missing and got, (len(got), len(want), extra[:5], missing[:5])
 
