@@ -503,7 +503,9 @@ def micro_batch_trigger_job(spark: SparkSession, base_dir: str) -> DataFrame:
     run = start_windowed_detector(archive_stream(spark, base_dir, path_glob="event_messages.parquet"),
                                   f"{folder}/out", f"{folder}/checkpoint", S, "approx", bounded=True)
     run.await_termination()
-    return read_detections(spark, run.detections_folder)
+    return read_detections(spark, run.detections_folder).select(
+        "ip", "request_count", "click_view_ratio", "categories_count", "window_end", "written_at", "expires_at",
+        "batch_id")
 
 
 def blocklist_live_view_job(spark: SparkSession, base_dir: str) -> DataFrame:

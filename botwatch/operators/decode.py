@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from botwatch.functions.payload import epoch_to_timestamp, payload_text, with_json_fields
+from botwatch.session import prepare_session
 
 DECODED_MESSAGE_COLUMNS = ["partition", "offset", "arrival_time", "ip", "event_time",
                            "category_id", "event_type", "is_valid", "reason"]
@@ -34,7 +35,12 @@ def _reason(text: Column, unit_name: str) -> Column:
 
 def decode_text(df: DataFrame, text_col: str, time_unit: str = "ms") -> DataFrame:
     """Add ``ip, event_time, category_id, event_type, is_valid, reason`` decoded
-    from the JSON text in ``text_col``. Event columns are null when invalid."""
+    from the JSON text in ``text_col``. Event columns are null when invalid.
+
+    Applies ``prepare_session`` to the DataFrame's session first: repeated
+    JSON keys must parse, with the last one winning.
+    """
+    prepare_session(df.sparkSession)
     unit_name = "milliseconds" if time_unit == "ms" else "seconds"
     out = with_json_fields(df, text_col)
     out = out.withColumn("_t", epoch_to_timestamp(F.col("unix_time"), time_unit))
@@ -89,6 +95,7 @@ def rejected_records(messages: DataFrame, time_unit: str = "ms") -> DataFrame:
 def json_field_table(messages: DataFrame) -> DataFrame:
     """The four fields of every payload, each read by type on its own."""
     df = messages.select("partition", "offset", payload_text(F.col("value")).alias("_text"))
+    prepare_session(df.sparkSession)
     return with_json_fields(df, "_text").select("partition", "offset", "ip", "unix_time", "category_id", "type")
 
 

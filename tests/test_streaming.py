@@ -202,3 +202,18 @@ def test_landing_publisher_sends_each_file_once(spark, tmp_path):
     start_landing_publisher(stream_landing_folder(spark, str(folder)), ck, sink_folder=sink, bounded=True).awaitTermination()
     got = sorted(bytes(r["value"]) for r in spark.read.parquet(sink).collect())
     assert got == sorted([b'{"x": 1}', b"", b'{"x": 1}', '﻿{"y": 2}\r'.encode()])
+
+
+def test_live_detector_blocklist(spark, sf0001, tmp_path):
+    from botwatch.streaming.detectors import blocklist_from_detections, start_windowed_detector
+    run = start_windowed_detector(archive_stream(spark, sf0001, path_glob="event_messages.parquet"),
+                                  str(tmp_path / "out"), str(tmp_path / "ck"), categories="exact", bounded=True)
+    run.await_termination()
+    det = spark.read.parquet(run.detections_folder)
+    assert det.count() > 0
+    newest = det.agg(F.max("written_at")).collect()[0][0].replace(tzinfo=timezone.utc)
+    blocked = blocklist_from_detections(spark, run.detections_folder, newest)
+    assert blocked.count() == det.select("ip").distinct().count()
+    rejects = spark.read.parquet(run.rejects_folder)
+    msgs = spark.read.parquet(f"{sf0001}/event_messages.parquet")
+    assert rejects.count() + decode.valid_events(msgs).count() == msgs.count()
