@@ -5,8 +5,8 @@ surrounded by JSON white space (space, tab, carriage return, line feed). Fields
 are read by JSON type: ``ip`` and ``type`` must be strings, ``category_id`` a
 number with an integral value in the 32-bit range and ``unix_time`` one in the
 64-bit range. Keys match case-sensitively and a repeated key takes its last
-value. Parsing uses Spark's VARIANT type, so it runs inside whole-stage code
-generation without Python.
+value. Reading uses Spark's JSON reader into VARIANT values, so it runs in the
+JVM without Python, and the JSON type of each value stays checkable.
 """
 
 from __future__ import annotations
@@ -31,29 +31,12 @@ def payload_text(value: Column) -> Column:
     return F.make_valid_utf8(value.cast("string"))
 
 
-def wrap_for_parse(text: Column) -> Column:
-    """VARIANT of ``[text]``: parsing the text inside brackets makes trailing
-    content after an object fail the parse or appear as a second element."""
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-
-
 def object_shape(text: Column) -> Column:
     """The text starts with ``{`` and ends with ``}`` after JSON white space."""
     ws = F.lit(JSON_WHITESPACE)
     return F.startswith(F.ltrim(text, ws), F.lit("{")) & F.endswith(F.rtrim(text, ws), F.lit("}"))
 
 
-def single_object(wrapped: Column, shape: Column) -> Column:
-    """The one object of a wrapped parse, else null."""
-    single = F.try_variant_get(wrapped, "$[1]", "variant").isNull()
-    return F.when(shape & single, F.try_variant_get(wrapped, "$[0]", "variant"))
-
-
-def field_variant(obj: Column, key: str) -> Column:
-    """Top-level key of a VARIANT object, as VARIANT."""
-    return F.try_variant_get(obj, f"$.{key}", "variant")
-
-
 def variant_string(v: Column) -> Column:
     """A VARIANT holding a JSON string as text, else null."""
     return F.when(F.schema_of_variant(v) == "STRING", F.try_variant_get(v, "$", "string"))
@@ -75,26 +58,39 @@ def variant_integral(v: Column, low: int, high: int, cast: str) -> Column:
              .when(fractional, F.when(whole, d.cast(cast))))
 
 
+# The four event keys, each kept as VARIANT so its JSON type can be checked.
+EVENT_FIELDS_SCHEMA = "array<struct<ip: variant, unix_time: variant, category_id: variant, type: variant>>"
+
+# Strict JSON: no single quotes, NaN or Infinity, comments, unquoted names or
+# leading zeros.
+STRICT_JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
+                       "allowComments": "false", "allowUnquotedFieldNames": "false",
+                       "allowNumericLeadingZeros": "false", "allowBackslashEscapingAnyCharacter": "false",
+                       "allowUnquotedControlChars": "false", "mode": "PERMISSIVE"}
+
+
 def with_json_fields(df: DataFrame, text_col: str) -> DataFrame:
     """Add ``parsed, ip, unix_time, category_id, type`` read from ``text_col``.
 
     ``parsed`` says whether the text is one JSON object; a field is null when
-    its key is absent or holds another type or range. Each step is its own
-    projection so that the text is parsed once per row.
+    its key is absent or holds another type or range. The text is read once,
+    wrapped in brackets, into the four keys as VARIANT values; other keys are
+    checked for well-formedness but never materialized.
     """
     text = F.col(text_col)
-    out = df.withColumns({"_w": wrap_for_parse(text), "_shape": object_shape(text)})
-    out = out.withColumn("_o", single_object(F.col("_w"), F.col("_shape"))).drop("_w", "_shape")
-    out = out.withColumns({f"_v_{k}": field_variant(F.col("_o"), k)
-                           for k in ("ip", "unix_time", "category_id", "type")})
+    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit("]")), EVENT_FIELDS_SCHEMA, STRICT_JSON_OPTIONS)
+    out = df.withColumns({"_a": wrapped, "_shape": object_shape(text)})
+    out = out.withColumn("_ok", F.coalesce(F.col("_shape") & (F.size("_a") == 1), F.lit(False)))
+    out = out.withColumns({f"_v_{k}": F.when(F.col("_ok"), F.col("_a")[0][k])
+                           for k in ("ip", "unix_time", "category_id", "type")}).drop("_a", "_shape")
     out = out.withColumns({
-        "parsed": F.col("_o").isNotNull(),
+        "parsed": F.col("_ok"),
         "ip": variant_string(F.col("_v_ip")),
         "unix_time": variant_integral(F.col("_v_unix_time"), LONG_MIN, LONG_MAX, "long"),
         "category_id": variant_integral(F.col("_v_category_id"), INT_MIN, INT_MAX, "int"),
         "type": variant_string(F.col("_v_type")),
     })
-    return out.drop("_o", "_v_ip", "_v_unix_time", "_v_category_id", "_v_type")
+    return out.drop("_ok", "_v_ip", "_v_unix_time", "_v_category_id", "_v_type")
 
 
 def epoch_millis_to_timestamp(unix_time: Column) -> Column:
