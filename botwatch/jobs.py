@@ -164,6 +164,11 @@ def category_traffic_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.category_traffic(_events(spark, base_dir))
 
 
+def address_case_variants_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Addresses that differ only in letter case, with their traffic."""
+    return reports.address_case_variants(_events(spark, base_dir))
+
+
 def approx_distinct_ips_per_hour_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Estimated distinct addresses per event hour."""
     return reports.approx_distinct_ips_per_hour(_events(spark, base_dir))

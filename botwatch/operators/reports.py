@@ -82,3 +82,14 @@ def request_count_percentiles(stats: DataFrame, quantiles=QUANTILES, accuracy: i
     qs = F.array(*[F.lit(float(q)) for q in quantiles])
     return agg.select(F.inline(F.arrays_zip(qs.alias("q"), F.col("v").alias("value"))), "groups").select(
         F.col("q").cast("double").alias("q"), F.col("value").cast("long").alias("value"), "groups")
+
+
+def address_case_variants(events: DataFrame) -> DataFrame:
+    """Addresses whose texts differ only in letter case (IPv6 written upper-case
+    by some senders): one row per spelling, with the folded address, the
+    number of spellings and each spelling's events. Exact-text matching
+    counts such a client as several addresses."""
+    per = events.groupBy(F.lower("ip").alias("folded"), "ip").agg(*_actions())
+    spellings = per.groupBy("folded").agg(F.count(F.lit(1)).alias("spellings"))
+    return (per.join(spellings.filter(F.col("spellings") > 1), "folded")
+               .select("folded", "ip", "spellings", "events", "clicks", "views"))

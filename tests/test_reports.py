@@ -171,3 +171,12 @@ def test_percentiles(spark, base):
         ranks = [i + 1 for i, c in enumerate(counts) if c == r["value"]]
         assert any(abs(k - target) <= 0.001 * n + 1 for k in (min(ranks), max(ranks))) or \
             min(ranks) - 1 <= target <= max(ranks)
+
+
+def test_address_case_variants(spark, base, ev):
+    spell = defaultdict(Counter)
+    for e in ev:
+        spell[e["ip"].lower()][e["ip"]] += 1
+    want = {(f, ip): (len(c), n) for f, c in spell.items() if len(c) > 1 for ip, n in c.items()}
+    got = {(r["folded"], r["ip"]): (r["spellings"], r["events"]) for r in _collect(jobs.address_case_variants_job(spark, base))}
+    assert got == want
