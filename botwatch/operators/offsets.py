@@ -41,8 +41,7 @@ def consumer_lag(messages: DataFrame, commits: DataFrame, at: datetime) -> DataF
               .groupBy("group_id", "partition").agg(F.min("timestamp").alias("oldest_unread")))
     out = (pos.join(ends, "partition", "left")
               .join(unread, ["group_id", "partition"], "left"))
-    lag = F.greatest(F.coalesce(F.col("end_offset"), F.col("committed_offset")) - F.col("committed_offset"),
-                     F.lit(0).cast("long"))
+    lag = F.greatest(F.col("end_offset") - F.col("committed_offset"), F.lit(0).cast("long"))
     return out.select("group_id", "partition", "committed_offset", "end_offset",
                       lag.alias("lag_messages"), "oldest_unread")
 

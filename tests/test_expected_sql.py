@@ -30,19 +30,25 @@ def _rows(rows):
     return sorted((tuple(_norm(x) for x in r) for r in rows), key=repr)
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def base(request, data_root):
+    import os
+    return os.path.join(data_root, request.param)
+
+
 @pytest.fixture(scope="module")
-def con(sf001):
+def con(base):
     c = duckdb.connect()
     c.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
-        c.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{sf001}/{t}.parquet')")
+        c.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{base}/{t}.parquet')")
     return c
 
 
 @pytest.mark.parametrize("name", sorted(expected_sql()))
-def test_job_matches_expected_sql(spark, sf001, con, name):
+def test_job_matches_expected_sql(spark, base, con, name):
     want = _rows(con.execute(expected_sql()[name]).fetchall())
-    got_df = getattr(jobs, f"{name}_job")(spark, sf001)
+    got_df = getattr(jobs, f"{name}_job")(spark, base)
     got = _rows(got_df.collect())
     assert len(got) == len(want)
     assert got == want
