@@ -23,7 +23,7 @@ from botwatch.operators.trailing import TRAILING_STATS_COLUMNS, arrival_window_s
 from botwatch.operators.windowed import stats_by_window_ip
 from botwatch.plans import profiles
 from botwatch.plans.windowed_replay import last_emissions, replay_windowed
-from botwatch.session import new_run_folder, prepare_session
+from botwatch.session import materialize, new_run_folder, prepare_session
 from botwatch.settings import DEFAULT_SETTINGS as S
 from botwatch.sources.tables import read_table
 
@@ -41,6 +41,11 @@ def _events(spark: SparkSession, base_dir: str) -> DataFrame:
     return decode.valid_events(_messages(spark, base_dir))
 
 
+def _shared_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Valid events decoded once and stored, for jobs whose branches all read them."""
+    return materialize(_events(spark, base_dir), "valid_events")
+
+
 def _writes(spark: SparkSession, base_dir: str) -> DataFrame:
     prepare_session(spark)
     return read_table(spark, base_dir, "blocklist_writes")
@@ -220,7 +225,7 @@ def ip_rule_profile_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def bot_traffic_share_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hourly share of traffic from flagged addresses."""
-    ev = _events(spark, base_dir)
+    ev = _shared_events(spark, base_dir)
     return profiles.bot_traffic_share(ev, stats_by_window_ip(ev, S), S)
 
 
@@ -256,14 +261,14 @@ def trailing_detections_history_job(spark: SparkSession, base_dir: str) -> DataF
 
 def detection_latency_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Delay from an address's first event to its first trailing flag."""
-    ev = _events(spark, base_dir)
+    ev = _shared_events(spark, base_dir)
     return profiles.detection_latency(ev, arrival_window_stats(ev, S), S)
 
 
 def trailing_bot_detector_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Trailing detections for every tick up to the latest valid arrival, as
     blocklist writes at the tick."""
-    ev = _events(spark, base_dir)
+    ev = _shared_events(spark, base_dir)
     last = ev.agg(F.max("arrival_time").alias("last_arrival"))
     flagged = rules.trailing_bot_rule(arrival_window_stats(ev, S), S)
     flagged = flagged.crossJoin(F.broadcast(last)).filter(F.col("tick") <= F.col("last_arrival"))
@@ -277,19 +282,19 @@ def trailing_bot_detector_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def flag_reason_breakdown_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Flagged rows per profile and hour by threshold."""
-    ev = _events(spark, base_dir)
+    ev = _shared_events(spark, base_dir)
     return profiles.flag_reason_breakdown(arrival_window_stats(ev, S), stats_by_window_ip(ev, S), S)
 
 
 def profile_disagreement_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ticks and addresses flagged by only one profile."""
-    ev = _events(spark, base_dir)
+    ev = _shared_events(spark, base_dir)
     return profiles.profile_disagreement(arrival_window_stats(ev, S), stats_by_window_ip(ev, S), S)
 
 
 def blocked_at_from_events_job(spark: SparkSession, base_dir: str, as_of: str = REPORT_MOMENT) -> DataFrame:
     """Each profile's blocklist at ``as_of`` from raw events."""
-    ev = _events(spark, base_dir)
+    ev = _shared_events(spark, base_dir)
     t = utc_instant(as_of)
     trailing = arrival_window_stats(ev, S, ticks_from=t - timedelta(seconds=S.block_ttl_seconds), ticks_to=t)
     windowed = stats_by_window_ip(ev, S)
@@ -300,14 +305,14 @@ def blocked_at_from_events_job(spark: SparkSession, base_dir: str, as_of: str =
 
 def watermark_late_data_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Final window statistics of the watermarked stream, 30-s arrival batches."""
-    return replay_windowed(_events(spark, base_dir), S).final_stats()
+    return replay_windowed(_shared_events(spark, base_dir), S).final_stats()
 
 
 def update_mode_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Update-mode emissions per batch, appended to a table partitioned by the
     batch's hour; rerunning a replay replaces exactly the hours it covers. The
     live detector writes one folder per micro-batch instead."""
-    em = replay_windowed(_events(spark, base_dir), S).emissions("exact")
+    em = replay_windowed(_shared_events(spark, base_dir), S).emissions("exact")
     folder = new_run_folder(spark, "update_mode")
     cols = ["batch_end", "window_start", "window_end", "ip", "request_count", "categories_count",
             "click_count", "view_count", "click_view_ratio"]
@@ -318,7 +323,7 @@ def update_mode_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def late_event_loss_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Events the windowed stream loses, per partition and arrival hour."""
-    losses = replay_windowed(_events(spark, base_dir), S).event_losses()
+    losses = replay_windowed(_shared_events(spark, base_dir), S).event_losses()
     return losses.groupBy("partition", F.date_trunc("hour", "arrival_time").alias("hour")).agg(
         F.count(F.lit(1)).alias("events"), F.count_if("lost_late").alias("lost_late"),
         F.count_if("lost_future").alias("lost_future"))
@@ -326,20 +331,20 @@ def late_event_loss_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def windowed_bot_detector_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Last emission per window group of the windowed detector, estimated categories."""
-    em = replay_windowed(_events(spark, base_dir), S).emissions("approx")
+    em = replay_windowed(_shared_events(spark, base_dir), S).emissions("approx")
     return last_emissions(em, S)
 
 
 def windowed_bot_detector_exact_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Last emission per window group of the windowed detector, exact categories."""
-    em = replay_windowed(_events(spark, base_dir), S).emissions("exact")
+    em = replay_windowed(_shared_events(spark, base_dir), S).emissions("exact")
     return last_emissions(em, S)
 
 
 def windowed_stream_blocklist_at_job(spark: SparkSession, base_dir: str, as_of: str = REPORT_MOMENT) -> DataFrame:
     """The store left by the live windowed detector at ``as_of``."""
     t = utc_instant(as_of)
-    em = replay_windowed(_events(spark, base_dir), S).emissions("exact")
+    em = replay_windowed(_shared_events(spark, base_dir), S).emissions("exact")
     writes = em.withColumn("written_at", F.col("batch_end"))
     lit_t = F.lit(t)
     recent = writes.filter((F.col("batch_end") <= lit_t) &
@@ -403,8 +408,8 @@ def repeat_offenders_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def clicks_from_blocked_ips_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Traffic that arrived from addresses while they were blocked."""
-    ep = blocklist.block_episodes(_writes(spark, base_dir))
-    return blocklist.traffic_while_blocked(_events(spark, base_dir), ep, S.slide_seconds)
+    ep = materialize(blocklist.block_episodes(_writes(spark, base_dir)), "block_episodes")
+    return blocklist.traffic_while_blocked(_shared_events(spark, base_dir), ep, S.slide_seconds)
 
 
 def blocklist_write_amplification_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from botwatch.functions.timecols import (MICROS_PER_SECOND, ceil_div, micros, millis_between, plus_seconds,
                                          slot_start, utc_literal)
 from botwatch.operators.windowed import is_click, is_view
+from botwatch.session import materialize
 
 RANK_FIELDS = ["written_at", "request_count", "window_end", "click_view_ratio", "categories_count", "ttl_seconds"]
 WRITE_COLUMNS = ["ip", "request_count", "click_view_ratio", "categories_count", "written_at",
@@ -115,9 +116,10 @@ def block_episodes(writes: DataFrame, bucket: str = "hour") -> DataFrame:
     An interval starts a new episode unless the previous non-empty interval
     ends exactly at its start. Episode numbers are running sums of those
     starts: inside a bucket by a window, across buckets by a running sum over
-    the small per-(address, bucket) table.
+    the small per-(address, bucket) table. The intervals are stored once,
+    since three branches read them.
     """
-    iv = block_intervals(writes, bucket).filter("nonempty")
+    iv = materialize(block_intervals(writes, bucket).filter("nonempty"), "block_intervals")
     within = Window.partitionBy("ip", "bucket").orderBy("written_at")
     per_bucket = iv.groupBy("ip", "bucket").agg(
         F.max_by("end", "written_at").alias("last_end"), F.min("written_at").alias("first_start"))

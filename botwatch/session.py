@@ -11,7 +11,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def prepare_session(spark: SparkSession) -> SparkSession:
@@ -54,3 +54,16 @@ def new_run_folder(spark: SparkSession, name: str) -> str:
     if "://" not in folder or folder.startswith("file:"):
         os.makedirs(folder.removeprefix("file:"), exist_ok=True)
     return folder
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet under a new run folder and read it back.
+
+    Used where one costly input feeds several branches that shuffle on
+    different keys: the input is computed once, lineage is cut at a table in
+    the shared folder, and each branch reads only the columns it needs.
+    """
+    spark = df.sparkSession
+    folder = new_run_folder(spark, name)
+    df.write.mode("overwrite").parquet(folder)
+    return spark.read.parquet(folder)
