@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from botwatch.operators.heavy_hitters import frequent_addresses
 from botwatch.operators.windowed import is_click, is_view
 
 QUANTILES = (0.5, 0.9, 0.99, 0.999)
@@ -61,18 +62,11 @@ def approx_distinct_ips_per_hour(events: DataFrame, rsd: float = 0.01) -> DataFr
         F.count(F.lit(1)).alias("events"), F.approx_count_distinct("ip", rsd).alias("addresses_estimate"))
 
 
-def approx_top_talkers(events: DataFrame, share: float = 0.005) -> DataFrame:
-    """Addresses sending at least ``share`` of all events.
-
-    Counts come from a partial (map-side) aggregation, so each task holds one
-    counter per address it sees and spills beyond memory; the threshold is the
-    share of the global count, computed in the same pass as a scalar.
-    """
-    counts = events.groupBy("ip").agg(F.count(F.lit(1)).alias("events_estimate"))
-    total = events.agg(F.count(F.lit(1)).alias("n"))
-    return (counts.crossJoin(F.broadcast(total))
-            .filter(F.col("events_estimate") >= F.col("n") * F.lit(share))
-            .select("ip", "events_estimate"))
+def approx_top_talkers(events: DataFrame, share: float = 0.005, k: int = 1000) -> DataFrame:
+    """Addresses sending at least ``share`` of all events, found with bounded
+    memory per task (``botwatch.operators.heavy_hitters``); estimates exceed
+    true counts by at most ``N / (k + 1)``."""
+    return frequent_addresses(events, share, k)
 
 
 def request_count_percentiles(stats: DataFrame, quantiles=QUANTILES, accuracy: int = 100000) -> DataFrame:

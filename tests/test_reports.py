@@ -180,3 +180,17 @@ def test_address_case_variants(spark, base, ev):
     want = {(f, ip): (len(c), n) for f, c in spell.items() if len(c) > 1 for ip, n in c.items()}
     got = {(r["folded"], r["ip"]): (r["spellings"], r["events"]) for r in _collect(jobs.address_case_variants_job(spark, base))}
     assert got == want
+
+
+def test_frequent_addresses_bounds_small_k(spark):
+    from botwatch.operators.heavy_hitters import frequent_addresses
+    # Made-up traffic: a few heavy senders among many light ones, spread over tasks.
+    rows = [("hot",)] * 400 + [("warm",)] * 120 + [(f"u{i}",) for i in range(2000)] + [("mild",)] * 60
+    df = spark.createDataFrame(rows, "ip string").repartition(6)
+    n, k = len(rows), 40
+    truth = Counter(r[0] for r in rows)
+    got = {r["ip"]: r["events_estimate"] for r in frequent_addresses(df, 0.04, k).collect()}
+    assert "hot" in got and "warm" in got
+    for ip, est in got.items():
+        assert truth[ip] <= est <= truth[ip] + n / (k + 1)
+    assert all(ip in got for ip, c in truth.items() if c >= 0.04 * n)
