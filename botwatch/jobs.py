@@ -16,6 +16,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from botwatch.functions.payload import payload_text
 from botwatch.functions.ratios import capped_int
 from botwatch.functions.timecols import plus_seconds, utc_instant
 from botwatch.operators import blocklist, clocks, decode, files, offsets, reports, rules, sinks, topic
@@ -25,7 +26,7 @@ from botwatch.plans import profiles
 from botwatch.plans.windowed_replay import last_emissions, replay_windowed
 from botwatch.session import materialize, new_run_folder, prepare_session
 from botwatch.settings import DEFAULT_SETTINGS as S
-from botwatch.sources.tables import read_table
+from botwatch.sources.tables import read_table, spread_if_narrow
 
 REPORT_MOMENT = "2026-03-02 12:00:00"
 DIFF_FROM, DIFF_TO = "2026-03-02 11:00:00", "2026-03-02 12:00:00"
@@ -37,8 +38,14 @@ def _messages(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "event_messages")
 
 
+def _messages_to_decode(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Topic records feeding a decode, spread over all cores when the stored
+    files have fewer splits than cores."""
+    return spread_if_narrow(_messages(spark, base_dir))
+
+
 def _events(spark: SparkSession, base_dir: str) -> DataFrame:
-    return decode.valid_events(_messages(spark, base_dir))
+    return decode.valid_events(_messages_to_decode(spark, base_dir))
 
 
 def _shared_events(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -58,7 +65,7 @@ def _commits(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _lines(spark: SparkSession, base_dir: str) -> DataFrame:
     prepare_session(spark)
-    return read_table(spark, base_dir, "event_log_files")
+    return spread_if_narrow(read_table(spark, base_dir, "event_log_files"))
 
 
 def _windowed(spark, base_dir, categories="exact"):
@@ -73,22 +80,22 @@ def _trailing(spark, base_dir):
 
 def payload_text_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each message's value as UTF-8 text."""
-    return topic.payload_texts(_messages(spark, base_dir))
+    return topic.payload_texts(_messages_to_decode(spark, base_dir))
 
 
 def json_fields_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """The four event keys of every payload, each read by type."""
-    return decode.json_field_table(_messages(spark, base_dir))
+    return decode.json_field_table(_messages_to_decode(spark, base_dir))
 
 
 def epoch_to_timestamp_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """``unix_time`` as milliseconds and as seconds."""
-    return decode.epoch_timestamps(_messages(spark, base_dir))
+    return decode.epoch_timestamps(_messages_to_decode(spark, base_dir))
 
 
 def decode_events_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every message decoded, with validity and reason."""
-    return decode.decode_events(_messages(spark, base_dir))
+    return decode.decode_events(_messages_to_decode(spark, base_dir))
 
 
 def drop_malformed_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -99,11 +106,12 @@ def drop_malformed_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def rejected_records_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Decode once and write accepted events and rejects as two tables of one
     routed write; return the rejects table."""
-    msgs = _messages(spark, base_dir)
-    d = decode.decode_events(msgs).join(topic.payload_texts(msgs).withColumnRenamed("text", "value"),
-                                        ["partition", "offset"])
-    routed = d.withColumn("route", F.when(F.col("is_valid"), "events").otherwise("rejects"))
-    routed = routed.withColumn("value", F.when(~F.col("is_valid"), F.col("value")))
+    msgs = _messages_to_decode(spark, base_dir)
+    texts = msgs.select("partition", "offset", F.col("timestamp").alias("arrival_time"),
+                        payload_text(F.col("value")).alias("value"))
+    d = decode.decode_text(texts, "value")
+    routed = d.withColumns({"route": F.when(F.col("is_valid"), "events").otherwise("rejects"),
+                            "value": F.when(~F.col("is_valid"), F.col("value"))})
     folder = new_run_folder(spark, "decoded")
     routed.drop("is_valid").write.mode("overwrite").partitionBy("route").parquet(folder)
     return spark.read.parquet(f"{folder}/route=rejects").select("partition", "offset", "value", "reason")
@@ -111,7 +119,7 @@ def rejected_records_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def reject_rate_by_hour_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Share of undecodable messages per partition and arrival hour."""
-    return topic.reject_rate_by_hour(_messages(spark, base_dir))
+    return topic.reject_rate_by_hour(_messages_to_decode(spark, base_dir))
 
 
 def file_events_decode_job(spark: SparkSession, base_dir: str) -> DataFrame:
