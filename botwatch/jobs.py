@@ -512,18 +512,22 @@ def kafka_source_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def micro_batch_trigger_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """A bounded run of the live windowed detector: drain the stored topic
-    records and stop; returns the detection rows with their batch ids."""
+    """Bounded runs of both live detectors: each drains the stored topic records
+    and stops (a live run uses a 30-s trigger for trailing and back-to-back
+    batches for windowed); returns both detection tables with their batch ids."""
     from botwatch.sources.topic import archive_stream
-    from botwatch.streaming.detectors import read_detections, start_windowed_detector
+    from botwatch.streaming.detectors import read_detections, start_trailing_detector, start_windowed_detector
     prepare_session(spark)
-    folder = new_run_folder(spark, "windowed_run")
-    run = start_windowed_detector(archive_stream(spark, base_dir, path_glob="event_messages.parquet"),
-                                  f"{folder}/out", f"{folder}/checkpoint", S, "approx", bounded=True)
-    run.await_termination()
-    return read_detections(spark, run.detections_folder).select(
-        "ip", "request_count", "click_view_ratio", "categories_count", "window_end", "written_at", "expires_at",
-        "batch_id")
+    folder = new_run_folder(spark, "detector_runs")
+    out = []
+    for name, start in (("windowed", start_windowed_detector), ("trailing", start_trailing_detector)):
+        run = start(archive_stream(spark, base_dir, path_glob="event_messages.parquet"),
+                    f"{folder}/{name}/out", f"{folder}/{name}/checkpoint", S, bounded=True)
+        run.await_termination()
+        out.append(read_detections(spark, run.detections_folder))
+    return out[0].unionByName(out[1]).select(
+        "detector", "ip", "request_count", "click_view_ratio", "categories_count", "window_end", "written_at",
+        "expires_at", "batch_id")
 
 
 def blocklist_live_view_job(spark: SparkSession, base_dir: str) -> DataFrame:
