@@ -304,8 +304,12 @@ def blocked_at_from_events_job(spark: SparkSession, base_dir: str, as_of: str =
     """Each profile's blocklist at ``as_of`` from raw events."""
     ev = _shared_events(spark, base_dir)
     t = utc_instant(as_of)
-    trailing = arrival_window_stats(ev, S, ticks_from=t - timedelta(seconds=S.block_ttl_seconds), ticks_to=t)
-    windowed = stats_by_window_ip(ev, S)
+    ttl = timedelta(seconds=S.block_ttl_seconds)
+    trailing = arrival_window_stats(ev, S, ticks_from=t - ttl, ticks_to=t)
+    # Windows ending in (t - ttl, t] hold only events dated in (t - ttl - lookback, t).
+    since = t - ttl - timedelta(seconds=S.lookback_seconds)
+    recent = ev.filter((F.col("event_time") > F.lit(since)) & (F.col("event_time") < F.lit(t)))
+    windowed = stats_by_window_ip(recent, S)
     return profiles.blocked_at_from_events(trailing, windowed, t, S)
 
 
