@@ -53,19 +53,21 @@ def decode_text(df: DataFrame, text_col: str, time_unit: str = "ms") -> DataFram
                          "category_id": F.when(valid, F.col("category_id")),
                          "event_type": F.when(valid, F.col("type"))})
            .drop("parsed", "unix_time", "type", "_t"))
-    return decoded_boundary(out)
+    return decoded_boundary(out, ["ip", "event_time", "category_id", "event_type", "is_valid", "reason"])
 
 
-def decoded_boundary(df: DataFrame) -> DataFrame:
-    """Pass rows through a one-element ``inline``.
+def decoded_boundary(df: DataFrame, decoded: list[str]) -> DataFrame:
+    """Pass the ``decoded`` columns through a one-element ``inline``.
 
     The optimizer pushes filters through projections by substituting column
     definitions; a filter on ``is_valid`` would then repeat the whole parse
-    inside its condition and overflow generated code. A generator is not
-    crossed by such substitution, so decoding stays computed once per row.
+    inside its condition and overflow generated code. A generator's output is
+    not crossed by such substitution, so decoding stays computed once per
+    row. The other columns bypass the generator, so filters on them (an
+    arrival-time range, say) still reach the scan.
     """
-    cols = df.columns
-    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in cols]))))
+    keep = [c for c in df.columns if c not in decoded]
+    return df.select(*keep, F.inline(F.array(F.struct(*[F.col(c) for c in decoded]))))
 
 
 def decode_events(messages: DataFrame, time_unit: str = "ms") -> DataFrame:
