@@ -12,9 +12,10 @@ from botwatch.sources.tables import read_table
 import brute
 
 
-@pytest.fixture(scope="module")
-def events(spark, sf001):
-    return decode.valid_events(read_table(spark, sf001, "event_messages"))
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def events(spark, data_root, request):
+    import os
+    return decode.valid_events(read_table(spark, os.path.join(data_root, request.param), "event_messages"))
 
 
 @pytest.fixture(scope="module")
