@@ -429,6 +429,11 @@ def blocklist_write_amplification_job(spark: SparkSession, base_dir: str) -> Dat
     return blocklist.write_amplification(_writes(spark, base_dir))
 
 
+def blocklist_write_latency_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Delay from the judged interval's end to the store's receipt, per detector batch."""
+    return blocklist.write_latency(_writes(spark, base_dir))
+
+
 def detection_log_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every distinct detection write, stored one folder per (detector, batch),
     each folder overwritten when its batch is written again."""
@@ -483,6 +488,11 @@ def replay_from_time_job(spark: SparkSession, base_dir: str, start: str = REPORT
     return offsets.replay_from_time(_messages(spark, base_dir), utc_instant(start))
 
 
+def consumer_commit_delay_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How long after arrival the detector group commits, per partition and hour."""
+    return offsets.commit_delay(_messages(spark, base_dir), _commits(spark, base_dir), "spark_consumer")
+
+
 def commit_regressions_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Commits that moved a position backwards."""
     return offsets.commit_regressions(_commits(spark, base_dir))

@@ -229,3 +229,14 @@ def write_amplification(writes: DataFrame) -> DataFrame:
     return g.select("detector", "hour", "writes", "distinct_writes",
                     (F.col("writes") - F.col("distinct_writes")).alias("repeated"),
                     "addresses", "max_per_ip_batch")
+
+
+def write_latency(writes: DataFrame) -> DataFrame:
+    """Per detector batch: distinct writes, and the delay from the end of the
+    judged interval to the store's receipt (milliseconds, rounded down);
+    writes without a window end (older writers) count but have no delay."""
+    d = writes.select(*WRITE_COLUMNS).distinct()
+    lag = millis_between(F.col("written_at"), F.col("window_end"))
+    return d.groupBy("detector", "batch_id").agg(
+        F.count(F.lit(1)).alias("writes"), F.min("written_at").alias("first_written_at"),
+        F.min(lag).alias("min_delay_ms"), F.max(lag).alias("max_delay_ms"))

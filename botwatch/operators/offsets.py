@@ -15,7 +15,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from botwatch.functions.timecols import utc_literal
+from botwatch.functions.timecols import millis_between, utc_literal
 
 
 def positions_at(commits: DataFrame, at: datetime, group_id: str | None = None) -> DataFrame:
@@ -91,3 +91,21 @@ def commit_regressions(commits: DataFrame, bucket: str = "hour") -> DataFrame:
     c = c.withColumn("previous_max", F.greatest("earlier_buckets_max", "within_max"))
     return (c.filter(F.col("committed_offset") < F.col("previous_max"))
              .select(*keys, "committed_at", "committed_offset", "previous_max"))
+
+
+def commit_delay(messages: DataFrame, commits: DataFrame, group_id: str = "spark_consumer") -> DataFrame:
+    """Per partition and commit hour: how long after its arrival the group
+    committed the last message a commit covers (the one before the committed
+    offset). The detector commits only input older than its lookback plus a
+    margin, so the minimum shows whether a restart re-reads enough.
+
+    Commits join messages on (partition, offset), a unique key, so no key is hot.
+    """
+    c = (commits.filter(F.col("group_id") == group_id)
+         .select("partition", "committed_at", (F.col("committed_offset") - 1).alias("offset")).distinct())
+    m = messages.select("partition", "offset", F.col("timestamp").alias("arrival"))
+    j = c.join(m, ["partition", "offset"])
+    delay = millis_between(F.col("committed_at"), F.col("arrival"))
+    return j.groupBy("partition", F.date_trunc("hour", "committed_at").alias("hour")).agg(
+        F.count(F.lit(1)).alias("commits"), F.min(delay).alias("min_delay_ms"),
+        F.max(delay).alias("max_delay_ms"))
