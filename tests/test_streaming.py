@@ -217,3 +217,15 @@ def test_live_detector_blocklist(spark, sf0001, tmp_path):
     rejects = spark.read.parquet(run.rejects_folder)
     msgs = spark.read.parquet(f"{sf0001}/event_messages.parquet")
     assert rejects.count() + decode.valid_events(msgs).count() == msgs.count()
+
+
+def test_live_trailing_detector_equals_batch_job(spark, sf0001, tmp_path):
+    from botwatch import jobs
+    from botwatch.streaming.detectors import start_trailing_detector
+    run = start_trailing_detector(archive_stream(spark, sf0001, path_glob="event_messages.parquet"),
+                                  str(tmp_path / "out"), str(tmp_path / "ck"), bounded=True)
+    run.await_termination()
+    cols = ["ip", "request_count", "click_view_ratio", "categories_count", "window_end", "written_at", "expires_at"]
+    live = sorted(tuple(r) for r in spark.read.parquet(run.detections_folder).select(*cols).collect())
+    batch = sorted(tuple(r) for r in jobs.trailing_bot_detector_job(spark, sf0001).select(*cols).collect())
+    assert live == batch and live
