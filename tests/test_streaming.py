@@ -31,10 +31,10 @@ def _write_file(spark, folder, name, rows):
     time.sleep(0.05)
 
 
-def _stats_stream(spark, src, checkpoint, sink):
+def _stats_stream(spark, src, checkpoint, sink, categories="exact"):
     msgs = archive_stream(spark, src, max_files_per_trigger=1)
     events = decode.decode_events(msgs).filter("is_valid").select(*VALID_EVENT_COLUMNS)
-    stats = windowed_statistics(events, categories="exact")
+    stats = windowed_statistics(events, categories=categories)
 
     def collect(batch, batch_id):
         sink.extend(r.asDict() for r in batch.collect())
@@ -77,10 +77,11 @@ def test_live_windowed_equals_replay(spark, tmp_path):
         rows.append(batch)
     # One bounded run per arrival slot: like a live stream that idles between
     # slots, each run ends with the watermark advanced past its data.
-    live = []
+    live, live_est = [], []
     for slot, batch in enumerate(rows):
         _write_file(spark, src, f"slot{slot:03d}", batch)
         _stats_stream(spark, src, ck, live).awaitTermination()
+        _stats_stream(spark, src, ck + "_est", live_est, "approx").awaitTermination()
     all_msgs = spark.createDataFrame([r for b in rows for r in b], MESSAGE_SCHEMA)
     ev = decode.valid_events(all_msgs)
     replay = replay_windowed(ev).running_totals()
@@ -92,6 +93,13 @@ def test_live_windowed_equals_replay(spark, tmp_path):
                   for r in want_df.collect())
     extra, missing = sorted(set(got) - set(want)), sorted(set(want) - set(got))
     assert not extra and not missing and got, (len(got), len(want), extra[:5], missing[:5])
+    # The live HLL++ state and the replay's running estimate see the same category sets.
+    est = replay_windowed(ev).running_totals(estimate=True).select(
+        F.timestamp_micros(F.col("wslot") * 30_000_000).alias("s"), "ip", "request_count", "categories_estimate")
+    want_est = sorted((r["s"], r["ip"], r["request_count"], r["categories_estimate"]) for r in est.collect())
+    got_est = sorted((r["window_start"].replace(tzinfo=None), r["ip"], r["request_count"], r["categories_count"])
+                     for r in live_est)
+    assert got_est == want_est
 
 
 def test_trailing_stream_equals_batch(spark, sf0001, tmp_path):
