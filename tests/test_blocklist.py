@@ -132,3 +132,18 @@ def test_episode_spanning_buckets(spark):
     rows = [("a", 100 * 60 + 300 * i, 0, 25, 600) for i in range(36)]
     ep = blocklist.block_episodes(_writes(spark, rows)).collect()
     assert len(ep) == 1 and ep[0]["writes"] == 36
+
+
+def test_nulls_rank_lowest_and_stay_null(spark):
+    # Made-up writes: ties on written_at and request_count are broken by window_end,
+    # where a null ranks lowest; a winner's null categories_count stays null.
+    w = T0 + timedelta(seconds=10)
+    rows = [("a", 25, 1.0, 3, w, 600, None, "windowed", 1),
+            ("a", 25, 1.0, 3, w, 600, T0 + timedelta(seconds=30), "windowed", 1),
+            ("b", 25, 1.0, None, w, 600, None, "trailing", 1)]
+    df = spark.createDataFrame(rows, SCHEMA)
+    got = {r["ip"]: r for r in blocklist.blocklist_upsert(df).collect()}
+    assert got["a"]["window_end"] is not None
+    assert got["b"]["categories_count"] is None and got["b"]["window_end"] is None
+    assert blocklist.blocklist_at(df, T0 + timedelta(seconds=609)).count() == 2
+    assert blocklist.blocklist_at(df, T0 + timedelta(seconds=610)).count() == 0
