@@ -72,3 +72,20 @@ def test_replay_matches_brute_force(events, py_events):
                      x["view_count"]) for x in r.emissions().select(
         F.unix_micros("batch_end").alias("be"), F.unix_micros("window_start").alias("s"), "*").collect())
     assert got_em == sorted(emissions)
+
+
+def test_rules_follow_settings(events, py_events):
+    from botwatch.operators.rules import trailing_bot_rule, windowed_bot_rule
+    from botwatch.settings import DetectorSettings
+    s = DetectorSettings(max_requests=50, max_categories=10, max_ratio=2)
+    win = brute.window_stats(py_events)
+    want = {k for k, (n, c, k2, v) in win.items() if n > 50 or c > 10 or (v > 0 and k2 // v > 2)}
+    got = {(r["s"], r["ip"]) for r in windowed_bot_rule(stats_by_window_ip(events), s)
+           .select(F.unix_micros("window_start").alias("s"), "ip").collect()}
+    assert got == want
+    tick = brute.trailing_stats(py_events)
+    ratio = lambda n, k: 0.0 if n == k else k / (n - k)
+    want = {k for k, (n, c, k2) in tick.items() if n > 50 or c > 10 or ratio(n, k2) > 2}
+    got = {(r["t"], r["ip"]) for r in trailing_bot_rule(arrival_window_stats(events), s)
+           .select(F.unix_micros("tick").alias("t"), "ip").collect()}
+    assert got == want
