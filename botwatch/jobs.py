@@ -28,6 +28,7 @@ from botwatch.plans.windowed_replay import last_emissions, replay_windowed
 from botwatch.session import materialize, new_run_folder, prepare_session
 from botwatch.schemas import LINE_SCHEMA
 from botwatch.settings import DEFAULT_SETTINGS as S
+from botwatch.settings import DetectorSettings
 from botwatch.sources.tables import read_table, spread_if_narrow
 from botwatch.sources.topic import archive_stream
 from botwatch.streaming.blocklist_view import live_blocklist, start_live_blocklist, write_log_stream
@@ -217,9 +218,9 @@ def approx_distinct_categories_job(spark: SparkSession, base_dir: str) -> DataFr
                     F.col("categories_count").alias("exact_categories"))
 
 
-def windowed_bot_rule_job(spark: SparkSession, base_dir: str) -> DataFrame:
+def windowed_bot_rule_job(spark: SparkSession, base_dir: str, settings: DetectorSettings = S) -> DataFrame:
     """Window groups breaking a windowed threshold."""
-    return rules.windowed_bot_rule(_windowed(spark, base_dir), S)
+    return rules.windowed_bot_rule(stats_by_window_ip(_events(spark, base_dir), settings), settings)
 
 
 def approx_flag_agreement_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -263,9 +264,10 @@ def stats_by_ip_job(spark: SparkSession, base_dir: str, tick: str = REPORT_MOMEN
     return stats_by_ip(_events(spark, base_dir), utc_instant(tick), S)
 
 
-def trailing_bot_rule_job(spark: SparkSession, base_dir: str, tick: str = REPORT_MOMENT) -> DataFrame:
+def trailing_bot_rule_job(spark: SparkSession, base_dir: str, tick: str = REPORT_MOMENT,
+                          settings: DetectorSettings = S) -> DataFrame:
     """Addresses breaking a trailing threshold at one tick."""
-    return rules.trailing_bot_rule(stats_by_ip(_events(spark, base_dir), utc_instant(tick), S), S)
+    return rules.trailing_bot_rule(stats_by_ip(_events(spark, base_dir), utc_instant(tick), settings), settings)
 
 
 def trailing_detections_history_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -279,17 +281,17 @@ def detection_latency_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return profiles.detection_latency(ev, arrival_window_stats(ev, S), S)
 
 
-def trailing_bot_detector_job(spark: SparkSession, base_dir: str) -> DataFrame:
+def trailing_bot_detector_job(spark: SparkSession, base_dir: str, settings: DetectorSettings = S) -> DataFrame:
     """Trailing detections for every tick up to the latest valid arrival, as
     blocklist writes at the tick."""
     ev = _shared_events(spark, base_dir)
     last = ev.agg(F.max("arrival_time").alias("last_arrival"))
-    flagged = rules.trailing_bot_rule(arrival_window_stats(ev, S), S)
+    flagged = rules.trailing_bot_rule(arrival_window_stats(ev, settings), settings)
     flagged = flagged.crossJoin(F.broadcast(last)).filter(F.col("tick") <= F.col("last_arrival"))
     out = rules.blocklist_row(flagged)
     return out.select("ip", "request_count", "click_view_ratio", "categories_count",
                       F.col("tick").alias("window_end"), F.col("tick").alias("written_at"),
-                      plus_seconds(F.col("tick"), S.block_ttl_seconds).alias("expires_at"))
+                      plus_seconds(F.col("tick"), settings.block_ttl_seconds).alias("expires_at"))
 
 
 # ---- both profiles --------------------------------------------------------
@@ -347,16 +349,16 @@ def late_event_loss_job(spark: SparkSession, base_dir: str) -> DataFrame:
         F.count_if("lost_future").alias("lost_future"))
 
 
-def windowed_bot_detector_job(spark: SparkSession, base_dir: str) -> DataFrame:
+def windowed_bot_detector_job(spark: SparkSession, base_dir: str, settings: DetectorSettings = S) -> DataFrame:
     """Last emission per window group of the windowed detector, estimated categories."""
-    em = replay_windowed(_shared_events(spark, base_dir), S).emissions("approx")
-    return last_emissions(em, S)
+    em = replay_windowed(_shared_events(spark, base_dir), settings).emissions("approx")
+    return last_emissions(em, settings)
 
 
-def windowed_bot_detector_exact_job(spark: SparkSession, base_dir: str) -> DataFrame:
+def windowed_bot_detector_exact_job(spark: SparkSession, base_dir: str, settings: DetectorSettings = S) -> DataFrame:
     """Last emission per window group of the windowed detector, exact categories."""
-    em = replay_windowed(_shared_events(spark, base_dir), S).emissions("exact")
-    return last_emissions(em, S)
+    em = replay_windowed(_shared_events(spark, base_dir), settings).emissions("exact")
+    return last_emissions(em, settings)
 
 
 def windowed_stream_blocklist_at_job(spark: SparkSession, base_dir: str, as_of: str = REPORT_MOMENT) -> DataFrame:
