@@ -20,8 +20,8 @@ from botwatch.functions.payload import payload_text
 from botwatch.functions.ratios import capped_int
 from botwatch.functions.timecols import plus_seconds, utc_instant
 from botwatch.operators import blocklist, clocks, decode, files, offsets, reports, rules, sinks, topic
-from botwatch.operators.trailing import TRAILING_STATS_COLUMNS, arrival_window_stats, stats_by_ip
-from botwatch.operators.windowed import stats_by_window_ip
+from botwatch.operators.trailing import TRAILING_STATS_COLUMNS, arrival_window_stats, event_ticks, stats_by_ip
+from botwatch.operators.windowed import event_windows, stats_by_window_ip
 from botwatch.operators.recovery import rebuilt_trailing_view
 from botwatch.plans import profiles
 from botwatch.plans.windowed_replay import last_emissions, replay_windowed
@@ -32,7 +32,8 @@ from botwatch.settings import DetectorSettings
 from botwatch.sources.tables import read_table, spread_if_narrow
 from botwatch.sources.topic import archive_stream
 from botwatch.streaming.blocklist_view import live_blocklist, start_live_blocklist, write_log_stream
-from botwatch.streaming.detectors import read_detections, start_trailing_detector, start_windowed_detector
+from botwatch.streaming.detectors import (read_detections, start_landing_publisher, start_trailing_detector,
+                                          start_windowed_detector)
 from botwatch.streaming.keyed_table import merge_into_keyed_table
 
 REPORT_MOMENT = "2026-03-02 12:00:00"
@@ -579,3 +580,34 @@ def jsonl_file_source_job(spark: SparkSession, base_dir: str) -> DataFrame:
          .option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start())
     q.awaitTermination()
     return spark.read.parquet(f"{folder}/data")
+
+
+def event_time_window_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every valid event with each of the sliding event-time windows holding it."""
+    return event_windows(_events(spark, base_dir), S)
+
+
+def arrival_window_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every valid event with each trailing tick that counts it."""
+    return event_ticks(_events(spark, base_dir), S)
+
+
+def blocklist_row_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Flagged window groups as the store's rows: counts as INT (capped at the
+    INT maximum), ratio as FLOAT, with the window they judge."""
+    flagged = rules.windowed_bot_rule(_windowed(spark, base_dir), S)
+    return rules.blocklist_row(flagged).select("ip", "request_count", "click_view_ratio", "categories_count",
+                                               "window_end")
+
+
+def kafka_publish_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publish the stored landing lines with the streaming publisher (each file
+    once, remembered in the checkpoint) into a Parquet topic archive standing
+    in for the topic, and return the published messages."""
+    prepare_session(spark)
+    lines = (spark.readStream.schema(LINE_SCHEMA).option("pathGlobFilter", "event_log_files.parquet")
+             .parquet(base_dir))
+    folder = new_run_folder(spark, "publish")
+    start_landing_publisher(lines, f"{folder}/checkpoint", sink_folder=f"{folder}/topic",
+                            topic=S.topic, bounded=True).awaitTermination()
+    return spark.read.parquet(f"{folder}/topic")

@@ -96,3 +96,13 @@ def stats_by_ip(events: DataFrame, tick: datetime, settings: DetectorSettings =
         F.sum("n").alias("request_count"), F.count(F.lit(1)).alias("categories_count"),
         F.sum("clicks").alias("click_count"))
     return stats.withColumn("click_view_ratio", trailing_ratio(F.col("request_count"), F.col("click_count")))
+
+
+def event_ticks(events: DataFrame, settings: DetectorSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Each event with each tick that counts it: arrived in the tick's arrival
+    window and younger than the lookback at the tick; one row per (event, tick)."""
+    ranged = tick_ranges(events.select("partition", "offset", "ip", "arrival_time", "event_time"), settings)
+    ranged = ranged.filter(F.col("last_tick") >= F.col("first_tick"))
+    ticks = ranged.withColumn("t", F.explode(F.sequence(F.col("first_tick"), F.col("last_tick"))))
+    return ticks.select("partition", "offset", "ip", "arrival_time", "event_time",
+                        slot_start(F.col("t"), settings.slide_seconds).alias("tick"))

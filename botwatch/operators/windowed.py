@@ -109,3 +109,12 @@ def stats_by_window_ip(events: DataFrame, settings: DetectorSettings = DEFAULT_S
     if categories in ("approx", "both"):
         cols.append("categories_estimate")
     return stats.select(*cols)
+
+
+def event_windows(events: DataFrame, settings: DetectorSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Each event with each sliding window that contains its event time
+    (``window_start <= event_time < window_end``): the windowed profile's
+    assignment, one row per (event, window)."""
+    ev = event_slots(events.select("partition", "offset", "ip", "event_time"), settings)
+    return with_window_bounds(expand_to_windows(ev, settings), settings).select(
+        "partition", "offset", "ip", "event_time", "window_start", "window_end")
