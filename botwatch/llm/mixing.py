@@ -65,7 +65,7 @@ def sampled_copies(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), shar
     and repeated rows are documents like any other; an empty table gives none.
     """
     octave = F.floor(F.log2(F.greatest("size", F.lit(1)).cast("double")) * 64).cast("int")
-    docs = docs.withColumn("_class", octave).withColumn("_bucket", F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(SALTS)).cast("int"))
+    docs = kept(docs).withColumn("_class", octave).withColumn("_bucket", F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(SALTS)).cast("int"))
     bucket = ["source", "_class", "_bucket"]
     counts = docs.groupBy(*bucket).agg(F.count("*").alias("_n"), F.sum("size").alias("_words"))
     sizes = counts.groupBy("source").agg(F.sum("_words").alias("source_size"))
