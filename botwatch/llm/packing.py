@@ -10,6 +10,7 @@ Only the last sequence needs padding.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -23,7 +24,9 @@ from botwatch.llm.words import text_bytes
 from botwatch.session import new_run_folder
 from botwatch.sources.tables import read_table
 
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 1_200_000
+#: A full stop or comma that ends a word of ASCII letters or digits.
+STOP = re.compile(rb"[.,](?=[ \n])(?<=[A-Za-z0-9][.,])")
 OUT_BYTES = 16 << 20
 
 #: Token ids (little-endian 32-bit) of words met by this Python process, by tokenizer.
@@ -43,27 +46,32 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_str(definition)
         self.known = _seen.setdefault(hash(definition), {})
 
+    def _split(self, text: bytes) -> list[bytes]:
+        """Pieces of the text that are encoded alike alone and in place.
+
+        The tokenizer reads everything in lower case, so A-Z may be lowered
+        first, except where a combining mark follows or a special token stands.
+        """
+        if b"<|" not in text and b"\xcc" not in text and b"\xcd" not in text:
+            text = text.lower()
+        return STOP.sub(rb" \g<0>", text).split()
+
     def _learn(self, words: set[bytes]) -> None:
-        known = self.known
-        if len(known) + len(words) > CACHED_WORDS:
-            known.clear()
-        ended = {w for w in words if w[-1:] in (b".", b",") and w[-2:-1].isalpha()}
-        whole = list(((words - ended) | {w[:-1] for w in ended} | {b".", b","}).difference(known))
-        encoded = self.tokenizer.encode_batch_fast([w.decode() for w in whole], add_special_tokens=False)
-        known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(whole, encoded))
-        known.update((w, known[w[:-1]] + known[w[-1:]]) for w in ended)
+        if len(self.known) + len(words) > CACHED_WORDS:
+            self.known.clear()
+        new = list(words.difference(self.known))
+        encoded = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
+        self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, encoded))
 
     def ids(self, texts: list[bytes]) -> list[bytes]:
         """Each text's ids as little-endian 32-bit numbers."""
         out = []
         for start in range(0, len(texts), 256):
-            split = [t.split() for t in texts[start:start + 256]]
-            if new := set().union(*split).difference(self.known):
-                self._learn(new)
-                new = set().union(*split).difference(self.known)
-                if new:  # the cache was emptied meanwhile
-                    self._learn(new)
-            out += [b"".join(map(self.known.__getitem__, words)) for words in split]
+            split = [self._split(t) for t in texts[start:start + 256]]
+            words = set().union(*split)
+            if words.difference(self.known):
+                self._learn(words)
+            out += [b"".join(map(self.known.__getitem__, pieces)) for pieces in split]
         return out
 
 
