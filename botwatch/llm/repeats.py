@@ -16,38 +16,39 @@ however often it occurs, and no key gathers more rows than there are batches.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
-from botwatch.llm.words import hash_slices, shingle_hashes, text_bytes
+from botwatch.llm.words import shingle_hashes, text_bytes
 from botwatch.sources.tables import read_table
 
 ANCHOR_WORDS = 4
 
 
-def _sliding(pick, values: np.ndarray, width: int) -> np.ndarray:
-    """The smallest or largest value of every ``width`` neighbours."""
-    done = 1
-    while done < width:
-        step = min(done, width - done)
-        values = pick(values[:-step], values[step:])
-        done += step
-    return values
-
+def anchored_windows(words: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The winnowed anchors of a text: hash, first window, and number of windows.
 
-def window_anchors(words: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray]:
-    """The anchor of each window of ``length`` words, and every anchor once for each place it is picked at."""
+    A window of ``length`` words belongs to the word run in it whose hash is
+    least, the first of equals. Neighbouring windows mostly share their anchor.
+    """
     if len(words) < length:
-        return np.empty(0, np.uint64), np.empty(0, np.uint64)
+        return np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64)
     hashes = shingle_hashes(words, min(ANCHOR_WORDS, length))
-    width = len(hashes) - (len(words) - length)
-    least = _sliding(np.minimum, hashes, width)
-    edge = np.zeros(width - 1, np.uint64)
-    picked = _sliding(np.maximum, np.concatenate([edge, least, edge]), width) == hashes
-    return least, hashes[picked]
+    width, done = len(hashes) - (len(words) - length), 1
+    least = hashes & np.uint64(0xFFFFFFFF00000000) | np.arange(len(hashes), dtype=np.uint64)
+    while done < width:  # the least of ever more neighbours
+        step = min(done, width - done)
+        least = np.minimum(least[:-step], least[step:])
+        done += step
+    place = least & np.uint64(0xFFFFFFFF)
+    first = _runs(place)
+    return hashes[place[first]], first, np.diff(np.append(first, len(place)))
 
 
 def _runs(sorted_values: np.ndarray) -> np.ndarray:
@@ -56,69 +57,81 @@ def _runs(sorted_values: np.ndarray) -> np.ndarray:
 
 
 def _anchor_rows(length: int):
+    """Each anchor of a batch once, with the documents and places where it stands."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [np.unique(window_anchors(t.split(), length)[1], return_counts=True) for t in text_bytes(batch["text"])]
-            sizes = [len(a) for a, _ in found]
+            found = [anchored_windows(t.split(), length) for t in text_bytes(batch["text"])]
+            sizes = [len(x[0]) for x in found]
             if not sum(sizes):
                 continue
-            anchor, times = (np.concatenate(x) for x in zip(*found))
-            doc = np.repeat(batch["doc_id"].to_numpy(), sizes)
+            anchor, first, n = (np.concatenate(x) for x in zip(*found))
             order = np.argsort(anchor, kind="stable")
-            anchor, times, doc = anchor[order], times[order], doc[order]
+            anchor, place = anchor[order], (first * (length + 1) + n)[order]
+            doc = np.repeat(batch["doc_id"].to_numpy(), sizes)[order]
             starts = _runs(anchor)
-            docs = pa.ListArray.from_arrays(pa.array(np.append(starts, len(anchor)), pa.int32()), pa.array(doc))
+            cuts = pa.array(np.append(starts, len(anchor)), pa.int32())
             yield pa.RecordBatch.from_arrays(
-                [pa.array(anchor[starts].view(np.int64)), pa.array(np.add.reduceat(times, starts)), docs], names=["anchor", "times", "docs"])
+                [pa.array(anchor[starts].view(np.int64)), *(pa.ListArray.from_arrays(cuts, pa.array(x)) for x in (doc, place))],
+                names=["anchor", "docs", "places"])
     return run
 
 
 def _window_rows(length: int):
-    """First windows of the batch (window, anchor, doc_id, start), and known repeats (doc_id, later)."""
-    schema = pa.schema([("window", pa.int64()), ("anchor", pa.int64()), ("doc_id", pa.int64()), ("start", pa.int32()), ("later", pa.list_(pa.int32()))])
+    """First windows of the batch (window, check, doc_id, start), and known repeats (doc_id, later)."""
+    schema = pa.schema([("window", pa.int64()), ("check", pa.int32()), ("doc_id", pa.int64()), ("start", pa.int32()), ("later", pa.list_(pa.int32()))])
+
+    def hashed(text: bytes, places: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Start and two hashes of every window at the given places."""
+        first, n = np.divmod(np.sort(places), length + 1)
+        at = np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())
+        words = text.split()
+        ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1) - 1
+        starts, ends, joined = np.append(0, ends[:-1] + 1)[at], ends[at + length - 1], b" ".join(words)
+        slices = list(map(joined.__getitem__, map(slice, starts.tolist(), ends.tolist())))
+        return at, np.fromiter(map(xxh3_64_intdigest, slices), np.uint64, len(at)), np.fromiter(map(crc32, slices), np.uint32, len(at))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parts = []
-            for doc, text, anchors in zip(batch["doc_id"].to_pylist(), text_bytes(batch["text"]), batch["anchors"]):
-                words = text.split()
-                least, _ = window_anchors(words, length)
-                at = np.flatnonzero(np.isin(least, anchors.values.to_numpy().view(np.uint64)))
-                ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1) - 1
-                starts = np.append(0, ends[:-1] + 1)
-                parts.append((hash_slices(b" ".join(words), starts[at], ends[at + length - 1]), least[at], np.full(len(at), doc), at))
-            window, anchor, doc, start = (np.concatenate(x) for x in zip(*parts))
-            order = np.lexsort((start, doc, anchor, window))
-            window, anchor, doc, start = window[order], anchor[order], doc[order], start[order]
-            same = np.r_[False, (window[1:] == window[:-1]) & (anchor[1:] == anchor[:-1])] if len(window) else np.empty(0, bool)
+            batch = batch.take(pc.sort_indices(batch["doc_id"]))
+            docs = batch["doc_id"].to_numpy()
+            found = [hashed(t, p.values.to_numpy()) for t, p in zip(text_bytes(batch["text"]), batch["places"])]
+            if not found:
+                continue
+            start, window, check = (np.concatenate(x) for x in zip(*found))
+            doc = np.repeat(docs, [len(x[0]) for x in found])
+            order = np.argsort(window, kind="stable")  # equal windows stay in order of document and place
+            window, check, doc, start = window[order], check[order], doc[order], start[order]
+            same = np.r_[False, (window[1:] == window[:-1]) & (check[1:] == check[:-1])]
             # Copies of one place (a repeated row) are no repeats of each other.
             first = np.maximum.accumulate(np.where(same, 0, np.arange(len(same))))
             later = same & ((doc != doc[first]) | (start != start[first]))
-            n = int((~same).sum())
             yield pa.RecordBatch.from_arrays(
-                [pa.array(window[~same].view(np.int64)), pa.array(anchor[~same].view(np.int64)), pa.array(doc[~same]),
-                 pa.array(start[~same], pa.int32()), pa.nulls(n, schema.field("later").type)], schema=schema)
-            order = np.lexsort((start[later], doc[later]))
+                [pa.array(window[~same].view(np.int64)), pa.array(check[~same].view(np.int32)), pa.array(doc[~same]),
+                 pa.array(start[~same], pa.int32()), pa.nulls(int((~same).sum()), schema.field("later").type)], schema=schema)
+            order = np.argsort(doc[later], kind="stable")
             doc, start = doc[later][order], start[later][order]
             at = _runs(doc)
             lists = pa.ListArray.from_arrays(pa.array(np.append(at, len(doc)), pa.int32()), pa.array(start, pa.int32()))
             none = pa.nulls(len(at), pa.int32())
             # Spread by document: these rows take no part in the search for first windows.
-            yield pa.RecordBatch.from_arrays([pa.array(doc[at]), pa.array(doc[at]), pa.array(doc[at]), none, lists], schema=schema)
+            yield pa.RecordBatch.from_arrays([pa.array(doc[at]), none, pa.array(doc[at]), none, lists], schema=schema)
     return run
 
 
 def repeated_starts(docs: DataFrame, length: int = 20) -> DataFrame:
-    """(doc_id, starts): the word positions at which a repeated window starts."""
-    docs = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), "text")
-    anchors = docs.mapInArrow(_anchor_rows(length), "anchor long, times long, docs array<long>")
-    seeds = (anchors.withColumn("all", F.sum("times").over(Window.partitionBy("anchor"))).where("all > 1")
-             .select("anchor", F.explode("docs").alias("doc_id"))
-             .groupBy("doc_id").agg(F.collect_list("anchor").alias("anchors")))
-    windows = docs.join(seeds, "doc_id").mapInArrow(
-        _window_rows(length), "window long, anchor long, doc_id long, start int, later array<int>")
+    """(doc_id, starts): the word positions at which a repeated window starts.
+
+    No doc_id of ``docs`` may be null.
+    """
+    anchors = docs.select("doc_id", "text").mapInArrow(_anchor_rows(length), "anchor long, docs array<long>, places array<long>")
+    seeds = (anchors.withColumn("all", F.sum(F.size("docs")).over(Window.partitionBy("anchor"))).where("all > 1")
+             .select(F.explode(F.arrays_zip("docs", "places")).alias("at"))
+             .groupBy(F.col("at.docs").alias("_doc")).agg(F.collect_list("at.places").alias("places")))
+    # All columns go along, so that this join and the last one read the same shuffled documents.
+    windows = docs.join(seeds, F.col("doc_id") == F.col("_doc")).mapInArrow(
+        _window_rows(length), "window long, check int, doc_id long, start int, later array<int>")
     place = F.struct("doc_id", "start")
-    first = F.min(F.when(F.col("later").isNull(), place)).over(Window.partitionBy("window", "anchor"))
+    first = F.min(F.when(F.col("later").isNull(), place)).over(Window.partitionBy("window", "check"))
     repeats = windows.withColumn("first", first).where(F.col("later").isNotNull() | (place > F.col("first")))
     return repeats.groupBy("doc_id").agg(
         F.flatten(F.collect_list(F.coalesce("later", F.array("start")))).alias("starts"))
@@ -158,10 +171,12 @@ def without_repeats(docs: DataFrame, length: int = 20) -> DataFrame:
                 [*(batch[n] for n in names), pa.array(kept, pa.binary()).cast(pa.string()), pa.array(total, pa.int64()), pa.array(removed, pa.int64())],
                 names=[*names, "kept_text", "n_words", "n_removed"])
 
-    starts = repeated_starts(docs, length).withColumnRenamed("doc_id", "_doc")
-    joined = docs.join(starts, F.col("doc_id") == F.col("_doc"), "left").drop("_doc")
     added = docs.withColumns({"kept_text": F.lit(""), "n_words": F.lit(0).cast("long"), "n_removed": F.lit(0).cast("long")})
-    return joined.mapInArrow(run, added.schema)
+    placed = docs.where(F.col("doc_id").isNotNull()).withColumn("doc_id", F.col("doc_id").cast("long"))
+    starts = repeated_starts(placed, length).withColumnRenamed("doc_id", "_doc")
+    joined = placed.join(starts, F.col("doc_id") == F.col("_doc"), "left").drop("_doc")
+    rest = docs.where(F.col("doc_id").isNull()).withColumn("starts", F.lit(None).cast("array<int>"))
+    return joined.union(rest).mapInArrow(run, added.schema)
 
 
 def deduplicated_documents(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -32,10 +32,6 @@ def shingle_hashes(words: list[bytes], length: int) -> np.ndarray:
     sizes = np.fromiter(map(len, words), np.int64, len(words))
     ends = np.cumsum(sizes + 1) - 1
     starts = ends - sizes
-    return hash_slices(joined, starts[: len(words) - length + 1], ends[length - 1:])
-
-
-def hash_slices(joined: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """XXH64 (seed 42) of ``joined[start:end]`` for each pair of positions."""
-    slices = map(joined.__getitem__, map(slice, starts.tolist(), ends.tolist()))
-    return np.fromiter(map(xxhash.xxh64_intdigest, slices, repeat(SEED)), np.uint64, len(starts))
+    slices = map(slice, starts[: len(words) - length + 1].tolist(), ends[length - 1:].tolist())
+    digests = map(xxhash.xxh64_intdigest, map(joined.__getitem__, slices), repeat(SEED))
+    return np.fromiter(digests, np.uint64, len(words) - length + 1)
