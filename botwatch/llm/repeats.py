@@ -29,6 +29,7 @@ from botwatch.llm.words import shingle_hashes, text_bytes
 from botwatch.sources.tables import read_table
 
 ANCHOR_WORDS = 4
+WHOLE = -1
 
 
 def anchored_windows(words: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -57,10 +58,14 @@ def _runs(sorted_values: np.ndarray) -> np.ndarray:
 
 
 def _anchor_rows(length: int):
-    """Each anchor of a batch once, with the documents and places where it stands."""
+    """Each anchor of a batch once, with the documents and places where it stands.
+
+    The same place of equal texts is one origin; ``several`` marks anchors with more.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [anchored_windows(t.split(), length) for t in text_bytes(batch["text"])]
+            texts = text_bytes(batch["text"])
+            found = [anchored_windows(t.split(), length) for t in texts]
             sizes = [len(x[0]) for x in found]
             if not sum(sizes):
                 continue
@@ -68,11 +73,14 @@ def _anchor_rows(length: int):
             order = np.argsort(anchor, kind="stable")
             anchor, place = anchor[order], (first * (length + 1) + n)[order]
             doc = np.repeat(batch["doc_id"].to_numpy(), sizes)[order]
+            text = np.repeat(np.fromiter(map(xxh3_64_intdigest, texts), np.uint64, len(texts)), sizes)[order]
+            origin = text + place.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
             starts = _runs(anchor)
+            origin, other = np.minimum.reduceat(origin, starts), np.maximum.reduceat(origin, starts)
             cuts = pa.array(np.append(starts, len(anchor)), pa.int32())
             yield pa.RecordBatch.from_arrays(
-                [pa.array(anchor[starts].view(np.int64)), *(pa.ListArray.from_arrays(cuts, pa.array(x)) for x in (doc, place))],
-                names=["anchor", "docs", "places"])
+                [pa.array(anchor[starts].view(np.int64)), pa.array(origin.view(np.int64)), pa.array(origin != other), *(pa.ListArray.from_arrays(cuts, pa.array(x)) for x in (doc, place))],
+                names=["anchor", "origin", "several", "docs", "places"])
     return run
 
 
@@ -121,24 +129,34 @@ def _window_rows(length: int):
 def repeated_starts(docs: DataFrame, length: int = 20) -> DataFrame:
     """(doc_id, starts): the word positions at which a repeated window starts.
 
+    Later copies of a whole text repeat all of it and have the one entry -1.
+    They take no part in the search, since the first copy stands for them.
+
     No doc_id of ``docs`` may be null.
     """
-    anchors = docs.select("doc_id", "text").mapInArrow(_anchor_rows(length), "anchor long, docs array<long>, places array<long>")
-    seeds = (anchors.withColumn("all", F.sum(F.size("docs")).over(Window.partitionBy("anchor"))).where("all > 1")
+    same_text = Window.partitionBy(F.xxhash64("text"), F.xxhash64(F.lit(1), "text"))
+    copies = (docs.select("doc_id", F.min("doc_id").over(same_text).alias("first")).where("doc_id > first")
+              .select("doc_id", F.array(F.lit(WHOLE)).alias("starts")))
+    anchors = docs.select("doc_id", "text").mapInArrow(
+        _anchor_rows(length), "anchor long, origin long, several boolean, docs array<long>, places array<long>")
+    everywhere = Window.partitionBy("anchor")
+    shared = F.max("several").over(everywhere) | (F.min("origin").over(everywhere) != F.max("origin").over(everywhere))
+    seeds = (anchors.withColumn("shared", shared).where("shared")
              .select(F.explode(F.arrays_zip("docs", "places")).alias("at"))
              .groupBy(F.col("at.docs").alias("_doc")).agg(F.collect_list("at.places").alias("places")))
+    seeds = seeds.join(copies, F.col("_doc") == F.col("doc_id"), "left_anti")
     # All columns go along, so that this join and the last one read the same shuffled documents.
     windows = docs.join(seeds, F.col("doc_id") == F.col("_doc")).mapInArrow(
         _window_rows(length), "window long, check int, doc_id long, start int, later array<int>")
     place = F.struct("doc_id", "start")
     first = F.min(F.when(F.col("later").isNull(), place)).over(Window.partitionBy("window", "check"))
     repeats = windows.withColumn("first", first).where(F.col("later").isNotNull() | (place > F.col("first")))
-    return repeats.groupBy("doc_id").agg(
-        F.flatten(F.collect_list(F.coalesce("later", F.array("start")))).alias("starts"))
+    found = repeats.select("doc_id", F.coalesce("later", F.array("start")).alias("starts"))
+    return found.union(copies).groupBy("doc_id").agg(F.flatten(F.collect_list("starts")).alias("starts"))
 
 
 def without_repeats(docs: DataFrame, length: int = 20) -> DataFrame:
-    """Add kept_text, n_words and n_removed to ``docs`` (doc_id, text).
+    """Add kept_text, n_words and n_removed to ``docs`` (doc_id, a long, and text).
 
     A word goes if a window of ``length`` words that covers it also starts
     earlier: in a document with a smaller doc_id, or further ahead in its own.
@@ -157,6 +175,8 @@ def without_repeats(docs: DataFrame, length: int = 20) -> DataFrame:
                 if starts.is_valid:
                     change = np.zeros(len(words) + 1, np.int64)
                     at = np.unique(starts.values.to_numpy())
+                    if at[0] == WHOLE:
+                        at = np.arange(len(words) - length + 1)
                     change[at] += 1
                     change[at + length] -= 1
                     keep = np.cumsum(change[:-1]) == 0
@@ -172,7 +192,7 @@ def without_repeats(docs: DataFrame, length: int = 20) -> DataFrame:
                 names=[*names, "kept_text", "n_words", "n_removed"])
 
     added = docs.withColumns({"kept_text": F.lit(""), "n_words": F.lit(0).cast("long"), "n_removed": F.lit(0).cast("long")})
-    placed = docs.where(F.col("doc_id").isNotNull()).withColumn("doc_id", F.col("doc_id").cast("long"))
+    placed = docs.where(F.col("doc_id").isNotNull())
     starts = repeated_starts(placed, length).withColumnRenamed("doc_id", "_doc")
     joined = placed.join(starts, F.col("doc_id") == F.col("_doc"), "left").drop("_doc")
     rest = docs.where(F.col("doc_id").isNull()).withColumn("starts", F.lit(None).cast("array<int>"))
