@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import numpy as np
 
-PAIRS_AT_ONCE = 2_000_000
+PAIRS_AT_ONCE = 300_000
 
 
 class Forest:

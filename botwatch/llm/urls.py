@@ -123,7 +123,8 @@ def filter_urls(pages: DataFrame, rules: dict[str, str], rejected_words: str, al
     Hosts with one of ``rejected_words`` (alternatives of a pattern) serve as the
     rejected examples, all others as accepted ones. Of the accepted addresses
     left out of the counts, ``allowed_share`` stay below the threshold, which is
-    never below an even ratio. A null address fits no rule and is allowed.
+    never below an even ratio. A null address, or one without a host, fits no rule
+    and is allowed.
     """
     parts = pages.select("page_id", "url", host("url").alias("host"), path("url").alias("path"))
     word = F.col("host").rlike(rf"(^|[.\-])({rejected_words})([.\-]|$)")
@@ -135,7 +136,7 @@ def filter_urls(pages: DataFrame, rules: dict[str, str], rejected_words: str, al
     verdict = F.lit(None).cast("string")
     for rule, says in rules.items():
         verdict = F.when(F.col("rule") == rule, says).otherwise(verdict)
-    spelt = F.when(F.col("ratio") > threshold, "block").otherwise("allow")
+    spelt = F.when((F.col("ratio") > threshold) & (F.col("host") != ""), "block").otherwise("allow")
     return judged.withColumn("verdict", F.coalesce(verdict, spelt))
 
 

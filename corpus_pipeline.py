@@ -44,9 +44,11 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFram
     Texts without such passages stay as they are, white space included.
     """
     cut = repeats.without_repeats(_with_rest(docs), length=20)
-    text = F.when(F.col("n_removed") > 0, F.col("kept_text")).otherwise(F.col("text"))
-    return _original(cut, docs.columns, text=text, n_chars=F.when(F.col("n_removed") > 0, F.length("kept_text")).otherwise(
-        F.col("_rest")["n_chars"])) if "n_chars" in docs.columns else _original(cut, docs.columns, text=text)
+    changed = F.col("n_removed") > 0
+    new = {"text": F.when(changed, F.col("kept_text")).otherwise(F.col("text"))}
+    if "n_chars" in docs.columns:
+        new["n_chars"] = F.when(changed, F.length("kept_text")).otherwise(F.col("_rest")["n_chars"]).cast(docs.schema["n_chars"].dataType)
+    return _original(cut, docs.columns, **new)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
