@@ -78,9 +78,13 @@ def with_json_fields(df: DataFrame, text_col: str) -> DataFrame:
     checked for well-formedness but never materialized.
     """
     text = F.col(text_col)
-    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit("]")), EVENT_FIELDS_SCHEMA, STRICT_JSON_OPTIONS)
+    # The reader ignores what follows the closing bracket. A second element with a
+    # hash of the text shows that the first one was all of it.
+    mark = F.hex(F.xxhash64(text))
+    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit(',{"ip":"'), mark, F.lit('"}]')), EVENT_FIELDS_SCHEMA, STRICT_JSON_OPTIONS)
     out = df.withColumns({"_a": wrapped, "_shape": object_shape(text)})
-    out = out.withColumn("_ok", F.coalesce(F.col("_shape") & (F.size("_a") == 1), F.lit(False)))
+    out = out.withColumn("_ok", F.coalesce(
+        F.col("_shape") & (F.size("_a") == 2) & (variant_string(F.col("_a")[1]["ip"]) == mark), F.lit(False)))
     out = out.withColumns({f"_v_{k}": F.when(F.col("_ok"), F.col("_a")[0][k])
                            for k in ("ip", "unix_time", "category_id", "type")}).drop("_a", "_shape")
     out = out.withColumns({

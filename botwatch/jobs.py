@@ -29,7 +29,7 @@ from botwatch.session import materialize, new_run_folder, prepare_session
 from botwatch.schemas import LINE_SCHEMA
 from botwatch.settings import DEFAULT_SETTINGS as S
 from botwatch.settings import DetectorSettings
-from botwatch.sources.tables import read_table, spread_if_narrow
+from botwatch.sources.tables import read_table
 from botwatch.sources.topic import archive_stream
 from botwatch.streaming.blocklist_view import live_blocklist, start_live_blocklist, write_log_stream
 from botwatch.streaming.detectors import (read_detections, start_landing_publisher, start_trailing_detector,
@@ -49,7 +49,7 @@ def _messages(spark: SparkSession, base_dir: str) -> DataFrame:
 def _messages_to_decode(spark: SparkSession, base_dir: str) -> DataFrame:
     """Topic records feeding a decode, spread over all cores when the stored
     files have fewer splits than cores."""
-    return spread_if_narrow(_messages(spark, base_dir))
+    return _messages(spark, base_dir)
 
 
 def _events(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -73,7 +73,7 @@ def _commits(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _lines(spark: SparkSession, base_dir: str) -> DataFrame:
     prepare_session(spark)
-    return spread_if_narrow(read_table(spark, base_dir, "event_log_files"))
+    return read_table(spark, base_dir, "event_log_files")
 
 
 def _windowed(spark, base_dir, categories="exact"):
@@ -121,8 +121,10 @@ def rejected_records_job(spark: SparkSession, base_dir: str) -> DataFrame:
     routed = d.withColumns({"route": F.when(F.col("is_valid"), "events").otherwise("rejects"),
                             "value": F.when(~F.col("is_valid"), F.col("value"))})
     folder = new_run_folder(spark, "decoded")
-    routed.drop("is_valid").write.mode("overwrite").partitionBy("route").parquet(folder)
-    return spark.read.parquet(f"{folder}/route=rejects").select("partition", "offset", "value", "reason")
+    routed = routed.drop("is_valid")
+    routed.write.mode("overwrite").partitionBy("route").parquet(folder)
+    stored = spark.read.schema(routed.schema).parquet(folder)
+    return stored.filter(F.col("route") == "rejects").select("partition", "offset", "value", "reason")
 
 
 def reject_rate_by_hour_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -330,16 +332,15 @@ def watermark_late_data_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def update_mode_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Update-mode emissions per batch, appended to a table partitioned by the
-    batch's hour; rerunning a replay replaces exactly the hours it covers. The
-    live detector writes one folder per micro-batch instead."""
+    """Update-mode emissions per batch, appended to a table partitioned by
+    batch; writing a batch again replaces its own rows and no others."""
     em = replay_windowed(_shared_events(spark, base_dir), S).emissions("exact")
     folder = new_run_folder(spark, "update_mode")
     cols = ["batch_end", "window_start", "window_end", "ip", "request_count", "categories_count",
             "click_count", "view_count", "click_view_ratio"]
-    out = em.select(*cols).withColumn("batch_hour", F.date_format("batch_end", "yyyyMMddHH"))
-    sinks.overwrite_partitions(out.repartition("batch_hour"), folder, ["batch_hour"])
-    return spark.read.parquet(folder).select(*cols)
+    out = em.select(*cols).withColumn("batch", F.date_format("batch_end", "'b'yyyyMMddHHmmss"))
+    sinks.overwrite_partitions(out.repartition("batch"), folder, ["batch"])
+    return spark.read.schema(out.schema).parquet(folder).select(*cols)
 
 
 def late_event_loss_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -447,8 +448,8 @@ def detection_log_job(spark: SparkSession, base_dir: str) -> DataFrame:
     each folder overwritten when its batch is written again."""
     log = blocklist.detection_log(_writes(spark, base_dir))
     folder = new_run_folder(spark, "detection_log")
-    sinks.overwrite_partitions(log, folder, ["detector", "batch_id"])
-    return spark.read.parquet(folder).select(*blocklist.WRITE_COLUMNS, "expires_at")
+    sinks.overwrite_partitions(log.repartition("detector", "batch_id"), folder, ["detector", "batch_id"])
+    return spark.read.schema(log.schema).parquet(folder).select(*blocklist.WRITE_COLUMNS, "expires_at")
 
 
 def cassandra_sink_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -523,7 +524,7 @@ def kafka_source_job(spark: SparkSession, base_dir: str) -> DataFrame:
     (earliest offset on a new checkpoint, positions saved in the checkpoint)
     and return every record delivered, unchanged."""
     prepare_session(spark)
-    stream = archive_stream(spark, base_dir, path_glob="event_messages.parquet").filter(
+    stream = archive_stream(spark, f"{base_dir}/event_messages.parquet").filter(
         F.col("topic") == S.topic)
     folder = new_run_folder(spark, "topic_copy")
     q = (stream.writeStream.format("parquet").option("path", f"{folder}/data")
@@ -540,7 +541,7 @@ def micro_batch_trigger_job(spark: SparkSession, base_dir: str) -> DataFrame:
     folder = new_run_folder(spark, "detector_runs")
     out = []
     for name, start in (("windowed", start_windowed_detector), ("trailing", start_trailing_detector)):
-        run = start(archive_stream(spark, base_dir, path_glob="event_messages.parquet"),
+        run = start(archive_stream(spark, f"{base_dir}/event_messages.parquet"),
                     f"{folder}/{name}/out", f"{folder}/{name}/checkpoint", S, bounded=True)
         run.await_termination()
         out.append(read_detections(spark, run.detections_folder))
@@ -554,7 +555,7 @@ def blocklist_live_view_job(spark: SparkSession, base_dir: str) -> DataFrame:
     the addresses blocked at its newest write."""
     prepare_session(spark)
     folder = new_run_folder(spark, "live_blocklist")
-    q = start_live_blocklist(write_log_stream(spark, base_dir, "blocklist_writes.parquet"),
+    q = start_live_blocklist(write_log_stream(spark, f"{base_dir}/blocklist_writes.parquet"),
                              f"{folder}/table", f"{folder}/checkpoint", bounded=True)
     q.awaitTermination()
     view = live_blocklist(spark, f"{folder}/table")
@@ -573,8 +574,7 @@ def jsonl_file_source_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Read the stored landing lines as a file stream, each file once (read
     files are remembered in the checkpoint), and return every line unchanged."""
     prepare_session(spark)
-    stream = (spark.readStream.schema(LINE_SCHEMA).option("pathGlobFilter", "event_log_files.parquet")
-              .parquet(base_dir))
+    stream = spark.readStream.schema(LINE_SCHEMA).option("recursiveFileLookup", True).parquet(f"{base_dir}/event_log_files.parquet")
     folder = new_run_folder(spark, "landing_copy")
     q = (stream.writeStream.format("parquet").option("path", f"{folder}/data")
          .option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start())
@@ -605,8 +605,7 @@ def kafka_publish_job(spark: SparkSession, base_dir: str) -> DataFrame:
     once, remembered in the checkpoint) into a Parquet topic archive standing
     in for the topic, and return the published messages."""
     prepare_session(spark)
-    lines = (spark.readStream.schema(LINE_SCHEMA).option("pathGlobFilter", "event_log_files.parquet")
-             .parquet(base_dir))
+    lines = spark.readStream.schema(LINE_SCHEMA).option("recursiveFileLookup", True).parquet(f"{base_dir}/event_log_files.parquet")
     folder = new_run_folder(spark, "publish")
     start_landing_publisher(lines, f"{folder}/checkpoint", sink_folder=f"{folder}/topic",
                             topic=S.topic, bounded=True).awaitTermination()

@@ -152,7 +152,7 @@ def blocked_count_timeline(episodes: DataFrame, spark, start: datetime, end: dat
     t1 = int(end.timestamp() * MICROS_PER_SECOND) // step
     first = F.greatest(ceil_div(micros(F.col("block_start")), step), F.lit(t0).cast("long"))
     after = ceil_div(micros(F.col("block_end")), step)
-    deltas = episodes.select(F.explode(F.array(
+    deltas = episodes.filter(after > t0).select(F.explode(F.array(
         F.struct(first.alias("t"), F.lit(1).alias("d")),
         F.struct(after.alias("t"), F.lit(-1).alias("d")))).alias("x")).select("x.*")
     deltas = deltas.filter((F.col("t") <= t1)).groupBy("t").agg(F.sum("d").alias("d"))

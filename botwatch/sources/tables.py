@@ -8,14 +8,3 @@ from pyspark.sql import DataFrame, SparkSession
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """The Parquet table ``name`` under ``base_dir``."""
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
-
-
-def spread_if_narrow(df: DataFrame) -> DataFrame:
-    """Spread ``df`` round-robin over the session's default parallelism when
-    its scan yields fewer splits than that, so CPU-heavy decoding uses every
-    core. Large inputs already have more splits than cores and pass through
-    unchanged, so no shuffle is added at scale."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df

@@ -44,6 +44,8 @@ def merge_into_keyed_table(spark: SparkSession, writes: DataFrame, folder: str,
     """Merge ``writes`` into version ``version - 1`` and store version ``version``."""
     batch = writes.select(*TABLE_COLUMNS)
     previous = read_version(spark, folder, version - 1) if version > 0 else None
+    if version > 0 and previous is None:
+        raise FileNotFoundError(f"version {version - 1} of the keyed table is missing under {folder}")
     merged = batch if previous is None else previous.select(*TABLE_COLUMNS).unionByName(batch)
     table = with_expiry(latest_writes(merged))
     if retention_seconds is not None:
