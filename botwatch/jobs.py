@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from botwatch.functions.payload import payload_text
 from botwatch.functions.ratios import capped_int
-from botwatch.functions.timecols import plus_seconds, utc_instant
+from botwatch.functions.timecols import plus_seconds, slot_start, utc_instant
 from botwatch.operators import blocklist, clocks, decode, files, offsets, reports, rules, sinks, topic
 from botwatch.operators.trailing import TRAILING_STATS_COLUMNS, arrival_window_stats, event_ticks, stats_by_ip
 from botwatch.operators.windowed import event_windows, stats_by_window_ip
@@ -346,9 +346,9 @@ def update_mode_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def late_event_loss_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Events the windowed stream loses, per partition and arrival hour."""
     losses = replay_windowed(_shared_events(spark, base_dir), S).event_losses()
-    return losses.groupBy("partition", F.date_trunc("hour", "arrival_time").alias("hour")).agg(
-        F.count(F.lit(1)).alias("events"), F.count_if("lost_late").alias("lost_late"),
-        F.count_if("lost_future").alias("lost_future"))
+    hour = F.date_trunc("hour", slot_start(F.col("b"), S.slide_seconds))
+    return losses.groupBy("partition", hour.alias("hour")).agg(
+        F.sum("events").alias("events"), F.sum("lost_late").alias("lost_late"), F.sum("lost_future").alias("lost_future"))
 
 
 def windowed_bot_detector_job(spark: SparkSession, base_dir: str, settings: DetectorSettings = S) -> DataFrame:

@@ -6,13 +6,13 @@ the epoch, so each instant lies in ``lookback / slide`` windows.
 The plan avoids shuffling every event once per window. Events are first
 rolled up per (address, slide slot, category), with map-side partial
 aggregation, so a busy address collapses to one row per slot and category
-however many events it sends. The rollup is then hash-partitioned by address;
-each row is expanded to its windows and aggregated twice more inside that
-partitioning, which already satisfies the (window, address) grouping, so the
-expansion never crosses the network. Distinct categories are the rows of the
-(window, address, category) step: every stage is a plain hash aggregation.
-After the rollup an address holds at most one row per slot and category of
-the time span, so even the hottest address is small.
+however many events it sends. The rollup is then hash-partitioned by address
+and block of neighbouring windows; each row is expanded to its windows and
+aggregated twice more inside that partitioning, which already satisfies the
+(window, address) grouping, so the expansion never crosses the network.
+Distinct categories are the rows of the (window, address, category) step:
+every stage is a plain hash aggregation. A task holds no more of an address
+than the slots of one block, however long its history is.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from botwatch.functions.timecols import slot_of, slot_start
+from botwatch.functions.timecols import floor_div, slot_of, slot_start
 from botwatch.settings import DEFAULT_SETTINGS, DetectorSettings
 
 # Relative standard deviation of the category estimate (HLL++), as the
@@ -61,6 +61,20 @@ def expand_to_windows(rows: DataFrame, settings: DetectorSettings = DEFAULT_SETT
                 .drop("_k"))
 
 
+def spread_over_windows(rows: DataFrame, settings: DetectorSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Rolled-up rows (ip, slot, ...) expanded to their windows: adds ``wslot`` and
+    ``block``, and is partitioned by (ip, block).
+
+    A slot's windows lie in at most two blocks, so a row is sent at most twice.
+    Groupings that name ``block`` beside ``wslot`` and ``ip`` need no other shuffle.
+    """
+    n = settings.windows_per_event
+    first, last, block = F.col("slot") - F.lit(n - 1), F.col("slot"), F.col("block")
+    dealt = rows.withColumn("block", F.explode(F.sequence(floor_div(first, n), floor_div(last, n)))).repartition("ip", "block")
+    return dealt.withColumn("wslot", F.explode(F.sequence(
+        F.greatest(first, block * n), F.least(last, block * n + F.lit(n - 1)))))
+
+
 def with_window_bounds(df: DataFrame, settings: DetectorSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Turn ``wslot`` into ``window_start`` and ``window_end`` timestamps."""
     s, n = settings.slide_seconds, settings.windows_per_event
@@ -77,12 +91,12 @@ def category_window_rows(events: DataFrame, settings: DetectorSettings = DEFAULT
     """Per (window, address, category): events, clicks and views.
 
     Events are rolled up per (address, slot, category) before the shuffle,
-    hash-partitioned by address, then expanded to windows and re-aggregated
-    inside that partitioning.
+    hash-partitioned by address and block of windows, then expanded to windows
+    and re-aggregated inside that partitioning.
     """
     per_slot = event_slots(events, settings).groupBy("ip", "slot", "category_id").agg(*action_counts())
-    spread = expand_to_windows(per_slot.repartition("ip"), settings)
-    return spread.groupBy("wslot", "ip", "category_id").agg(*summed_counts())
+    spread = spread_over_windows(per_slot, settings)
+    return spread.groupBy("block", "wslot", "ip", "category_id").agg(*summed_counts())
 
 
 def stats_by_window_ip(events: DataFrame, settings: DetectorSettings = DEFAULT_SETTINGS,
@@ -101,7 +115,7 @@ def stats_by_window_ip(events: DataFrame, settings: DetectorSettings = DEFAULT_S
             F.sum("clicks").alias("click_count"), F.sum("views").alias("view_count")]
     if categories in ("approx", "both"):
         aggs.append(F.approx_count_distinct("category_id", CATEGORY_RSD).alias("categories_estimate"))
-    stats = with_window_bounds(rows.groupBy("wslot", "ip").agg(*aggs), settings)
+    stats = with_window_bounds(rows.groupBy("block", "wslot", "ip").agg(*aggs), settings)
     cols = ["window_start", "window_end", "ip", "request_count"]
     if categories in ("exact", "both"):
         cols.append("categories_count")
