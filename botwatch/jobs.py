@@ -24,7 +24,7 @@ from botwatch.operators.trailing import TRAILING_STATS_COLUMNS, arrival_window_s
 from botwatch.operators.windowed import event_windows, stats_by_window_ip
 from botwatch.operators.recovery import rebuilt_trailing_view
 from botwatch.plans import profiles
-from botwatch.plans.windowed_replay import last_emissions, replay_windowed
+from botwatch.plans.windowed_replay import replay_windowed
 from botwatch.session import materialize, new_run_folder, prepare_session
 from botwatch.schemas import LINE_SCHEMA
 from botwatch.settings import DEFAULT_SETTINGS as S
@@ -35,9 +35,12 @@ from botwatch.streaming.blocklist_view import live_blocklist, start_live_blockli
 from botwatch.streaming.detectors import (read_detections, start_landing_publisher, start_trailing_detector,
                                           start_windowed_detector)
 from botwatch.streaming.keyed_table import merge_into_keyed_table
+from botwatch.streaming.slots import (standing_detections, start_slot_detector, stored_events, stored_watermarks,
+                                      trailing_judge, windowed_judge)
 
 REPORT_MOMENT = "2026-03-02 12:00:00"
 DIFF_FROM, DIFF_TO = "2026-03-02 11:00:00", "2026-03-02 12:00:00"
+DETECTOR_COLUMNS = ["ip", "request_count", "click_view_ratio", "categories_count", "window_end", "written_at", "expires_at"]
 DAY_START, DAY_END = "2026-03-02 00:00:00", "2026-03-03 00:00:00"
 
 
@@ -114,14 +117,8 @@ def drop_malformed_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def rejected_records_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Decode once and write accepted events and rejects as two tables of one
     routed write; return the rejects table."""
-    msgs = _messages_to_decode(spark, base_dir)
-    texts = msgs.select("partition", "offset", F.col("timestamp").alias("arrival_time"),
-                        payload_text(F.col("value")).alias("value"))
-    d = decode.decode_text(texts, "value")
-    routed = d.withColumns({"route": F.when(F.col("is_valid"), "events").otherwise("rejects"),
-                            "value": F.when(~F.col("is_valid"), F.col("value"))})
+    routed = decode.routed_records(_messages_to_decode(spark, base_dir))
     folder = new_run_folder(spark, "decoded")
-    routed = routed.drop("is_valid")
     routed.write.mode("overwrite").partitionBy("route").parquet(folder)
     stored = spark.read.schema(routed.schema).parquet(folder)
     return stored.filter(F.col("route") == "rejects").select("partition", "offset", "value", "reason")
@@ -284,17 +281,21 @@ def detection_latency_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return profiles.detection_latency(ev, arrival_window_stats(ev, S), S)
 
 
+def _detector_folder(spark: SparkSession, base_dir: str, profile: str, judge, settings: DetectorSettings) -> str:
+    """Run a detector as a stream over the stored topic, from its earliest record
+    to its newest, and return the folder of the tables it keeps."""
+    prepare_session(spark)
+    folder = new_run_folder(spark, f"{profile}_detector")
+    start_slot_detector(archive_stream(spark, f"{base_dir}/event_messages.parquet"), f"{folder}/tables",
+                        f"{folder}/checkpoint", profile, judge, settings, bounded=True).awaitTermination()
+    return f"{folder}/tables"
+
+
 def trailing_bot_detector_job(spark: SparkSession, base_dir: str, settings: DetectorSettings = S) -> DataFrame:
-    """Trailing detections for every tick up to the latest valid arrival, as
-    blocklist writes at the tick."""
-    ev = _shared_events(spark, base_dir)
-    last = ev.agg(F.max("arrival_time").alias("last_arrival"))
-    flagged = rules.trailing_bot_rule(arrival_window_stats(ev, settings), settings)
-    flagged = flagged.crossJoin(F.broadcast(last)).filter(F.col("tick") <= F.col("last_arrival"))
-    out = rules.blocklist_row(flagged)
-    return out.select("ip", "request_count", "click_view_ratio", "categories_count",
-                      F.col("tick").alias("window_end"), F.col("tick").alias("written_at"),
-                      plus_seconds(F.col("tick"), settings.block_ttl_seconds).alias("expires_at"))
+    """Run the trailing detector over the topic: detections for every tick up to
+    the latest valid arrival, as blocklist writes at the tick."""
+    folder = _detector_folder(spark, base_dir, "trailing", trailing_judge, settings)
+    return standing_detections(spark, folder).select(*DETECTOR_COLUMNS)
 
 
 # ---- both profiles --------------------------------------------------------
@@ -327,8 +328,10 @@ def blocked_at_from_events_job(spark: SparkSession, base_dir: str, as_of: str =
 # ---- windowed stream replay -----------------------------------------------
 
 def watermark_late_data_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Final window statistics of the watermarked stream, 30-s arrival batches."""
-    return replay_windowed(_shared_events(spark, base_dir), S).final_stats()
+    """Final window statistics of the watermarked stream in 30-s arrival batches,
+    from the events and watermarks that the stream keeps."""
+    folder = _detector_folder(spark, base_dir, "windowed", None, S)
+    return replay_windowed(stored_events(spark, folder), S, stored_watermarks(spark, folder, S)).final_stats()
 
 
 def update_mode_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -351,16 +354,23 @@ def late_event_loss_job(spark: SparkSession, base_dir: str) -> DataFrame:
         F.sum("events").alias("events"), F.sum("lost_late").alias("lost_late"), F.sum("lost_future").alias("lost_future"))
 
 
+def _last_windowed_detections(spark: SparkSession, base_dir: str, categories: str, settings: DetectorSettings) -> DataFrame:
+    folder = _detector_folder(spark, base_dir, "windowed", windowed_judge(categories), settings)
+    last = standing_detections(spark, folder).groupBy("window_end", "ip").agg(F.max(F.struct(
+        "written_at", *[c for c in DETECTOR_COLUMNS if c not in ("window_end", "ip", "written_at")])).alias("e"))
+    return last.select("*", "e.*").select(*DETECTOR_COLUMNS)
+
+
 def windowed_bot_detector_job(spark: SparkSession, base_dir: str, settings: DetectorSettings = S) -> DataFrame:
-    """Last emission per window group of the windowed detector, estimated categories."""
-    em = replay_windowed(_shared_events(spark, base_dir), settings).emissions("approx")
-    return last_emissions(em, settings)
+    """Run the windowed detector over the topic with estimated category counts:
+    the last detection of each window and address."""
+    return _last_windowed_detections(spark, base_dir, "approx", settings)
 
 
 def windowed_bot_detector_exact_job(spark: SparkSession, base_dir: str, settings: DetectorSettings = S) -> DataFrame:
-    """Last emission per window group of the windowed detector, exact categories."""
-    em = replay_windowed(_shared_events(spark, base_dir), settings).emissions("exact")
-    return last_emissions(em, settings)
+    """Run the windowed detector over the topic with exact category counts: the
+    last detection of each window and address."""
+    return _last_windowed_detections(spark, base_dir, "exact", settings)
 
 
 def windowed_stream_blocklist_at_job(spark: SparkSession, base_dir: str, as_of: str = REPORT_MOMENT) -> DataFrame:
@@ -539,15 +549,16 @@ def micro_batch_trigger_job(spark: SparkSession, base_dir: str) -> DataFrame:
     batches for windowed); returns both detection tables with their batch ids."""
     prepare_session(spark)
     folder = new_run_folder(spark, "detector_runs")
-    out = []
+    runs = []
     for name, start in (("windowed", start_windowed_detector), ("trailing", start_trailing_detector)):
-        run = start(archive_stream(spark, f"{base_dir}/event_messages.parquet"),
-                    f"{folder}/{name}/out", f"{folder}/{name}/checkpoint", S, bounded=True)
-        run.await_termination()
-        out.append(read_detections(spark, run.detections_folder))
-    return out[0].unionByName(out[1]).select(
-        "detector", "ip", "request_count", "click_view_ratio", "categories_count", "window_end", "written_at",
-        "expires_at", "batch_id")
+        runs.append(start(archive_stream(spark, f"{base_dir}/event_messages.parquet"),
+                          f"{folder}/{name}/out", f"{folder}/{name}/checkpoint", S, bounded=True))
+    windowed, trailing = runs
+    windowed.await_termination()
+    trailing.awaitTermination()
+    found = read_detections(spark, windowed.detections_folder).unionByName(
+        standing_detections(spark, f"{folder}/trailing/out"), allowMissingColumns=True)
+    return found.select("detector", *DETECTOR_COLUMNS, "batch_id")
 
 
 def blocklist_live_view_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ import os
 import time
 from datetime import datetime, timedelta, timezone
 
+import pytest
 from pyspark.sql import functions as F
 
 from botwatch.operators import blocklist, decode
@@ -15,7 +16,10 @@ from botwatch.operators.decode import VALID_EVENT_COLUMNS
 from botwatch.plans.windowed_replay import replay_windowed
 from botwatch.schemas import MESSAGE_SCHEMA
 from botwatch.sources.topic import archive_stream
-from botwatch.streaming.detectors import trailing_statistics, windowed_statistics
+from botwatch.streaming import slots
+from botwatch.streaming.detectors import windowed_statistics
+
+import brute
 
 T0 = datetime(2024, 1, 1, tzinfo=timezone.utc)
 T0_MS = int(T0.timestamp() * 1000)
@@ -102,21 +106,39 @@ def test_live_windowed_equals_replay(spark, tmp_path):
     assert got_est == want_est
 
 
-def test_trailing_stream_equals_batch(spark, sf0001, tmp_path):
-    from botwatch.operators.trailing import arrival_window_stats
-    from botwatch.sources.tables import read_table
-    msgs = read_table(spark, sf0001, "event_messages")
-    ev = decode.valid_events(msgs)
-    last = ev.agg(F.max("arrival_time")).collect()[0][0]
-    batch = arrival_window_stats(ev).filter(F.col("tick") <= F.lit(last))
-    stream_ev = decode.decode_events(archive_stream(spark, sf0001, path_glob="event_messages.parquet")) \
-        .filter("is_valid").select(*VALID_EVENT_COLUMNS)
-    out = []
-    q = (trailing_statistics(stream_ev).writeStream.outputMode("append")
-         .foreachBatch(lambda b, _: out.extend(tuple(r) for r in b.collect()))
-         .option("checkpointLocation", str(tmp_path / "ck")).trigger(availableNow=True).start())
-    q.awaitTermination()
-    assert sorted(out) == sorted(tuple(r) for r in batch.collect()) and out
+@pytest.mark.parametrize("delivery", ["by partition", "by time, restarted"])
+def test_slot_detectors_do_not_depend_on_delivery(spark, sf0001, tmp_path, delivery):
+    """Three micro-batches, one partition after another or one part of the day after
+    another with a restart between them, give what the definitions give for all records."""
+    msgs = spark.read.parquet(f"{sf0001}/event_messages.parquet")
+    events = [{"t": brute.us(r["event_time"]), "a": brute.us(r["arrival_time"]), "ip": r["ip"], "cat": r["category_id"], "type": r["event_type"]}
+              for r in decode.valid_events(msgs).collect()]
+    last = max(e["a"] for e in events)
+    trailing = {(tick, ip, n, cats) for (tick, ip), (n, cats, clicks) in brute.trailing_stats(events).items()
+                if tick <= last and (n > 20 or cats > 5 or (n > clicks and clicks / (n - clicks) > 5))}
+    windowed = {(now, start + brute.LOOKBACK, ip, n, cats) for now, start, ip, n, cats, _, _ in brute.windowed_replay(events)[1]}
+    part = F.col("partition") % 3 if delivery == "by partition" else F.floor((F.hour("timestamp") * 60 + F.minute("timestamp")) / 487)
+    src = str(tmp_path / "src")
+    for k in range(3):
+        msgs.filter(part == k).coalesce(1).write.parquet(f"{src}/part{k}")
+        time.sleep(0.05)
+        if delivery == "by partition" and k < 2:
+            continue
+        for profile, judge in (("trailing", slots.trailing_judge), ("windowed", slots.windowed_judge("exact"))):
+            slots.start_slot_detector(archive_stream(spark, src, max_files_per_trigger=1), str(tmp_path / profile),
+                                      str(tmp_path / f"{profile}-ck"), profile, judge, bounded=True).awaitTermination()
+    got = slots.standing_detections(spark, str(tmp_path / "trailing")).collect()
+    assert len({r["batch_id"] for r in got}) > 0 and len(got) == len(trailing)
+    assert {(brute.us(r["window_end"]), r["ip"], r["request_count"], r["categories_count"]) for r in got} == trailing
+    got = slots.standing_detections(spark, str(tmp_path / "windowed")).collect()
+    assert len(got) == len(windowed)
+    assert {(brute.us(r["written_at"]), brute.us(r["window_end"]), r["ip"], r["request_count"], r["categories_count"]) for r in got} == windowed
+    rejects = slots.stored_rejects(spark, str(tmp_path / "trailing"))
+    assert rejects.count() + len(events) == msgs.count() and rejects.where("reason is null").count() == 0
+    noon = datetime(2026, 3, 2, 12, tzinfo=timezone.utc)
+    now = brute.us(noon)
+    blocked = {ip for tick, ip, _, _ in trailing if tick <= now < tick + 600 * brute.US}
+    assert sorted(r["ip"] for r in slots.detected_blocklist(spark, str(tmp_path / "trailing"), noon).collect()) == sorted(blocked)
 
 
 def test_live_blocklist_equals_scan(spark, sf001, tmp_path):
@@ -225,15 +247,3 @@ def test_live_detector_blocklist(spark, sf0001, tmp_path):
     rejects = spark.read.parquet(run.rejects_folder)
     msgs = spark.read.parquet(f"{sf0001}/event_messages.parquet")
     assert rejects.count() + decode.valid_events(msgs).count() == msgs.count()
-
-
-def test_live_trailing_detector_equals_batch_job(spark, sf0001, tmp_path):
-    from botwatch import jobs
-    from botwatch.streaming.detectors import start_trailing_detector
-    run = start_trailing_detector(archive_stream(spark, sf0001, path_glob="event_messages.parquet"),
-                                  str(tmp_path / "out"), str(tmp_path / "ck"), bounded=True)
-    run.await_termination()
-    cols = ["ip", "request_count", "click_view_ratio", "categories_count", "window_end", "written_at", "expires_at"]
-    live = sorted(tuple(r) for r in spark.read.parquet(run.detections_folder).select(*cols).collect())
-    batch = sorted(tuple(r) for r in jobs.trailing_bot_detector_job(spark, sf0001).select(*cols).collect())
-    assert live == batch and live
