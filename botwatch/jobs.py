@@ -23,7 +23,7 @@ from botwatch.operators import blocklist, clocks, decode, files, offsets, report
 from botwatch.operators.trailing import TRAILING_STATS_COLUMNS, arrival_window_stats, event_ticks, stats_by_ip
 from botwatch.operators.windowed import event_windows, stats_by_window_ip
 from botwatch.operators.recovery import rebuilt_trailing_view
-from botwatch.plans import profiles
+from botwatch.plans import evidence, profiles
 from botwatch.plans.windowed_replay import replay_windowed
 from botwatch.session import materialize, new_run_folder, prepare_session
 from botwatch.schemas import LINE_SCHEMA
@@ -462,13 +462,32 @@ def detection_log_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.schema(log.schema).parquet(folder).select(*blocklist.WRITE_COLUMNS, "expires_at")
 
 
-def cassandra_sink_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The bound inserts the store writer sends for the latest write of every
-    address: CQL text with the 600-s TTL and the four values."""
-    rows = blocklist.blocklist_upsert(_writes(spark, base_dir)).select(*sinks.STORE_COLUMNS)
+def cassandra_sink_job(spark: SparkSession, base_dir: str, session_factory=sinks.RehearsalSession) -> DataFrame:
+    """Send the latest write of every address to the wide-column store, from the
+    executors, and return the inserts sent: CQL text with the 600-s TTL and the
+    four values. Without a store's own ``session_factory`` the inserts are
+    prepared, bound and checked, but go nowhere."""
+    rows = materialize(blocklist.blocklist_upsert(_writes(spark, base_dir)).select(*sinks.STORE_COLUMNS), "store_rows")
+    sinks.write_to_store(rows, session_factory, ttl_seconds=S.block_ttl_seconds)
     return sinks.bound_inserts(rows, ttl_seconds=S.block_ttl_seconds)
 
 
+def block_evidence_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For every block, the traffic its address sent just before."""
+    writes = _writes(spark, base_dir)
+    return evidence.block_evidence(blocklist.block_episodes(writes), writes, _events(spark, base_dir), S)
+
+
+def bot_free_events_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Traffic fit for billing: each valid event once, without bots. All messages
+    go to one table with a folder for each cause of removal."""
+    traffic = evidence.sorted_traffic(_messages_to_decode(spark, base_dir), S)
+    folder = new_run_folder(spark, "sorted_traffic")
+    traffic.write.mode("overwrite").partitionBy("cause").parquet(folder)
+    stored = spark.read.schema(traffic.schema).parquet(folder)
+    return stored.where(F.col("cause") == evidence.KEPT).drop("cause")
+
+
 # ---- topic, offsets, files ------------------------------------------------
 
 def topic_peek_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -503,8 +522,10 @@ def replay_after_restart_job(spark: SparkSession, base_dir: str, restart_at: str
 
 
 def replay_from_time_job(spark: SparkSession, base_dir: str, start: str = REPORT_MOMENT) -> DataFrame:
-    """The topic re-read from an arrival time."""
-    return offsets.replay_from_time(_messages(spark, base_dir), utc_instant(start))
+    """Start a new stream position at an arrival time and return what it delivers."""
+    prepare_session(spark)
+    stream = archive_stream(spark, f"{base_dir}/event_messages.parquet", starting_timestamp=utc_instant(start))
+    return _delivered(stream.select("partition", "offset", "timestamp", "value"), "topic_from_time")
 
 
 def consumer_commit_delay_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -523,12 +544,27 @@ def file_line_quality_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def file_events_to_topic_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every landing line as a topic message."""
-    return files.lines_to_messages(_lines(spark, base_dir), S.topic)
+    """Publish the stored landing lines with the streaming publisher (each file
+    once, remembered in the checkpoint) into a Parquet topic archive standing
+    in for the topic, and return the published messages."""
+    prepare_session(spark)
+    lines = spark.readStream.schema(LINE_SCHEMA).option("recursiveFileLookup", True).parquet(f"{base_dir}/event_log_files.parquet")
+    folder = new_run_folder(spark, "publish")
+    start_landing_publisher(lines, f"{folder}/checkpoint", sink_folder=f"{folder}/topic",
+                            topic=S.topic, bounded=True).awaitTermination()
+    return spark.read.parquet(f"{folder}/topic")
 
 
 # ---- streams ----------------------------------------------------------------
 
+def _delivered(stream: DataFrame, name: str) -> DataFrame:
+    """Drain ``stream`` on a new checkpoint into a table and read it back."""
+    folder = new_run_folder(stream.sparkSession, name)
+    (stream.writeStream.format("parquet").option("path", f"{folder}/data")
+     .option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start().awaitTermination())
+    return stream.sparkSession.read.schema(stream.schema).parquet(f"{folder}/data")
+
+
 def kafka_source_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Subscribe to ``incoming-events`` from the stored topic records as a stream
     (earliest offset on a new checkpoint, positions saved in the checkpoint)
@@ -536,11 +572,7 @@ def kafka_source_job(spark: SparkSession, base_dir: str) -> DataFrame:
     prepare_session(spark)
     stream = archive_stream(spark, f"{base_dir}/event_messages.parquet").filter(
         F.col("topic") == S.topic)
-    folder = new_run_folder(spark, "topic_copy")
-    q = (stream.writeStream.format("parquet").option("path", f"{folder}/data")
-         .option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start())
-    q.awaitTermination()
-    return spark.read.parquet(f"{folder}/data")
+    return _delivered(stream, "topic_copy")
 
 
 def micro_batch_trigger_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -586,11 +618,7 @@ def jsonl_file_source_job(spark: SparkSession, base_dir: str) -> DataFrame:
     files are remembered in the checkpoint), and return every line unchanged."""
     prepare_session(spark)
     stream = spark.readStream.schema(LINE_SCHEMA).option("recursiveFileLookup", True).parquet(f"{base_dir}/event_log_files.parquet")
-    folder = new_run_folder(spark, "landing_copy")
-    q = (stream.writeStream.format("parquet").option("path", f"{folder}/data")
-         .option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start())
-    q.awaitTermination()
-    return spark.read.parquet(f"{folder}/data")
+    return _delivered(stream, "landing_copy")
 
 
 def event_time_window_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -609,15 +637,3 @@ def blocklist_row_job(spark: SparkSession, base_dir: str) -> DataFrame:
     flagged = rules.windowed_bot_rule(_windowed(spark, base_dir), S)
     return rules.blocklist_row(flagged).select("ip", "request_count", "click_view_ratio", "categories_count",
                                                "window_end")
-
-
-def kafka_publish_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Publish the stored landing lines with the streaming publisher (each file
-    once, remembered in the checkpoint) into a Parquet topic archive standing
-    in for the topic, and return the published messages."""
-    prepare_session(spark)
-    lines = spark.readStream.schema(LINE_SCHEMA).option("recursiveFileLookup", True).parquet(f"{base_dir}/event_log_files.parquet")
-    folder = new_run_folder(spark, "publish")
-    start_landing_publisher(lines, f"{folder}/checkpoint", sink_folder=f"{folder}/topic",
-                            topic=S.topic, bounded=True).awaitTermination()
-    return spark.read.parquet(f"{folder}/topic")

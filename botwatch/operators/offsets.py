@@ -59,17 +59,6 @@ def replay_after_restart(messages: DataFrame, commits: DataFrame, restart_at: da
              .select("partition", "offset", "timestamp"))
 
 
-def replay_from_time(messages: DataFrame, start: datetime) -> DataFrame:
-    """Messages from the first offset of each partition whose arrival is at or
-    after ``start``, as a reset of the start position to a timestamp does."""
-    t = utc_literal(start)
-    firsts = (messages.filter(F.col("timestamp") >= t).groupBy("partition")
-              .agg(F.min("offset").alias("start_offset")))
-    j = messages.join(F.broadcast(firsts), "partition")
-    return (j.filter(F.col("offset") >= F.col("start_offset"))
-             .select("partition", "offset", "timestamp", "value"))
-
-
 def commit_regressions(commits: DataFrame, bucket: str = "hour") -> DataFrame:
     """Commits that moved a group's position backwards, with the largest earlier offset.
 

@@ -16,7 +16,7 @@ def partition_summary(messages: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("messages"),
         F.min("timestamp").alias("first_arrival"), F.max("timestamp").alias("last_arrival"),
         F.count_if(F.col("value").isNull()).alias("null_values"),
-        F.count_distinct("value").alias("distinct_values"))
+        F.count_distinct(F.unhex(F.sha2("value", 256))).alias("distinct_values"))
 
 
 def duplicate_deliveries(messages: DataFrame) -> DataFrame:

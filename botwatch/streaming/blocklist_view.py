@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from botwatch.schemas import BLOCKLIST_WRITE_SCHEMA
-from botwatch.streaming.keyed_table import live_rows, merge_into_keyed_table, read_version
+from botwatch.streaming.keyed_table import delete_version, live_rows, merge_into_keyed_table, read_version
 
-DEFAULT_RETENTION_SECONDS = 86400
+#: Versions behind the newest that readers may still be using.
+OLD_VERSIONS = 2
 
 
 def write_log_stream(spark: SparkSession, folder: str, path_glob: str | None = None,
@@ -28,11 +29,18 @@ def write_log_stream(spark: SparkSession, folder: str, path_glob: str | None = N
     return r.parquet(folder)
 
 
-def start_live_blocklist(writes: DataFrame, table_folder: str, checkpoint: str,
-                         retention_seconds: int = DEFAULT_RETENTION_SECONDS, bounded: bool = False) -> StreamingQuery:
-    """Merge each batch of ``writes`` into the keyed table under ``table_folder``."""
+def start_live_blocklist(writes: DataFrame, table_folder: str, checkpoint: str, bounded: bool = False) -> StreamingQuery:
+    """Merge each batch of ``writes`` into the keyed table under ``table_folder``.
+
+    Of the versions it writes, a run deletes those more than two behind the newest.
+    """
+    written: list[int] = []
+
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_into_keyed_table(batch.sparkSession, batch, table_folder, int(batch_id), retention_seconds)
+        merge_into_keyed_table(batch.sparkSession, batch, table_folder, batch_id)
+        written.append(batch_id)
+        while written[0] < batch_id - OLD_VERSIONS:
+            delete_version(batch.sparkSession, table_folder, written.pop(0))
 
     w = writes.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     if bounded:

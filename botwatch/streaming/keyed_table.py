@@ -4,16 +4,13 @@ Spark tables have no primary key or TTL, so the store's upsert becomes a
 merge: the previous version and a batch of writes are resolved to the
 highest-ranked write per address and written as the next version. Writing
 version ``v`` reads only version ``v - 1``, so retrying a batch rewrites the
-same folder with the same content. Entries expired for longer than
-``retention_seconds`` before the newest write seen are purged; keeping the
-newest write of a recently expired address means a late, older write with a
-longer TTL cannot bring the address back.
+same folder with the same content. The newest write of an address stays after
+it has expired: without it a late, older write with a longer TTL would bring
+the address back. So the table holds one row for each address ever blocked.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,8 +36,13 @@ def read_version(spark: SparkSession, folder: str, version: int) -> DataFrame |
     return spark.read.parquet(path) if _exists(spark, path) else None
 
 
-def merge_into_keyed_table(spark: SparkSession, writes: DataFrame, folder: str, version: int,
-                           retention_seconds: int | None = None) -> DataFrame:
+def delete_version(spark: SparkSession, folder: str, version: int) -> None:
+    """Delete one version; only for versions that the calling run wrote itself."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(version_path(folder, version))
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def merge_into_keyed_table(spark: SparkSession, writes: DataFrame, folder: str, version: int) -> DataFrame:
     """Merge ``writes`` into version ``version - 1`` and store version ``version``."""
     batch = writes.select(*TABLE_COLUMNS)
     previous = read_version(spark, folder, version - 1) if version > 0 else None
@@ -48,14 +50,7 @@ def merge_into_keyed_table(spark: SparkSession, writes: DataFrame, folder: str,
         raise FileNotFoundError(f"version {version - 1} of the keyed table is missing under {folder}")
     merged = batch if previous is None else previous.select(*TABLE_COLUMNS).unionByName(batch)
     table = with_expiry(latest_writes(merged))
-    if retention_seconds is not None:
-        newest = merged.agg(F.max("written_at").alias("as_of"))
-        table = (table.crossJoin(F.broadcast(newest))
-                 .filter(F.col("expires_at") > F.col("as_of") - F.expr(f"INTERVAL {int(retention_seconds)} SECONDS"))
-                 .drop("as_of"))
     path = version_path(folder, version)
-    if not path.startswith(("hdfs:", "s3", "gs:", "abfs")):
-        os.makedirs(os.path.dirname(path.removeprefix("file:")), exist_ok=True)
     table.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 

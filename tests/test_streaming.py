@@ -156,6 +156,23 @@ def test_live_blocklist_equals_scan(spark, sf001, tmp_path):
     as_of = writes.agg(F.max("written_at")).collect()[0][0].replace(tzinfo=timezone.utc)
     want = {r["ip"]: (r["request_count"], r["written_at"]) for r in blocklist.blocklist_at(writes, as_of).collect()}
     assert got == want
+    assert len([d for d in os.listdir(tmp_path / "table") if d.startswith("v=")]) == 3
+
+
+def test_late_write_with_long_ttl_does_not_bring_back_an_address(spark, tmp_path):
+    from botwatch.operators.blocklist import RANK_FIELDS
+    from botwatch.streaming.keyed_table import live_rows, merge_into_keyed_table
+    day = 86400
+    # Made-up writes: (ip, written_at in days, ttl). The older write of "a" would last until day 4.
+    made = [[("a", 1.0, 600), ("b", 3.5, 600)], [("a", 0.5, 4 * day), ("c", 3.5, 600)]]
+    rows = lambda batch: spark.createDataFrame(
+        [(ip, T0 + timedelta(days=at), 30, None, 1.0, 3, ttl) for ip, at, ttl in batch],
+        "ip string, written_at timestamp, request_count int, window_end timestamp, click_view_ratio float, categories_count int, ttl_seconds int")
+    assert set(RANK_FIELDS) < set(rows(made[0]).columns)
+    for k, batch in enumerate(made):
+        split = merge_into_keyed_table(spark, rows(batch), str(tmp_path / "split"), k)
+    once = merge_into_keyed_table(spark, rows(made[0] + made[1]), str(tmp_path / "once"), 0)
+    assert sorted(r["ip"] for r in live_rows(split).collect()) == sorted(r["ip"] for r in live_rows(once).collect()) == ["b", "c"]
 
 
 def test_landing_folder_stream(spark, tmp_path):
