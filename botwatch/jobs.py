@@ -11,7 +11,7 @@ what they wrote, read back.
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +23,7 @@ from botwatch.operators import blocklist, clocks, decode, files, offsets, report
 from botwatch.operators.trailing import TRAILING_STATS_COLUMNS, arrival_window_stats, event_ticks, stats_by_ip
 from botwatch.operators.windowed import event_windows, stats_by_window_ip
 from botwatch.operators.recovery import rebuilt_trailing_view
-from botwatch.plans import evidence, profiles
+from botwatch.plans import comparisons, evidence, profiles
 from botwatch.plans.windowed_replay import replay_windowed
 from botwatch.session import materialize, new_run_folder, prepare_session
 from botwatch.schemas import LINE_SCHEMA
@@ -36,7 +36,7 @@ from botwatch.streaming.detectors import (read_detections, start_landing_publish
                                           start_windowed_detector)
 from botwatch.streaming.keyed_table import merge_into_keyed_table
 from botwatch.streaming.slots import (standing_detections, start_slot_detector, stored_events, stored_watermarks,
-                                      trailing_judge, windowed_judge)
+                                      trailing_judge, trailing_judge_to_the_end, windowed_judge)
 
 REPORT_MOMENT = "2026-03-02 12:00:00"
 DIFF_FROM, DIFF_TO = "2026-03-02 11:00:00", "2026-03-02 12:00:00"
@@ -281,12 +281,15 @@ def detection_latency_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return profiles.detection_latency(ev, arrival_window_stats(ev, S), S)
 
 
-def _detector_folder(spark: SparkSession, base_dir: str, profile: str, judge, settings: DetectorSettings) -> str:
+def _detector_folder(spark: SparkSession, base_dir: str, profile: str, judge, settings: DetectorSettings,
+                     start: datetime | None = None) -> str:
     """Run a detector as a stream over the stored topic, from its earliest record
-    to its newest, and return the folder of the tables it keeps."""
+    or the first that arrived at ``start``, to its newest, and return the folder
+    of the tables it keeps."""
     prepare_session(spark)
     folder = new_run_folder(spark, f"{profile}_detector")
-    start_slot_detector(archive_stream(spark, f"{base_dir}/event_messages.parquet"), f"{folder}/tables",
+    messages = archive_stream(spark, f"{base_dir}/event_messages.parquet", starting_timestamp=start)
+    start_slot_detector(messages, f"{folder}/tables",
                         f"{folder}/checkpoint", profile, judge, settings, bounded=True).awaitTermination()
     return f"{folder}/tables"
 
@@ -390,6 +393,20 @@ def windowed_stream_blocklist_at_job(spark: SparkSession, base_dir: str, as_of:
                       plus_seconds(F.col("e.batch_end"), S.block_ttl_seconds).alias("expires_at"))
 
 
+def live_detection_audit_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bots that the live windowed detector missed, and flags that later events overturned."""
+    return comparisons.detection_audit(_shared_events(spark, base_dir), S)
+
+
+def detector_cold_start_delay_job(spark: SparkSession, base_dir: str, start: str = REPORT_MOMENT) -> DataFrame:
+    """Start the windowed detector afresh at ``start``, on a new stream position, and
+    compare each address's first detection with that of a detector that never stopped."""
+    t = utc_instant(start)
+    folder = _detector_folder(spark, base_dir, "windowed", windowed_judge("exact"), S, start=t)
+    continuous = replay_windowed(_events(spark, base_dir), S).emissions("exact").withColumnRenamed("batch_end", "written_at")
+    return comparisons.cold_start_delay(continuous, standing_detections(spark, folder), t)
+
+
 # ---- blocklist ------------------------------------------------------------
 
 def blocklist_upsert_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -543,16 +560,32 @@ def file_line_quality_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return files.line_quality(_lines(spark, base_dir))
 
 
-def file_events_to_topic_job(spark: SparkSession, base_dir: str) -> DataFrame:
+def _published_lines(spark: SparkSession, base_dir: str) -> str:
     """Publish the stored landing lines with the streaming publisher (each file
     once, remembered in the checkpoint) into a Parquet topic archive standing
-    in for the topic, and return the published messages."""
+    in for the topic, and return the archive's folder."""
     prepare_session(spark)
     lines = spark.readStream.schema(LINE_SCHEMA).option("recursiveFileLookup", True).parquet(f"{base_dir}/event_log_files.parquet")
     folder = new_run_folder(spark, "publish")
     start_landing_publisher(lines, f"{folder}/checkpoint", sink_folder=f"{folder}/topic",
                             topic=S.topic, bounded=True).awaitTermination()
-    return spark.read.parquet(f"{folder}/topic")
+    return f"{folder}/topic"
+
+
+def file_events_to_topic_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publish the stored landing lines to the topic and return the messages."""
+    return spark.read.parquet(_published_lines(spark, base_dir))
+
+
+def landing_files_to_blocklist_job(spark: SparkSession, base_dir: str, settings: DetectorSettings = S) -> DataFrame:
+    """Publish the landing lines to the topic, run the trailing detector on it as a
+    stream and merge its detections into the keyed store: the latest write of
+    every address ever blocked. Undecodable messages stay in the detector's records."""
+    topic_folder, folder = _published_lines(spark, base_dir), new_run_folder(spark, "landing_to_blocklist")
+    start_slot_detector(archive_stream(spark, topic_folder), f"{folder}/tables", f"{folder}/checkpoint", "trailing",
+                        trailing_judge_to_the_end, settings, bounded=True, decoder=decode.routed_history).awaitTermination()
+    store = merge_into_keyed_table(spark, standing_detections(spark, f"{folder}/tables"), f"{folder}/store", version=0)
+    return store.select("ip", "request_count", "click_view_ratio", "categories_count", "written_at", "expires_at")
 
 
 # ---- streams ----------------------------------------------------------------

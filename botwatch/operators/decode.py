@@ -94,16 +94,22 @@ def rejected_records(messages: DataFrame, time_unit: str = "ms") -> DataFrame:
             .select("partition", "offset", "value", "reason"))
 
 
-def routed_records(messages: DataFrame) -> DataFrame:
+def routed_records(messages: DataFrame, time_unit: str = "ms") -> DataFrame:
     """Every record decoded once, with ``route`` ``'events'`` or ``'rejects'``;
     only rejects keep their payload text in ``value``."""
     texts = messages.select("partition", "offset", F.col("timestamp").alias("arrival_time"),
                             payload_text(F.col("value")).alias("value"))
-    return decode_text(texts, "value").withColumns({
+    return decode_text(texts, "value", time_unit).withColumns({
         "route": F.when(F.col("is_valid"), "events").otherwise("rejects"),
         "value": F.when(~F.col("is_valid"), F.col("value"))}).drop("is_valid")
 
 
+def routed_history(messages: DataFrame) -> DataFrame:
+    """``routed_records`` of published log lines: times are in seconds, and each
+    event counts as arrived when it happened, not when its file was published."""
+    return routed_records(messages, "s").withColumn("arrival_time", F.col("event_time"))
+
+
 def json_field_table(messages: DataFrame) -> DataFrame:
     """The four fields of every payload, each read by type on its own."""
     df = messages.select("partition", "offset", payload_text(F.col("value")).alias("_text"))
