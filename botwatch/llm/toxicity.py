@@ -1,8 +1,9 @@
 """Toxicity scores from a sparse logistic regression trained by FTRL-proximal.
 
-Features are hashed words, word pairs and pairs that skip one word. Each weight
-has its own learning rate, and the L1 penalty keeps most weights at zero, so
-the model is a short list that every task can hold.
+Features are hashed words, word pairs, pairs that skip one word, and the starts
+of longer words, which inflected and compound forms share. Each weight has its
+own learning rate, and the L1 penalty keeps most weights at zero, so the model
+is a short list that every task can hold.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from botwatch.sources.tables import read_table
 FEATURES = 1 << 20
 TRAINING_ROWS = 32_000
 WORD = re.compile(r"\w+")
+STEM = 4
 
 
 def text_features(text: str) -> np.ndarray:
@@ -29,7 +31,9 @@ def text_features(text: str) -> np.ndarray:
     h = np.fromiter(map(xxhash.xxh32_intdigest, words), np.uint64, len(words))
     pairs = h[:-1] * np.uint64(0x9E3779B1) + h[1:]
     skips = h[:-2] * np.uint64(0x85EBCA77) + h[2:] * np.uint64(3)
-    mixed = np.concatenate([h, pairs, skips]) * np.uint64(0x9E3779B97F4A7C15)
+    stems = [w[:STEM] for w in words if len(w) > STEM]
+    starts = np.fromiter(map(xxhash.xxh32_intdigest, stems), np.uint64, len(stems)) * np.uint64(0xC2B2AE3D)
+    mixed = np.concatenate([h, pairs, skips, starts]) * np.uint64(0x9E3779B97F4A7C15)
     return (mixed >> np.uint64(44)).astype(np.int64) % (FEATURES - 1) + 1
 
 
