@@ -49,14 +49,8 @@ def _messages(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "event_messages")
 
 
-def _messages_to_decode(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Topic records feeding a decode, spread over all cores when the stored
-    files have fewer splits than cores."""
-    return _messages(spark, base_dir)
-
-
 def _events(spark: SparkSession, base_dir: str) -> DataFrame:
-    return decode.valid_events(_messages_to_decode(spark, base_dir))
+    return decode.valid_events(_messages(spark, base_dir))
 
 
 def _shared_events(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -91,22 +85,22 @@ def _trailing(spark, base_dir):
 
 def payload_text_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each message's value as UTF-8 text."""
-    return topic.payload_texts(_messages_to_decode(spark, base_dir))
+    return topic.payload_texts(_messages(spark, base_dir))
 
 
 def json_fields_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """The four event keys of every payload, each read by type."""
-    return decode.json_field_table(_messages_to_decode(spark, base_dir))
+    return decode.json_field_table(_messages(spark, base_dir))
 
 
 def epoch_to_timestamp_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """``unix_time`` as milliseconds and as seconds."""
-    return decode.epoch_timestamps(_messages_to_decode(spark, base_dir))
+    return decode.epoch_timestamps(_messages(spark, base_dir))
 
 
 def decode_events_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every message decoded, with validity and reason."""
-    return decode.decode_events(_messages_to_decode(spark, base_dir))
+    return decode.decode_events(_messages(spark, base_dir))
 
 
 def drop_malformed_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -117,7 +111,7 @@ def drop_malformed_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def rejected_records_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Decode once and write accepted events and rejects as two tables of one
     routed write; return the rejects table."""
-    routed = decode.routed_records(_messages_to_decode(spark, base_dir))
+    routed = decode.routed_records(_messages(spark, base_dir))
     folder = new_run_folder(spark, "decoded")
     routed.write.mode("overwrite").partitionBy("route").parquet(folder)
     stored = spark.read.schema(routed.schema).parquet(folder)
@@ -126,7 +120,7 @@ def rejected_records_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def reject_rate_by_hour_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Share of undecodable messages per partition and arrival hour."""
-    return topic.reject_rate_by_hour(_messages_to_decode(spark, base_dir))
+    return topic.reject_rate_by_hour(_messages(spark, base_dir))
 
 
 def file_events_decode_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -498,7 +492,7 @@ def block_evidence_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def bot_free_events_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Traffic fit for billing: each valid event once, without bots. All messages
     go to one table with a folder for each cause of removal."""
-    traffic = evidence.sorted_traffic(_messages_to_decode(spark, base_dir), S)
+    traffic = evidence.sorted_traffic(_messages(spark, base_dir), S)
     folder = new_run_folder(spark, "sorted_traffic")
     traffic.write.mode("overwrite").partitionBy("cause").parquet(folder)
     stored = spark.read.schema(traffic.schema).parquet(folder)
