@@ -3,8 +3,9 @@
 Every element of a page gets a density: its characters for each tag inside it,
 lowered by the share of text in links. Paragraph-like children make an element
 dense in sum, and the element whose children's densities sum highest holds the
-article. From there the choice climbs towards the body as long as the parents
-are no thinner than the body itself.
+core of the article. The choice climbs from there as long as the parents are no
+thinner than the body itself. The lowest density on the rest of the way up to the
+body is what every other part of the page must reach to belong to the article.
 """
 
 from __future__ import annotations
@@ -30,6 +31,9 @@ OUTSIDE_WORDS = re.compile(r"""\b(?:class|id|role)\s*=\s*["']?[^"'>]*(?<![a-z])(
                            r"""|contentinfo|cookies?|footer|menu|nav|navbar|navigation|newsletter|notice|promo|related|share|sidebar|sponsor\w*)(?![a-z])""", re.I)
 #: Elements that a new one of the same kind closes.
 CLOSED_BY_NEXT = frozenset("p li dt dd tr td th option".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: Elements that hold running text, however short.
+PROSE = HEADINGS | frozenset("p blockquote pre ul ol dl table figure".split())
 SPACE = re.compile(r"\s+")
 
 
@@ -120,6 +124,64 @@ def density(e: Element, link_share: float) -> float:
     return e.chars / tags * max(math.log(max(value, 1.0)) / max(math.log(base + 1), 1.0), 0.01)
 
 
+def parts(e: Element, texts: list[str], way: set[int]) -> list[Element]:
+    """The blocks directly inside an element; text and inline elements between two of them form one more.
+
+    Elements on the ``way`` (their ids) to the core of the article count as blocks.
+    """
+    found, at, inline = [], e.first, []
+
+    def run(end: int) -> None:
+        if n := sum(len(t) - t.count(" ") for t in texts[at:end]):
+            block = Element("", None, False, at)
+            block.last, block.chars, block.tags = end, n, sum(c.tags + 1 for c in inline)
+            block.link_chars, block.link_tags = sum(c.link_chars for c in inline), sum(c.link_tags for c in inline)
+            found.append(block)
+        inline.clear()
+
+    for c in e.children:
+        if c.outside:
+            continue
+        if c.tag in INLINE and id(c) not in way:
+            inline.append(c)
+        else:
+            run(c.first)
+            found.append(c)
+            at = c.last
+    run(e.last)
+    return found
+
+
+def article_parts(best: Element, body: Element, texts: list[str], link_share: float) -> list[Element]:
+    """``best`` and all other parts of the page that are as dense as the way from it to the body, in page order.
+
+    The density of a text without links grows with its length, so a short part
+    without links may also reach the characters for each tag of that way. Short
+    running text and headings stay where they stand between such parts, and the
+    title and what leads from it to the first of them stay too.
+    """
+    way = [best]
+    while way[-1] is not body:
+        way.append(way[-1].parent)
+    least = min(density(e, link_share) for e in way)
+    least_plain = min(e.chars / max(e.tags, 1) for e in way)
+    on_it, above = {id(e) for e in way}, {id(e) for e in way[1:]}
+    seen: list[tuple[Element, bool]] = []  # parts that are dense enough, and short ones that may stay
+    open_parts = [(body, True)]
+    while open_parts:
+        e, on_way = open_parts.pop()
+        if e is best or id(e) not in above and (density(e, link_share) >= least or (
+                on_way and not e.link_chars and e.chars / max(e.tags, 1) >= least_plain)):
+            seen.append((e, True))
+        elif e.tag == "h1" or on_way and e.tag in PROSE and (e.tag in HEADINGS or not e.link_chars):
+            seen.append((e, False))
+        elif e.children:
+            open_parts += [(c, id(e) in above) for c in reversed(parts(e, texts, on_it))]
+    dense = [i for i, (_, enough) in enumerate(seen) if enough]
+    title = max((i for i in range(dense[0]) if seen[i][0].tag == "h1"), default=0)
+    return [e for e, _ in seen[title:dense[-1] + 1]]
+
+
 def main_text(html: str) -> str:
     """The article of a page as plain text, blocks joined by single spaces.
 
@@ -142,7 +204,8 @@ def main_text(html: str) -> str:
     best = max((e for e in elements if not e.outside), key=lambda e: sum(dense.get(id(c), 0.0) for c in e.children))
     while best.parent and (best.parent is not body) and dense[id(best.parent)] >= dense[id(body)]:
         best = best.parent
-    return SPACE.sub(" ", "".join(texts[best.first:best.last])).strip()
+    kept = article_parts(best, body, texts, link_share)
+    return SPACE.sub(" ", " ".join("".join(texts[e.first:e.last]) for e in kept)).strip()
 
 
 def with_main_text(pages: DataFrame) -> DataFrame:

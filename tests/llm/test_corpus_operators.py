@@ -150,6 +150,16 @@ def test_main_text_of_pages():
     assert html_text.main_text("") == "" and html_text.main_text("just text") == "just text"
 
 
+def test_main_text_of_articles_in_several_parts():
+    p = "<p>" + "Plain prose with commas, and words. " * 6 + "</p>"
+    links = "<div>" + "<a href=x>More to read</a> " * 9 + "</div>"
+    text = lambda html: " ".join(html.replace("<p>", " ").replace("</p>", " ").split())
+    for first, second in ((5, 3), (5, 1), (1, 5)):
+        page = f"<body>{links}<h1>Title</h1><div>{p * first}</div><p>So.</p>{links}<div>{p * second}</div>{links}</body>"
+        assert html_text.main_text(page) == text(f"Title {p * first} So. {p * second}")
+    assert html_text.main_text(f"<h1>Title</h1>{text(p)}<b>bold</b>.<div>{p * 5}</div>{links}") == text(f"Title {text(p)}bold. {p * 5}")
+
+
 def test_vector_searches_equal_brute_force(spark):
     rng = np.random.default_rng(2)
     x = np.round(rng.normal(size=(700, 8)), 2)
