@@ -25,10 +25,14 @@ TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textar
                    r"""|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*)>|<[!?][^>]*>""", re.S | re.I)
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo cite code data dfn em font i kbd mark q s samp small span strong sub sup time u var wbr".split())
-#: Elements that never belong to an article, and words in class, id or role that mark such parts.
+#: Elements that rarely belong to an article, and whole names in class, id or role that mark such parts.
 OUTSIDE = frozenset("head nav footer aside form button select iframe svg dialog".split())
-OUTSIDE_WORDS = re.compile(r"""\b(?:class|id|role)\s*=\s*["']?[^"'>]*(?<![a-z])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent"""
-                           r"""|contentinfo|cookies?|footer|menu|nav|navbar|navigation|newsletter|notice|promo|related|share|sidebar|sponsor\w*)(?![a-z])""", re.I)
+OUTSIDE_NAMES = re.compile(r"""ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|footer|menu|nav|navbar"""
+                           r"""|navigation|newsletter|notice|promo|related|share|sidebar|sponsor\w*|(?:site|page|main)-(?:footer|menu|nav|navigation)"""
+                           r"""|ad-(?:banner|slot|unit)|comments?-(?:area|list|section)|(?:cookie|consent)-(?:banner|notice)|related-(?:articles|posts)""", re.I)
+ATTRIBUTE = re.compile(r"""([^\s=/"']+)\s*=\s*("[^"]*"|'[^']*'|[^\s"']+)""")
+#: Elements that never hold an article.
+CONTROLS = frozenset("button select iframe svg".split())
 #: Elements that a new one of the same kind closes.
 CLOSED_BY_NEXT = frozenset("p li dt dd tr td th option".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -38,32 +42,37 @@ SPACE = re.compile(r"\s+")
 
 
 class Element:
-    __slots__ = ("tag", "parent", "children", "outside", "chars", "tags", "link_chars", "link_tags", "first", "last")
+    __slots__ = ("tag", "parent", "children", "marked", "outside", "own_chars", "own_tags", "plain",
+                 "chars", "tags", "link_chars", "link_tags", "first", "last")
 
-    def __init__(self, tag: str, parent: Element | None, outside: bool, first: int):
-        self.tag, self.parent, self.outside, self.first, self.last = tag, parent, outside, first, first
+    def __init__(self, tag: str, parent: Element | None, marked: bool, first: int):
+        self.tag, self.parent, self.marked, self.first, self.last = tag, parent, marked, first, first
         self.children: list[Element] = []
-        self.chars = self.tags = self.link_chars = self.link_tags = 0
+        self.outside = self.own_chars = self.own_tags = self.plain = self.chars = self.tags = self.link_chars = self.link_tags = 0
         if parent:
             parent.children.append(self)
 
 
+def is_marked(tag: str, attributes: str | None) -> bool:
+    """Whether an element's kind or one of its names says that it is no part of an article."""
+    return tag in OUTSIDE or bool(attributes) and any(
+        OUTSIDE_NAMES.fullmatch(name) for key, value in ATTRIBUTE.findall(attributes) if key.lower() in ("class", "id", "role")
+        for name in value.strip("\"'").split())
+
+
 def parse(html: str) -> tuple[list[Element], list[str]]:
     """All elements in page order, the root first, and the texts they span.
 
     Block elements leave a space in the texts, inline ones do not. Unclosed
-    elements end with their parent. Text outside an article is left out.
+    elements end with their parent.
     """
     here = root = Element("body", None, False, 0)
     elements, texts, at = [root], [], 0
 
     def say(text: str) -> None:
-        if text and not here.outside:
+        if text:
             texts.append(text := unescape(text))
-            n = len(text) - text.count(" ")
-            here.chars += n
-            if here.tag == "a":
-                here.link_chars += n
+            here.own_chars += len(text) - text.count(" ")
 
     def close(element: Element) -> Element:
         nonlocal here
@@ -78,7 +87,7 @@ def parse(html: str) -> tuple[list[Element], list[str]]:
         if not m[3]:
             continue
         tag = m[3].lower()
-        if tag not in INLINE and not here.outside:
+        if tag not in INLINE:
             texts.append(" ")
         if tag in ("html", "body"):
             continue
@@ -90,7 +99,7 @@ def parse(html: str) -> tuple[list[Element], list[str]]:
                 close(open_one)
             continue
         if tag in VOID:
-            here.tags += 1
+            here.own_tags += 1
             continue
         if tag in CLOSED_BY_NEXT:
             open_one = here
@@ -99,12 +108,12 @@ def parse(html: str) -> tuple[list[Element], list[str]]:
             if open_one.tag == tag:
                 close(open_one)
         inside = here
-        outside = here.outside or tag in OUTSIDE or bool(m[4] and OUTSIDE_WORDS.search(m[4]))
-        if tag == "header" and not outside:  # an article's own header holds its title
+        marked = is_marked(tag, m[4])
+        if tag == "header" and not marked:  # an article's own header holds its title
             while inside is not root and inside.tag not in ("article", "main"):
                 inside = inside.parent
-            outside = inside is root
-        here = Element(tag, here, outside, len(texts))
+            marked = inside is root
+        here = Element(tag, here, marked, len(texts))
         elements.append(here)
     say(html[at:])
     while here:
@@ -113,6 +122,49 @@ def parse(html: str) -> tuple[list[Element], list[str]]:
     return elements, texts
 
 
+def add_up(elements: list[Element]) -> None:
+    """Totals of every element over what it holds, without marked parts; ``outside`` counts the marks on and above it."""
+    for e in elements:  # parents come before their children
+        e.outside = e.marked + (e.parent.outside if e.parent else 0)
+        e.chars, e.tags, e.link_chars, e.link_tags = e.own_chars, e.own_tags, 0, 0
+    for e in reversed(elements[1:]):
+        if e.tag == "a":
+            e.link_chars, e.link_tags = e.chars, e.tags + 1
+        if not e.marked:
+            up = e.parent
+            up.chars += e.chars
+            up.tags += e.tags + 1
+            up.link_chars += e.link_chars
+            up.link_tags += e.link_tags
+
+
+def unmark_article(elements: list[Element]) -> None:
+    """Take the marks off elements that hold the article or most of the page's plain text, and add up anew.
+
+    Next to an article of its own, a page's longer comments stay marked.
+    """
+    for e in reversed(elements):
+        e.plain = 0 if e.tag == "a" or e.tag in CONTROLS else e.plain + e.own_chars
+        if e.parent:
+            e.parent.plain += e.plain
+    add_up(elements)
+    body = elements[0]
+    articles = [e for e in elements if e.tag in ("article", "main") and e.plain]
+    first = min(articles, key=lambda e: (e.outside, -e.plain), default=None)
+    if first and first.outside and first.plain >= body.chars - body.link_chars:
+        holder = first
+        while holder:
+            holder.marked = False
+            holder = holder.parent
+        add_up(elements)
+    own_article = first and not first.outside
+    holders = [e for e in elements if e.marked and e.plain > body.plain / 2 and (e.tag == "form" or not own_article)]
+    if holders:
+        for e in holders:
+            e.marked = False
+        add_up(elements)
+
+
 def density(e: Element, link_share: float) -> float:
     """Characters for each tag, scaled down the more of the text and tags are links."""
     if not e.chars:
@@ -170,13 +222,15 @@ def article_parts(best: Element, body: Element, texts: list[str], link_share: fl
     open_parts = [(body, True)]
     while open_parts:
         e, on_way = open_parts.pop()
-        if e is best or id(e) not in above and (density(e, link_share) >= least or (
+        if id(e) in above:
+            open_parts += [(c, True) for c in reversed(parts(e, texts, on_it))]
+        elif e is best or (density(e, link_share) >= least or (
                 on_way and not e.link_chars and e.chars / max(e.tags, 1) >= least_plain)):
             seen.append((e, True))
         elif e.tag == "h1" or on_way and e.tag in PROSE and (e.tag in HEADINGS or not e.link_chars):
             seen.append((e, False))
         elif e.children:
-            open_parts += [(c, id(e) in above) for c in reversed(parts(e, texts, on_it))]
+            open_parts += [(c, False) for c in reversed(parts(e, texts, on_it))]
     dense = [i for i, (_, enough) in enumerate(seen) if enough]
     title = max((i for i in range(dense[0]) if seen[i][0].tag == "h1"), default=0)
     return [e for e, _ in seen[title:dense[-1] + 1]]
@@ -189,15 +243,10 @@ def main_text(html: str) -> str:
     Empty pages give an empty text.
     """
     elements, texts = parse(html)
-    for e in reversed(elements[1:]):  # children come after their parents
-        if e.tag == "a":
-            e.link_chars, e.link_tags = e.chars, e.tags + 1
-        up = e.parent
-        if not e.outside:
-            up.chars += e.chars
-            up.tags += e.tags + 1
-            up.link_chars += e.link_chars
-            up.link_tags += e.link_tags
+    unmark_article(elements)
+    for e in elements:
+        if e.marked and e.outside == 1:
+            texts[e.first:e.last] = [""] * (e.last - e.first)
     body = elements[0]
     link_share = body.link_chars / max(body.chars, 1)
     dense = {id(e): density(e, link_share) for e in elements if not e.outside}

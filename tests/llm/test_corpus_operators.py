@@ -160,6 +160,16 @@ def test_main_text_of_articles_in_several_parts():
     assert html_text.main_text(f"<h1>Title</h1>{text(p)}<b>bold</b>.<div>{p * 5}</div>{links}") == text(f"Title {text(p)}bold. {p * 5}")
 
 
+def test_main_text_inside_elements_that_look_like_surroundings():
+    prose = "Plain prose with commas, and words. " * 6
+    aside = "<div class='sidebar'><p>Aside.</p></div>"
+    for start, end in (("<div class='content no-sidebar'>", "</div>"), ("<article class='post has-comments'>", "</article>"),
+                       ("<form action=x><div>", "</div></form>"), ("<div class='sidebar'><article>", "</article></div>"),
+                       ("<form><article>", f"</article><div id=comments><p>{prose * 3}</p></div></form>"), ("<div class='promo'>", "</div>")):
+        page = f"<body><nav><a href=x>Home</a></nav>{start}<p>{prose}</p><p>{prose}</p>{aside}{end}<footer>F</footer></body>"
+        assert html_text.main_text(page) == (prose * 2).strip(), start
+
+
 def test_vector_searches_equal_brute_force(spark):
     rng = np.random.default_rng(2)
     x = np.round(rng.normal(size=(700, 8)), 2)
