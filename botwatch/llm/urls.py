@@ -5,7 +5,8 @@ that no rule decides are judged by how they are spelt: two Markov models of
 characters, one of accepted and one of rejected addresses, give each character
 its likelihood after the five before it, smoothed towards shorter contexts. The
 mean log ratio per character is compared with a threshold that is calibrated on
-accepted addresses left out of the counts.
+accepted addresses left out of the counts. The counts of all character runs are
+exact and stay in Spark tables, since they grow with the addresses.
 """
 
 from __future__ import annotations
@@ -14,15 +15,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from botwatch.llm.words import text_bytes
+from botwatch.session import materialize
 from botwatch.sources.tables import read_table
 
 ORDER = 6
-CELLS = 1 << 17
 SMOOTHING = 4.0
+#: Bits of a run's key below its length.
+TEXT_BITS = 8 * ORDER
+#: So many of the most frequent runs are scored where the addresses are read, so that no task of the join gets one run of every address.
+FREQUENT = 4096
 
 #: Host and path start of each rule, and its verdict.
 RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
@@ -52,69 +57,89 @@ def deciding_rule(rules: dict[str, str]) -> Column:
     return fits
 
 
-def _grams(urls: list[bytes]) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
-    """For every character: its address, its cells for each length, and its place in the address."""
-    text = np.frombuffer(b"".join(b"\x02" + u + b"\x03" for u in urls), np.uint8).astype(np.uint64)
-    sizes = np.fromiter((len(u) + 2 for u in urls), np.int64, len(urls))
-    url = np.repeat(np.arange(len(urls)), sizes)
+def _runs(urls: list[bytes]) -> tuple[np.ndarray, list[np.ndarray]]:
+    """For every character and the end of each address: its address, and the keys of the runs of 1 to 6 characters that end there.
+
+    A key holds the run's length and its bytes, so different runs have different keys.
+    """
+    text = np.frombuffer(b"".join(b"\x02" * (ORDER - 1) + u + b"\x03" for u in urls), np.uint8).astype(np.int64)
+    sizes = np.fromiter((len(u) + ORDER for u in urls), np.int64, len(urls))
     place = np.arange(len(text)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    code, cells = np.zeros(len(text), np.uint64), []
+    ends = place >= ORDER - 1
+    code, keys = np.zeros(len(text), np.int64), []
     for n in range(1, ORDER + 1):
-        code[n - 1:] |= text[: len(text) - n + 1] << np.uint64(8 * (n - 1))
-        cells.append(((code * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(47)).astype(np.int64) + (n - 1) * CELLS)
-    return url, cells, place
+        code[n - 1:] |= text[: len(text) - n + 1] << (8 * (n - 1))
+        keys.append(code[ends] | (n << TEXT_BITS))
+    return np.repeat(np.arange(len(urls)), sizes)[ends], keys
 
 
-def character_counts(labelled: DataFrame) -> np.ndarray:
-    """How often each run of up to six characters occurs in accepted (row 0) and
-    rejected (row 1) addresses of ``labelled`` (url, rejected), over all its rows.
+def run_counts(labelled: DataFrame) -> DataFrame:
+    """(run, n, accepted, rejected) of every run of up to six characters in ``labelled`` (url, rejected).
 
-    Runs are hashed into a fixed number of cells, so the counts have a fixed size.
+    ``n`` counts all addresses, the others those where rejected is false or true;
+    where it is null, an address is no example.
     """
-    width = ORDER * CELLS
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(2 * width, np.int64)
         for batch in batches:
-            url, cells, place = _grams(text_bytes(batch["url"]))
-            offset = batch["rejected"].cast(pa.int64()).to_numpy(zero_copy_only=False)[url] * width
-            for n, cell in enumerate(cells):
-                seen = (cell + offset)[place >= n]
-                counts += np.bincount(seen, minlength=2 * width)
-        used = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], names=["cell", "n"])
-
-    table = labelled.select("url", "rejected").mapInArrow(run, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(2 * width, np.int64)
-    counts[table["cell"].to_numpy()] = table["n"].to_numpy()
-    return counts.reshape(2, width)
-
-
-def log_ratios(urls: list[bytes], counts: np.ndarray) -> np.ndarray:
-    """Mean log likelihood ratio per character, rejected over accepted."""
-    if not urls:
-        return np.empty(0)
-    url, cells, place = _grams(urls)
-    logs = []
-    for own in counts:
-        p, total = np.full(len(url), 1 / 256), own[:CELLS].sum()
-        for n, cell in enumerate(cells):
-            context = np.full(len(url), total) if n == 0 else np.r_[0, own[cells[n - 1][:-1]]]
-            longer = (np.minimum(own[cell], context) + SMOOTHING * p) / (context + SMOOTHING)
-            p = np.where(place >= n, longer, p)
-        logs.append(np.log(p))
-    return np.bincount(url, logs[1] - logs[0]) / np.bincount(url)
-
-
-def with_ratio(df: DataFrame, counts: np.ndarray) -> DataFrame:
-    """``df`` (with url) and the column ``ratio``; null for a null url."""
-    sent = df.sparkSession.sparkContext.broadcast(counts.astype(np.int32))
+            url, keys = _runs(text_bytes(batch["url"]))
+            label = batch["rejected"].cast(pa.int8()).fill_null(2).to_numpy(zero_copy_only=False)[url]
+            for key in keys:
+                runs, at = np.unique(key, return_inverse=True)
+                n = np.bincount(at * 3 + label, minlength=3 * len(runs)).reshape(-1, 3)
+                yield pa.RecordBatch.from_arrays([pa.array(runs), *map(pa.array, (n.sum(1), n[:, 0], n[:, 1]))], names=["run", "n", "accepted", "rejected"])
+
+    counts = labelled.select("url", "rejected").mapInArrow(run, "run long, n long, accepted long, rejected long")
+    return counts.groupBy("run").agg(*(F.sum(c).alias(c) for c in ("n", "accepted", "rejected")))
+
+
+def run_scores(counts: DataFrame) -> DataFrame:
+    """(run, n, score) of every run of six characters: the log likelihood ratio of its last one, rejected over accepted."""
+    length = F.shiftright("run", TEXT_BITS)
+    before = F.shiftright(F.col("run").bitwiseAND((1 << TEXT_BITS) - 1), 8).bitwiseOR(F.shiftleft(length - 1, TEXT_BITS))
+    same_start = Window.partitionBy("before")  # at most 256 runs
+    counts = materialize(counts.withColumn("before", before).select(
+        "run", "n", length.alias("length"), "accepted", "rejected",
+        F.sum("accepted").over(same_start).alias("accepted_before"), F.sum("rejected").over(same_start).alias("rejected_before")), "url-runs")
+    likely = None
+    for n in range(1, ORDER + 1):
+        longer = counts.where(F.col("length") == n)
+        if likely is None:
+            longer = longer.withColumns({"p_accepted": F.lit(1 / 256), "p_rejected": F.lit(1 / 256)})
+        else:
+            end = F.col("run").bitwiseAND((1 << 8 * (n - 1)) - 1).bitwiseOR(F.lit((n - 1) << TEXT_BITS))
+            longer = longer.withColumn("end", end).join(likely, "end")
+        p = {c: (F.col(c) + SMOOTHING * F.col(f"p_{c}")) / (F.col(f"{c}_before") + SMOOTHING) for c in ("accepted", "rejected")}
+        if n < ORDER:
+            likely = longer.select(F.col("run").alias("end"), *(v.alias(f"p_{c}") for c, v in p.items()))
+    return longer.select("run", "n", (F.log(p["rejected"]) - F.log(p["accepted"])).alias("score"))
+
+
+def with_ratio(df: DataFrame, scores: DataFrame) -> DataFrame:
+    """``df`` (with url) and the column ``ratio``, the mean score of its runs; null for a null url.
+
+    ``scores`` has every run of every address.
+    """
+    top = scores.orderBy(F.desc("n"), "run").limit(FREQUENT).select("run", "score").toArrow().sort_by("run")
+    sent = df.sparkSession.sparkContext.broadcast((top["run"].to_numpy(), top["score"].to_numpy()))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        frequent, score = sent.value
         for batch in batches:
-            ratio = pa.array(log_ratios(text_bytes(batch["url"]), sent.value), mask=batch["url"].is_null().to_numpy(zero_copy_only=False))
-            yield pa.RecordBatch.from_arrays([*batch.columns, ratio], names=[*batch.schema.names, "ratio"])
-    return df.mapInArrow(run, df.withColumn("ratio", F.lit(None).cast("double")).schema)
+            url, keys = _runs(text_bytes(batch["url"]))
+            at = np.minimum(np.searchsorted(frequent, keys[-1]), len(frequent) - 1)
+            known = frequent[at] == keys[-1]
+            total = np.bincount(url[known], score[at[known]], minlength=len(batch))
+            others = np.r_[0, np.cumsum(np.bincount(url[~known], minlength=len(batch)))].astype(np.int32)
+            columns = [total, np.bincount(url, minlength=len(batch))]
+            yield pa.RecordBatch.from_arrays([*batch.columns, *map(pa.array, columns), pa.ListArray.from_arrays(others, keys[-1][~known])],
+                                             names=[*batch.schema.names, "total", "characters", "others"])
+
+    new = {"total": F.lit(None).cast("double"), "characters": F.lit(None).cast("long"), "others": F.lit(None).cast("array<long>")}
+    read = materialize(df.mapInArrow(run, df.withColumns(new).schema).withColumn("row", F.monotonically_increasing_id()), "url-others")
+    rest = read.where("url is not null").select("row", F.explode("others").alias("run")).join(scores.select("run", "score"), "run")
+    rest = rest.groupBy("row").agg(F.sum("score").alias("rest"))
+    ratio = F.round((F.col("total") + F.coalesce("rest", F.lit(0.0))) / F.col("characters"), 12)
+    return read.join(rest, "row", "left").select(*df.columns, F.when(F.col("url").isNotNull(), ratio).alias("ratio"))
 
 
 def filter_urls(pages: DataFrame, rules: dict[str, str], rejected_words: str, allowed_share: float = 0.999) -> DataFrame:
@@ -128,11 +153,13 @@ def filter_urls(pages: DataFrame, rules: dict[str, str], rejected_words: str, al
     """
     parts = pages.select("page_id", "url", host("url").alias("host"), path("url").alias("path"))
     word = F.col("host").rlike(rf"(^|[.\-])({rejected_words})([.\-]|$)")
-    labelled = parts.where("host <> ''").select("url", word.alias("rejected"), (F.crc32("url") % 5 == 0).alias("calibrates"))
-    counts = character_counts(labelled.where("not calibrates"))
-    accepted = with_ratio(labelled.where("calibrates and not rejected").select("url"), counts)
+    calibrates = F.crc32("url") % 5 == 0
+    example = F.when((F.col("host") != "") & ~calibrates, word)
+    scores = materialize(run_scores(run_counts(parts.where("url is not null").select("url", example.alias("rejected")))), "url-scores")
+    judged = materialize(with_ratio(parts, scores), "url-ratios")
+    accepted = judged.where((F.col("host") != "") & calibrates & ~word)
     threshold = max(0.0, accepted.agg(F.percentile_approx("ratio", allowed_share, 10_000)).first()[0] or 0.0)
-    judged = with_ratio(parts, counts).withColumn("rule", deciding_rule(rules))
+    judged = judged.withColumn("rule", deciding_rule(rules))
     verdict = F.lit(None).cast("string")
     for rule, says in rules.items():
         verdict = F.when(F.col("rule") == rule, says).otherwise(verdict)

@@ -1,6 +1,7 @@
 """Operators of botwatch.llm against plain versions of their definitions, on made-up rows."""
 import os
 import random
+from collections import Counter
 
 
 import numpy as np
@@ -142,6 +143,34 @@ def test_url_parts_rules_and_spelling(spark):
     assert urls.filter_urls(pages.limit(0), urls.RULES, urls.REJECTED_WORDS).count() == 0
 
 
+def test_url_ratios_use_exact_counts_of_all_runs(spark, monkeypatch):
+    rng = random.Random(8)
+    rows = [("".join(rng.choices("abcdefghij/.-é", k=rng.randint(0, 60))), rng.choice([True, False, None])) for _ in range(300)]
+    rows += [rows[0]] * 40
+    counts = {True: Counter(), False: Counter()}
+    ends = lambda url: [(b"\2" * 5 + url.encode() + b"\3")[i:i + 6] for i in range(len(url.encode()) + 1)]
+    for url, rejected in rows:
+        if rejected is not None:
+            for run in ends(url):
+                counts[rejected].update((k, run[-k:][:m]) for k in range(1, 7) for m in (k - 1, k))
+
+    def likelihood(run, seen):
+        p = 1 / 256
+        for k in range(1, 7):
+            p = (seen[k, run[-k:]] + 4 * p) / (seen[k, run[-k:-1]] + 4)
+        return p
+
+    table = spark.createDataFrame(rows, "url string, rejected boolean").repartition(3)
+    scores = urls.run_scores(urls.run_counts(table)).cache()
+    for frequent in (5, 4096):
+        monkeypatch.setattr(urls, "FREQUENT", frequent)
+        got = urls.with_ratio(table, scores).collect()
+        assert len(got) == len(rows)
+        for r in got:
+            ratios = [np.log(likelihood(run, counts[True]) / likelihood(run, counts[False])) for run in ends(r["url"])]
+            assert abs(r["ratio"] - np.mean(ratios)) < 1e-9
+
+
 def test_main_text_of_pages():
     prose = "A long enough sentence of plain prose, with commas and words. " * 3
     page = (f"<html><body><nav><a href=x>Home</a></nav><header>Site</header><article><h1>T &amp; U</h1><p>{prose}<p>a<b>b</b>c<br>d"
