@@ -145,14 +145,14 @@ def test_url_parts_rules_and_spelling(spark):
 
 def test_url_ratios_use_exact_counts_of_all_runs(spark, monkeypatch):
     rng = random.Random(8)
-    rows = [("".join(rng.choices("abcdefghij/.-é", k=rng.randint(0, 60))), rng.choice([True, False, None])) for _ in range(300)]
+    rows = [("".join(rng.choices("abcdefghij/.-é", k=rng.randint(0, 60))), rng.choice([True, False, None]), rng.randint(0, 1)) for _ in range(300)]
     rows += [rows[0]] * 40
-    counts = {True: Counter(), False: Counter()}
+    counts = {0: Counter(), 1: Counter(), 2: Counter()}
     ends = lambda url: [(b"\2" * 5 + url.encode() + b"\3")[i:i + 6] for i in range(len(url.encode()) + 1)]
-    for url, rejected in rows:
+    for url, rejected, half in rows:
         if rejected is not None:
             for run in ends(url):
-                counts[rejected].update((k, run[-k:][:m]) for k in range(1, 7) for m in (k - 1, k))
+                counts[2 if rejected else half].update((k, run[-k:][:m]) for k in range(1, 7) for m in (k - 1, k))
 
     def likelihood(run, seen):
         p = 1 / 256
@@ -160,17 +160,27 @@ def test_url_ratios_use_exact_counts_of_all_runs(spark, monkeypatch):
             p = (seen[k, run[-k:]] + 4 * p) / (seen[k, run[-k:-1]] + 4)
         return p
 
-    table = spark.createDataFrame(rows, "url string, rejected boolean").repartition(3)
+    table = spark.createDataFrame(rows, "url string, rejected boolean, half int").repartition(3)
     scores = urls.run_scores(urls.run_counts(table)).cache()
     for frequent in (5, 4096):
         monkeypatch.setattr(urls, "FREQUENT", frequent)
         got = urls.with_ratio(table, scores).collect()
         assert len(got) == len(rows)
         for r in got:
-            ratios = [np.log(likelihood(run, counts[True]) / likelihood(run, counts[False])) for run in ends(r["url"])]
+            ratios = [np.log(likelihood(run, counts[2]) / likelihood(run, counts[1 - r["half"]])) for run in ends(r["url"])]
             assert abs(r["ratio"] - np.mean(ratios)) < 1e-9
 
 
+def test_host_without_a_listed_word_does_not_speak_for_itself(spark):
+    words = "garden river mountain forest window kitchen music travel school history science market".split()
+    good = [f"http://{a}{dash}{b}.example.com/page/{i}" for a in words for b in words for dash in ("", "-") for i in range(5)]
+    bad = [f"http://{a}-{b}.example.com/page/{i}" for a in ("free", "best", "cheap") for b in ("casino", "pills") for i in range(40)]
+    unlisted = [f"http://free-zorbs.example.com/page/{i}" for i in range(40)]
+    pages = spark.createDataFrame(list(enumerate(good + bad + unlisted)), "page_id long, url string")
+    blocked = {r["url"] for r in urls.filter_urls(pages, {}, urls.REJECTED_WORDS).where("verdict = 'block'").collect()}
+    assert blocked == {*bad, *unlisted}
+
+
 def test_main_text_of_pages():
     prose = "A long enough sentence of plain prose, with commas and words. " * 3
     page = (f"<html><body><nav><a href=x>Home</a></nav><header>Site</header><article><h1>T &amp; U</h1><p>{prose}<p>a<b>b</b>c<br>d"
