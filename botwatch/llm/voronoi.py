@@ -54,6 +54,7 @@ def highest_products(vectors: DataFrame, is_query, k: int = 10) -> DataFrame:
     only steer the search and never change its result.
     """
     good = vectors.where("vec_id is not null and vector is not null").select(F.col("vec_id").cast("long"), "vector")
+    good = kept(good.groupBy("vec_id").agg(F.min("vector").alias("vector")))  # the bounds below count rows
     square = F.aggregate("vector", F.lit(0.0), lambda a, x: a + x.cast("double") * x)
     longest, width, rows = good.agg(F.max(square), F.max(F.size("vector")), F.count("*")).first()
     if not rows:
@@ -111,7 +112,7 @@ def highest_products(vectors: DataFrame, is_query, k: int = 10) -> DataFrame:
             # Doubles hold such sums exactly; larger ones are summed as long integers.
             scores = queries[q].astype(float) @ data.T.astype(float) if exact else queries[q] @ data.T
             own = query_ids[q][:, None] == ids
-            least = -np.inf if exact else np.iinfo(np.int64).min
+            least = -np.inf if exact else -np.iinfo(np.int64).max  # the smallest long has no negative
             scores[own] = least
             top = best_rows(scores, ids, k)
             best = np.take_along_axis(scores, top, axis=1)

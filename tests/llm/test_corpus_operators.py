@@ -228,6 +228,24 @@ def test_vector_searches_equal_brute_force(spark):
             assert ids == order[order != q][:k].tolist()
 
 
+def test_highest_products_of_large_numbers(spark):
+    x = np.random.default_rng(5).integers(-400_000_000, 400_000_000, (300, 6))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, vector array<long>")
+    got = voronoi.highest_products(table, F.col("vec_id") == 7, 10).orderBy("rank").toPandas()["vec_id"].tolist()
+    order = np.lexsort((np.arange(300), -(x @ x[7])))
+    assert got == order[order != 7][:10].tolist()
+
+
+def test_repeated_rows_hide_no_highest_products(spark):
+    angle = np.arange(70) * 2 * np.pi / 70
+    x = np.round(1000 * np.column_stack([np.cos(angle), np.sin(angle)])).astype(int)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)] * 12, "vec_id long, vector array<long>")
+    q = table.orderBy(F.xxhash64("vec_id", F.lit(3))).first()["vec_id"]  # a pivot, so its copies lie at no distance
+    got = voronoi.highest_products(table, F.col("vec_id") == q, 10).orderBy("rank").toPandas()["vec_id"].tolist()
+    order = np.lexsort((np.arange(70), -(x @ x[q])))
+    assert got == order[order != q][:10].tolist()
+
+
 def test_pipeline_stages_keep_columns(spark, docs, none, tmp_path):
     spark.createDataFrame([(i, int(i % 7 == 0)) for i in range(70)], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
     for frame in (docs, none):
