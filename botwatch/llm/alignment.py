@@ -34,9 +34,9 @@ from botwatch.sources.tables import read_table
 #: How the byte-level tokenizer splits a text before it joins bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Text aligned at a time, in characters; a longer text is aligned alone.
-SLICE_CHARS = 1_000_000
+SLICE_CHARS = 500_000
 #: Characters of words whose ids a Python process keeps, about 40 bytes each.
-CACHED_CHARS = 5_000_000
+CACHED_CHARS = 3_000_000
 #: Spaces at an end of the text or beside other white space.
 ODD_SPACES = re.compile(r"\A | \Z|  |\s \s")
 #: Linked id pairs held by an executor at a time, about 40 bytes each.
