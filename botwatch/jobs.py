@@ -11,6 +11,7 @@ what they wrote, read back.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,11 +33,10 @@ from botwatch.settings import DetectorSettings
 from botwatch.sources.tables import read_table
 from botwatch.sources.topic import archive_stream
 from botwatch.streaming.blocklist_view import live_blocklist, start_live_blocklist, write_log_stream
-from botwatch.streaming.detectors import (read_detections, start_landing_publisher, start_trailing_detector,
-                                          start_windowed_detector)
+from botwatch.streaming.detectors import read_detections, start_landing_publisher, start_windowed_detector
 from botwatch.streaming.keyed_table import merge_into_keyed_table
-from botwatch.streaming.slots import (standing_detections, start_slot_detector, stored_events, stored_watermarks,
-                                      trailing_judge, trailing_judge_to_the_end, windowed_judge)
+from botwatch.streaming.slots import (run_slot_detector, run_window_statistics, trailing_detections, trailing_judge,
+                                      windowed_detections, windowed_judge)
 
 REPORT_MOMENT = "2026-03-02 12:00:00"
 DIFF_FROM, DIFF_TO = "2026-03-02 11:00:00", "2026-03-02 12:00:00"
@@ -129,7 +129,7 @@ def file_events_decode_job(spark: SparkSession, base_dir: str) -> DataFrame:
     d = decode.decode_lines(_lines(spark, base_dir), "s")
     folder = new_run_folder(spark, "file_events")
     d.write.mode("overwrite").partitionBy("is_valid").parquet(folder)
-    out = spark.read.parquet(folder)
+    out = spark.read.schema(d.schema).parquet(folder)
     return out.select("path", "line_no", F.col("is_valid").cast("boolean").alias("is_valid"), "ip", "event_time",
                       "category_id", "event_type", "reason")
 
@@ -275,24 +275,27 @@ def detection_latency_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return profiles.detection_latency(ev, arrival_window_stats(ev, S), S)
 
 
-def _detector_folder(spark: SparkSession, base_dir: str, profile: str, judge, settings: DetectorSettings,
-                     start: datetime | None = None) -> str:
+#: Seconds that one partition of a stored topic may be read ahead of another: more than it spans.
+STORED_GAP = 3 * 86400
+
+
+def _detected(spark: SparkSession, base_dir: str, profile: str, judge, settings: DetectorSettings,
+              start: datetime | None = None) -> DataFrame:
     """Run a detector as a stream over the stored topic, from its earliest record
-    or the first that arrived at ``start``, to its newest, and return the folder
-    of the tables it keeps."""
+    or the first that arrived at ``start``, to its newest, and return its detections."""
     prepare_session(spark)
     folder = new_run_folder(spark, f"{profile}_detector")
     messages = archive_stream(spark, f"{base_dir}/event_messages.parquet", starting_timestamp=start)
-    start_slot_detector(messages, f"{folder}/tables",
-                        f"{folder}/checkpoint", profile, judge, settings, bounded=True).awaitTermination()
-    return f"{folder}/tables"
+    run_slot_detector(messages, f"{folder}/tables", f"{folder}/checkpoint", judge, settings, STORED_GAP)
+    if profile == "trailing":
+        return trailing_detections(spark, f"{folder}/tables", settings)
+    return windowed_detections(spark, f"{folder}/tables", f"{folder}/checkpoint", settings)
 
 
 def trailing_bot_detector_job(spark: SparkSession, base_dir: str, settings: DetectorSettings = S) -> DataFrame:
     """Run the trailing detector over the topic: detections for every tick up to
     the latest valid arrival, as blocklist writes at the tick."""
-    folder = _detector_folder(spark, base_dir, "trailing", trailing_judge, settings)
-    return standing_detections(spark, folder).select(*DETECTOR_COLUMNS)
+    return _detected(spark, base_dir, "trailing", trailing_judge, settings).select(*DETECTOR_COLUMNS)
 
 
 # ---- both profiles --------------------------------------------------------
@@ -326,21 +329,23 @@ def blocked_at_from_events_job(spark: SparkSession, base_dir: str, as_of: str =
 
 def watermark_late_data_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Final window statistics of the watermarked stream in 30-s arrival batches,
-    from the events and watermarks that the stream keeps."""
-    folder = _detector_folder(spark, base_dir, "windowed", None, S)
-    return replay_windowed(stored_events(spark, folder), S, stored_watermarks(spark, folder, S)).final_stats()
+    from the sums that the stream keeps in its checkpoint."""
+    prepare_session(spark)
+    folder = new_run_folder(spark, "window_statistics")
+    stats = run_window_statistics(archive_stream(spark, f"{base_dir}/event_messages.parquet"), f"{folder}/tables", f"{folder}/checkpoint", S)
+    return stats.select("window_start", "window_end", "ip", "request_count", "categories_count", "click_count", "view_count")
 
 
 def update_mode_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Update-mode emissions per batch, appended to a table partitioned by
-    batch; writing a batch again replaces its own rows and no others."""
-    em = replay_windowed(_shared_events(spark, base_dir), S).emissions("exact")
-    folder = new_run_folder(spark, "update_mode")
+    """Update-mode emissions per batch, appended to a table in one write; writing
+    batches again replaces their own rows and no others."""
+    replay = replay_windowed(_shared_events(spark, base_dir), S)
     cols = ["batch_end", "window_start", "window_end", "ip", "request_count", "categories_count",
             "click_count", "view_count", "click_view_ratio"]
-    out = em.select(*cols).withColumn("batch", F.date_format("batch_end", "'b'yyyyMMddHHmmss"))
-    sinks.overwrite_partitions(out.repartition("batch"), folder, ["batch"])
-    return spark.read.schema(out.schema).parquet(folder).select(*cols)
+    folder = new_run_folder(spark, "update_mode")
+    batches = replay.watermarks.select(slot_start(F.col("b") + 1, S.slide_seconds).alias("batch_end"))
+    sinks.write_batches(replay.emissions("exact").select(*cols), batches, folder, write=0)
+    return sinks.read_batches(spark, folder, "batch_end").select(*cols)
 
 
 def late_event_loss_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -352,8 +357,8 @@ def late_event_loss_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _last_windowed_detections(spark: SparkSession, base_dir: str, categories: str, settings: DetectorSettings) -> DataFrame:
-    folder = _detector_folder(spark, base_dir, "windowed", windowed_judge(categories), settings)
-    last = standing_detections(spark, folder).groupBy("window_end", "ip").agg(F.max(F.struct(
+    found = _detected(spark, base_dir, "windowed", windowed_judge(categories), settings)
+    last = found.groupBy("window_end", "ip").agg(F.max(F.struct(
         "written_at", *[c for c in DETECTOR_COLUMNS if c not in ("window_end", "ip", "written_at")])).alias("e"))
     return last.select("*", "e.*").select(*DETECTOR_COLUMNS)
 
@@ -396,9 +401,9 @@ def detector_cold_start_delay_job(spark: SparkSession, base_dir: str, start: str
     """Start the windowed detector afresh at ``start``, on a new stream position, and
     compare each address's first detection with that of a detector that never stopped."""
     t = utc_instant(start)
-    folder = _detector_folder(spark, base_dir, "windowed", windowed_judge("exact"), S, start=t)
+    fresh = _detected(spark, base_dir, "windowed", windowed_judge("exact"), S, start=t)
     continuous = replay_windowed(_events(spark, base_dir), S).emissions("exact").withColumnRenamed("batch_end", "written_at")
-    return comparisons.cold_start_delay(continuous, standing_detections(spark, folder), t)
+    return comparisons.cold_start_delay(continuous, fresh, t)
 
 
 # ---- blocklist ------------------------------------------------------------
@@ -473,13 +478,14 @@ def detection_log_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.schema(log.schema).parquet(folder).select(*blocklist.WRITE_COLUMNS, "expires_at")
 
 
-def cassandra_sink_job(spark: SparkSession, base_dir: str, session_factory=sinks.RehearsalSession) -> DataFrame:
-    """Send the latest write of every address to the wide-column store, from the
-    executors, and return the inserts sent: CQL text with the 600-s TTL and the
-    four values. Without a store's own ``session_factory`` the inserts are
-    prepared, bound and checked, but go nowhere."""
-    rows = materialize(blocklist.blocklist_upsert(_writes(spark, base_dir)).select(*sinks.STORE_COLUMNS), "store_rows")
-    sinks.write_to_store(rows, session_factory, ttl_seconds=S.block_ttl_seconds)
+def cassandra_sink_job(spark: SparkSession, base_dir: str, session_factory: Callable[[], object] | None = None) -> DataFrame:
+    """The inserts that bring the latest write of every address to the wide-column
+    store: CQL text with the 600-s TTL and the four values. With a store's
+    ``session_factory`` they are sent from the executors."""
+    rows = blocklist.blocklist_upsert(_writes(spark, base_dir)).select(*sinks.STORE_COLUMNS)
+    if session_factory:
+        rows = materialize(rows, "store_rows")
+        sinks.write_to_store(rows, session_factory, ttl_seconds=S.block_ttl_seconds)
     return sinks.bound_inserts(rows, ttl_seconds=S.block_ttl_seconds)
 
 
@@ -576,9 +582,10 @@ def landing_files_to_blocklist_job(spark: SparkSession, base_dir: str, settings:
     stream and merge its detections into the keyed store: the latest write of
     every address ever blocked. Undecodable messages stay in the detector's records."""
     topic_folder, folder = _published_lines(spark, base_dir), new_run_folder(spark, "landing_to_blocklist")
-    start_slot_detector(archive_stream(spark, topic_folder), f"{folder}/tables", f"{folder}/checkpoint", "trailing",
-                        trailing_judge_to_the_end, settings, bounded=True, decoder=decode.routed_history).awaitTermination()
-    store = merge_into_keyed_table(spark, standing_detections(spark, f"{folder}/tables"), f"{folder}/store", version=0)
+    run_slot_detector(archive_stream(spark, topic_folder), f"{folder}/tables", f"{folder}/checkpoint", trailing_judge,
+                      settings, STORED_GAP, decoder=decode.routed_history)
+    found = trailing_detections(spark, f"{folder}/tables", settings, to_the_end=True)
+    store = merge_into_keyed_table(spark, found, f"{folder}/store", version=0)
     return store.select("ip", "request_count", "click_view_ratio", "categories_count", "written_at", "expires_at")
 
 
@@ -605,18 +612,15 @@ def kafka_source_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def micro_batch_trigger_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Bounded runs of both live detectors: each drains the stored topic records
     and stops (a live run uses a 30-s trigger for trailing and back-to-back
-    batches for windowed); returns both detection tables with their batch ids."""
+    batches for windowed); returns both detection tables, with the batch ids of the windowed one."""
     prepare_session(spark)
     folder = new_run_folder(spark, "detector_runs")
-    runs = []
-    for name, start in (("windowed", start_windowed_detector), ("trailing", start_trailing_detector)):
-        runs.append(start(archive_stream(spark, f"{base_dir}/event_messages.parquet"),
-                          f"{folder}/{name}/out", f"{folder}/{name}/checkpoint", S, bounded=True))
-    windowed, trailing = runs
+    messages = archive_stream(spark, f"{base_dir}/event_messages.parquet")
+    windowed = start_windowed_detector(messages, f"{folder}/windowed/out", f"{folder}/windowed/checkpoint", S, bounded=True)
+    run_slot_detector(messages, f"{folder}/trailing/out", f"{folder}/trailing/checkpoint", trailing_judge, S, STORED_GAP)
     windowed.await_termination()
-    trailing.awaitTermination()
     found = read_detections(spark, windowed.detections_folder).unionByName(
-        standing_detections(spark, f"{folder}/trailing/out"), allowMissingColumns=True)
+        trailing_detections(spark, f"{folder}/trailing/out"), allowMissingColumns=True)
     return found.select("detector", *DETECTOR_COLUMNS, "batch_id")
 
 

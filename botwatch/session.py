@@ -13,13 +13,19 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+HEAP_STATE, ROCKSDB_STATE = (f"org.apache.spark.sql.execution.streaming.state.{name}StateStoreProvider" for name in ("HDFSBacked", "RocksDB"))
+
 
 def prepare_session(spark: SparkSession) -> SparkSession:
     """Apply the settings the decoders and time functions rely on.
 
     * UTC session time zone: hours and minutes are truncated in UTC.
     * Duplicate JSON keys are allowed in VARIANT parsing, the last one wins.
+    * Stream state is kept in RocksDB unless the session names another store;
+      keyed detectors need it, and it holds more than fits in memory.
     """
+    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", HEAP_STATE) == HEAP_STATE:
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE)
     if spark.conf.get("spark.sql.session.timeZone") != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     if spark.conf.get("spark.sql.variant.allowDuplicateKeys", "false") != "true":

@@ -14,6 +14,8 @@ class DetectorSettings:
     """Thresholds and durations of the bot detectors.
 
     A group is flagged when a statistic is strictly above its threshold.
+    ``address_groups`` is how many parts the addresses' stream state is kept in;
+    raise it with the traffic, before the first run on a checkpoint.
     """
 
     max_requests: int = 20
@@ -25,6 +27,7 @@ class DetectorSettings:
     watermark_seconds: int = 660
     block_ttl_seconds: int = 600
     replay_lag_seconds: int = 30
+    address_groups: int = 32
     topic: str = "incoming-events"
 
     @property

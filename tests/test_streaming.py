@@ -122,15 +122,13 @@ def test_slot_detectors_do_not_depend_on_delivery(spark, sf0001, tmp_path, deliv
     for k in range(3):
         msgs.filter(part == k).coalesce(1).write.parquet(f"{src}/part{k}")
         time.sleep(0.05)
-        if delivery == "by partition" and k < 2:
-            continue
         for profile, judge in (("trailing", slots.trailing_judge), ("windowed", slots.windowed_judge("exact"))):
-            slots.start_slot_detector(archive_stream(spark, src, max_files_per_trigger=1), str(tmp_path / profile),
-                                      str(tmp_path / f"{profile}-ck"), profile, judge, bounded=True).awaitTermination()
-    got = slots.standing_detections(spark, str(tmp_path / "trailing")).collect()
-    assert len({r["batch_id"] for r in got}) > 0 and len(got) == len(trailing)
+            slots.run_slot_detector(archive_stream(spark, src, max_files_per_trigger=1), str(tmp_path / profile),
+                                    str(tmp_path / f"{profile}-ck"), judge, reading_gap=3 * 86400)
+    got = slots.trailing_detections(spark, str(tmp_path / "trailing")).collect()
+    assert len(got) == len(trailing)
     assert {(brute.us(r["window_end"]), r["ip"], r["request_count"], r["categories_count"]) for r in got} == trailing
-    got = slots.standing_detections(spark, str(tmp_path / "windowed")).collect()
+    got = slots.windowed_detections(spark, str(tmp_path / "windowed"), str(tmp_path / "windowed-ck")).collect()
     assert len(got) == len(windowed)
     assert {(brute.us(r["written_at"]), brute.us(r["window_end"]), r["ip"], r["request_count"], r["categories_count"]) for r in got} == windowed
     rejects = slots.stored_rejects(spark, str(tmp_path / "trailing"))
@@ -138,7 +136,7 @@ def test_slot_detectors_do_not_depend_on_delivery(spark, sf0001, tmp_path, deliv
     noon = datetime(2026, 3, 2, 12, tzinfo=timezone.utc)
     now = brute.us(noon)
     blocked = {ip for tick, ip, _, _ in trailing if tick <= now < tick + 600 * brute.US}
-    assert sorted(r["ip"] for r in slots.detected_blocklist(spark, str(tmp_path / "trailing"), noon).collect()) == sorted(blocked)
+    assert sorted(r["ip"] for r in blocklist.blocklist_at(slots.trailing_detections(spark, str(tmp_path / "trailing")), noon).collect()) == sorted(blocked)
 
 
 def test_live_blocklist_equals_scan(spark, sf001, tmp_path):
@@ -224,16 +222,87 @@ def test_store_writer(spark, tmp_path):
         def shutdown(self):
             self._log(["shutdown"])
 
-    rows = spark.createDataFrame([("a", 25, 1.5, 3), ("b", 30, 0.0, 7)],
+    rows = spark.createDataFrame([("a", 25, 1.5, 3), ("b", 30, 0.0, None)],
                                  "ip string, request_count int, click_view_ratio float, categories_count int")
-    write_to_store(rows.coalesce(1), RecordingSession)
-    files = os.listdir(log_dir)
-    assert len(files) == 1
-    log = [json.loads(x) for x in open(os.path.join(log_dir, files[0]))]
-    kinds = [e[0] for e in log]
-    assert kinds == ["prepare", "execute", "execute", "shutdown"]
+    write_id = write_to_store(rows.coalesce(1), RecordingSession, report="standalone.writes")
+    logs = [[json.loads(x) for x in open(os.path.join(log_dir, f))] for f in os.listdir(log_dir)]
+    log, report = sorted(logs, key=len, reverse=True)
+    assert [e[0] for e in log] == ["prepare", "execute", "execute", "shutdown"]
     assert "USING TTL 600" in log[0][1]
-    assert sorted(e[1] for e in log if e[0] == "execute") == [["a", 25, 1.5, 3], ["b", 30, 0.0, 7]]
+    assert sorted(e[1] for e in log if e[0] == "execute") == [["a", 25, 1.5, 3], ["b", 30, 0.0, None]]
+    assert [e[1] for e in report if e[0] == "execute"] == [[write_id, 0, 2]]
+
+
+def test_repeated_task_is_reported_once(spark, tmp_path, monkeypatch):
+    """The driver commits one message for each task, whatever its earlier attempts have sent."""
+    from botwatch.operators.sinks import StoreWriter, TaskWritten, insert_statement
+    sent = []
+
+    class Session:
+        """A made-up store session that loses its connection once."""
+
+        def prepare(self, cql):
+            self.cql = cql
+            return self
+
+        def bind(self, values):
+            return values
+
+        def execute(self, values):
+            sent.append((self.cql.split()[2], *values))
+            if len(sent) == 2:
+                raise ConnectionError("made up")
+
+        def shutdown(self):
+            pass
+
+    monkeypatch.setattr("botwatch.operators.sinks.TaskContext.get", lambda: type("Task", (), {"partitionId": lambda self: 4})())
+    writer = StoreWriter(Session, insert_statement(), "standalone.writes", "w1")
+    rows = [("a", 1, 0.0, None), ("b", 2, 0.0, 1)]
+    with pytest.raises(ConnectionError):
+        writer.write(iter(rows))
+    message = writer.write(iter(rows))
+    assert message == TaskWritten(4, 2)
+    writer.commit([message])
+    assert [x for x in sent if x[0] == "standalone.writes"] == [("standalone.writes", "w1", 4, 2)]
+
+
+def test_batch_written_again_replaces_its_own_rows(spark, tmp_path):
+    from botwatch.operators.sinks import read_batches, write_batches
+    rows = lambda *x: spark.createDataFrame(x, "b long, ip string")
+    batches = lambda *x: spark.createDataFrame([(b,) for b in x], "b long")
+    folder = str(tmp_path / "table")
+    write_batches(rows((1, "a"), (1, "b"), (2, "c"), (3, "d")), batches(1, 2, 3), folder, 0)
+    write_batches(rows((2, "e")), batches(2, 3), folder, 1)
+    got = sorted((r["b"], r["ip"]) for r in read_batches(spark, folder, "b").collect())
+    assert got == [(1, "a"), (1, "b"), (2, "e")]
+    assert len([d for d in os.listdir(folder) if d.startswith("write=")]) == 2
+
+
+def test_quiet_blocks_leave_the_state(spark, tmp_path):
+    """Made-up traffic: a busy address falls silent; a day later only the newest event's blocks are kept."""
+    src, ck, out = (str(tmp_path / x) for x in ("src", "ck", "out"))
+    busy = [_message(i, "busy", T0_MS + i * 1000, T0 + timedelta(seconds=i), 1000 + i % 9) for i in range(40)]
+    for k, rows in enumerate([busy, [_message(99, "later", T0_MS + 86_400_000, T0 + timedelta(days=1))]]):
+        _write_file(spark, src, f"part{k}", rows)
+        slots.run_slot_detector(archive_stream(spark, src), out, ck, slots.trailing_judge)
+    found = slots.trailing_detections(spark, out).where("ip = 'busy'")
+    ticks = [(r["written_at"] - T0.replace(tzinfo=None)).total_seconds() for r in found.orderBy("written_at").collect()]
+    assert ticks == [30.0 * k for k in range(1, 21)] + ([630.0] if 630.0 in ticks else [])
+    left = spark.read.format("statestore").option("stateVarName", "seen").load(f"{ck}/judge").select("value.ips").collect()
+    assert {ip for r in left for ip in r["ips"]} == {"later"}
+
+
+def test_running_trailing_detector(spark, tmp_path):
+    from botwatch.streaming.detectors import start_trailing_detector
+    src, ck, out = (str(tmp_path / x) for x in ("src", "ck", "out"))
+    _write_file(spark, src, "part0", [_message(i, "busy", T0_MS + i * 1000, T0 + timedelta(seconds=i), 1000 + i % 9) for i in range(40)])
+    run = start_trailing_detector(archive_stream(spark, src), out, ck)
+    try:
+        run.process_all_available()
+    finally:
+        run.stop()
+    assert slots.trailing_detections(spark, out, to_the_end=True).count() >= 20
 
 
 def test_landing_publisher_sends_each_file_once(spark, tmp_path):
