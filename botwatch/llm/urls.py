@@ -141,9 +141,10 @@ def with_ratio(df: DataFrame, scores: DataFrame) -> DataFrame:
         frequent, score = sent.value
         for batch in batches:
             url, keys = _runs(text_bytes(batch["url"]))
-            at = np.minimum(np.searchsorted(frequent, keys[-1]), len(frequent) - 1)
-            known = frequent[at] == keys[-1]
-            total = np.bincount(url[known], score[batch["half"].to_numpy()[url[known]], at[known]], minlength=len(batch))
+            at = np.searchsorted(frequent, keys[-1])
+            known = at < len(frequent)
+            known[known] = frequent[at[known]] == keys[-1][known]
+            total = np.bincount(url[known], score[batch["half"].to_numpy()[url[known]], at[known]], minlength=len(batch)).astype(float)
             others = np.r_[0, np.cumsum(np.bincount(url[~known], minlength=len(batch)))].astype(np.int32)
             columns = [total, np.bincount(url, minlength=len(batch))]
             yield pa.RecordBatch.from_arrays([*batch.columns, *map(pa.array, columns), pa.ListArray.from_arrays(others, keys[-1][~known])],
@@ -165,10 +166,13 @@ def filter_urls(pages: DataFrame, rules: dict[str, str], rejected_words: str, al
     one only inside a longer word is no example, and one that is spelt more like the
     rejected ones does not count for the threshold. Of the accepted addresses
     left out of the counts, ``allowed_share`` stay below the threshold, which is
-    never below an even ratio. A null address, or one without a host, fits no rule
-    and is allowed.
+    never below an even ratio. A null address, or one without a host, fits no rule;
+    the former is allowed, the latter judged by its spelling.
     """
     parts = pages.select("page_id", "url", host("url").alias("host"), path("url").alias("path"))
+    # Spelling is compared in the form that most addresses have.
+    with_scheme = F.when(F.contains("given", F.lit("://")), F.col("given")).otherwise(F.concat(F.lit("http://"), "given"))
+    parts = parts.withColumnRenamed("url", "given").withColumn("url", with_scheme)
     parts = parts.withColumn("half", (F.crc32("host") % 2).cast("int"))
     word = F.col("host").rlike(rf"(^|[.\-])({rejected_words})([.\-]|$)")
     clear = (F.col("host") != "") & (word | ~F.col("host").rlike(rejected_words))
@@ -180,11 +184,11 @@ def filter_urls(pages: DataFrame, rules: dict[str, str], rejected_words: str, al
     accepted = ratios.groupBy("host").agg(F.sum(F.col("ratio") * F.col("n")).alias("sum")).where("sum <= 0")
     ratios = ratios.join(accepted, "host").groupBy("ratio").agg(F.sum("n").alias("n"))
     threshold = max(0.0, ratios.agg(F.percentile("ratio", allowed_share, F.col("n"))).first()[0] or 0.0)
-    judged = judged.drop("half").withColumn("rule", deciding_rule(rules))
+    judged = judged.drop("half", "url").withColumnRenamed("given", "url").withColumn("rule", deciding_rule(rules))
     verdict = F.lit(None).cast("string")
     for rule, says in rules.items():
         verdict = F.when(F.col("rule") == rule, says).otherwise(verdict)
-    spelt = F.when((F.col("ratio") > threshold) & (F.col("host") != ""), "block").otherwise("allow")
+    spelt = F.when(F.col("ratio") > threshold, "block").otherwise("allow")
     return judged.withColumn("verdict", F.coalesce(verdict, spelt))
 
 
