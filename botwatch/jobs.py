@@ -545,6 +545,15 @@ def replay_from_time_job(spark: SparkSession, base_dir: str, start: str = REPORT
     return _delivered(stream.select("partition", "offset", "timestamp", "value"), "topic_from_time")
 
 
+def replay_from_job(spark: SparkSession, base_dir: str, restart_at: str = REPORT_MOMENT) -> DataFrame:
+    """Restart the detector's group as a stream, each partition at its committed
+    position, and return what it reads again: all that had arrived by then."""
+    positions = offsets.positions_at(_commits(spark, base_dir), utc_instant(restart_at), "spark_consumer")
+    stream = archive_stream(spark, f"{base_dir}/event_messages.parquet", starting_offsets=positions)
+    again = stream.where(F.col("timestamp") < F.lit(utc_instant(restart_at)))
+    return _delivered(again.select("partition", "offset", "timestamp", "value"), "topic_from_positions")
+
+
 def consumer_commit_delay_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """How long after arrival the detector group commits, per partition and hour."""
     return offsets.commit_delay(_messages(spark, base_dir), _commits(spark, base_dir), "spark_consumer")

@@ -193,6 +193,37 @@ def test_landing_folder_stream(spark, tmp_path):
     assert sorted(out) == batch
 
 
+def test_large_landing_file_is_numbered_in_parts(spark, tmp_path):
+    """Made-up lines, some blank or ending in a carriage return, in files of many parts."""
+    from botwatch.sources.landing import read_landing_folder
+    lines = [("x" * (k % 37) + ("\r" if k % 5 == 0 else "")) if k % 11 else "" for k in range(3000)]
+    (tmp_path / "a.jsonl").write_bytes(("\ufeff" + "\n".join(lines) + "\n").encode())
+    (tmp_path / "b.jsonl").write_bytes("\n".join([*lines[:900], "no end"]).encode())
+    keep = {k: spark.conf.get(k) for k in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    for k in keep:
+        spark.conf.set(k, "4096")
+    try:
+        read = read_landing_folder(spark, str(tmp_path))
+        assert read.rdd.getNumPartitions() > 1 and spark.read.text(str(tmp_path)).rdd.getNumPartitions() > 8
+        got = {(os.path.basename(r["path"]), r["line_no"]): r["value"] for r in read.collect()}
+    finally:
+        for k, v in keep.items():
+            spark.conf.set(k, v)
+    want = {("a.jsonl", k + 1): line for k, line in enumerate(lines)} | {("b.jsonl", k + 1): line for k, line in enumerate([*lines[:900], "no end"])}
+    want["a.jsonl", 1] = "\ufeff" + lines[0]
+    assert got == want
+
+
+def test_restart_reads_from_committed_positions(spark, sf0001):
+    from botwatch import jobs
+    from botwatch.sources.topic import offsets_option
+    again = jobs.replay_from_job(spark, sf0001).select("partition", "offset", "timestamp")
+    want = jobs.replay_after_restart_job(spark, sf0001)
+    assert again.count() == want.count() > 0 and again.exceptAll(want).count() == 0
+    positions = spark.createDataFrame([(0, 7), (2, 9)], "partition int, committed_offset long")
+    assert json.loads(offsets_option(positions, "t")) == {"t": {"0": 7, "2": 9}}
+
+
 def test_store_writer(spark, tmp_path):
     from botwatch.operators.sinks import write_to_store
     log_dir = str(tmp_path / "log")
