@@ -8,7 +8,6 @@ from hashlib import sha256
 from zlib import crc32
 
 import pytest
-from pyspark.sql import functions as F
 
 from botwatch.llm import alignment, decontamination, prefix_trie
 
