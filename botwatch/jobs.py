@@ -17,7 +17,6 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from botwatch.functions.payload import payload_text
 from botwatch.functions.ratios import capped_int
 from botwatch.functions.timecols import plus_seconds, slot_start, utc_instant
 from botwatch.operators import blocklist, clocks, decode, files, offsets, reports, rules, sinks, topic
