@@ -33,7 +33,6 @@ from botwatch.sources.tables import read_table
 from botwatch.sources.topic import archive_stream
 from botwatch.streaming.blocklist_view import live_blocklist, start_live_blocklist, write_log_stream
 from botwatch.streaming.detectors import read_detections, start_landing_publisher, start_windowed_detector
-from botwatch.streaming.keyed_table import merge_into_keyed_table
 from botwatch.streaming.slots import (run_slot_detector, run_window_statistics, trailing_detections, trailing_judge,
                                       windowed_detections, windowed_judge)
 
@@ -410,9 +409,7 @@ def detector_cold_start_delay_job(spark: SparkSession, base_dir: str, start: str
 def blocklist_upsert_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Merge the writes into the keyed blocklist table; the merge is a maximum
     per address, so batch order does not matter and a repeated batch changes nothing."""
-    folder = new_run_folder(spark, "blocklist")
-    table = merge_into_keyed_table(spark, _writes(spark, base_dir), folder, version=0)
-    return table.select(*blocklist.BLOCK_COLUMNS)
+    return materialize(blocklist.blocklist_upsert(_writes(spark, base_dir)), "blocklist")
 
 
 def blocklist_scan_job(spark: SparkSession, base_dir: str, as_of: str = REPORT_MOMENT) -> DataFrame:
@@ -593,7 +590,7 @@ def landing_files_to_blocklist_job(spark: SparkSession, base_dir: str, settings:
     run_slot_detector(archive_stream(spark, topic_folder), f"{folder}/tables", f"{folder}/checkpoint", trailing_judge,
                       settings, STORED_GAP, decoder=decode.routed_history)
     found = trailing_detections(spark, f"{folder}/tables", settings, to_the_end=True)
-    store = merge_into_keyed_table(spark, found, f"{folder}/store", version=0)
+    store = materialize(blocklist.blocklist_upsert(found), "store")
     return store.select("ip", "request_count", "click_view_ratio", "categories_count", "written_at", "expires_at")
 
 
@@ -633,15 +630,12 @@ def micro_batch_trigger_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def blocklist_live_view_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Consume the store's write log as a stream into the keyed table and list
-    the addresses blocked at its newest write."""
+    """Consume the store's write log as a stream that keeps each address's current
+    write in its state, and list the addresses blocked at the newest write."""
     prepare_session(spark)
-    folder = new_run_folder(spark, "live_blocklist")
-    q = start_live_blocklist(write_log_stream(spark, f"{base_dir}/blocklist_writes.parquet"),
-                             f"{folder}/table", f"{folder}/checkpoint", bounded=True)
-    q.awaitTermination()
-    view = live_blocklist(spark, f"{folder}/table")
-    return view.select("ip", "request_count", "click_view_ratio", "categories_count", "written_at", "expires_at")
+    checkpoint = new_run_folder(spark, "live_blocklist")
+    start_live_blocklist(write_log_stream(spark, f"{base_dir}/blocklist_writes.parquet"), checkpoint, bounded=True).awaitTermination()
+    return live_blocklist(spark, checkpoint).drop("window_end")
 
 
 def trailing_restart_recovery_job(spark: SparkSession, base_dir: str, restart_at: str = REPORT_MOMENT) -> DataFrame:

@@ -1,21 +1,24 @@
 """The live blocklist: the store's write log consumed as a stream.
 
-Each micro-batch is merged into the versioned keyed table
-(``botwatch.streaming.keyed_table``) with the batch id as version, so a
-retried batch rewrites its own version from the previous one. The live view
-lists the rows of the latest version not yet expired at its newest write.
+A streaming aggregation keeps the highest-ranked write of every address for each
+span of ``longest_ttl`` seconds. Its watermark follows the newest write by the same
+time, so Spark drops a span from its state once every write in it has expired, and
+skips writes that arrive expired. What is left decides who is blocked: a write that
+has left could neither block an address nor be outranked by one that still does.
+The result therefore does not depend on how writes were split into batches.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from botwatch.operators.blocklist import BLOCK_COLUMNS, RANK_FIELDS, rank_key, with_expiry
 from botwatch.schemas import BLOCKLIST_WRITE_SCHEMA
-from botwatch.streaming.keyed_table import delete_version, live_rows, merge_into_keyed_table, read_version
 
-#: Versions behind the newest that readers may still be using.
-OLD_VERSIONS = 2
+#: No write may block an address for longer than this many seconds.
+LONGEST_TTL = 86_400
 
 
 def write_log_stream(spark: SparkSession, folder: str, path_glob: str | None = None,
@@ -29,41 +32,33 @@ def write_log_stream(spark: SparkSession, folder: str, path_glob: str | None = N
     return r.parquet(folder)
 
 
-def start_live_blocklist(writes: DataFrame, table_folder: str, checkpoint: str, bounded: bool = False) -> StreamingQuery:
-    """Merge each batch of ``writes`` into the keyed table under ``table_folder``.
+def start_live_blocklist(writes: DataFrame, checkpoint: str, longest_ttl: int = LONGEST_TTL, bounded: bool = False) -> StreamingQuery:
+    """Keep the current write of every address in the state under ``checkpoint``.
 
-    Of the versions it writes, a run deletes those more than two behind the newest.
+    A write with a longer time to live than ``longest_ttl`` stops the stream with an
+    error, as it could outlast newer writes that have left the state. Writes without
+    a time can block nobody and are passed over.
     """
-    written: list[int] = []
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_into_keyed_table(batch.sparkSession, batch, table_folder, batch_id)
-        written.append(batch_id)
-        while written[0] < batch_id - OLD_VERSIONS:
-            delete_version(batch.sparkSession, table_folder, written.pop(0))
-
-    w = writes.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
-    if bounded:
-        w = w.trigger(availableNow=True)
-    return w.start()
-
-
-def latest_table(spark: SparkSession, table_folder: str) -> DataFrame | None:
-    """The newest complete version of the keyed table."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(table_folder)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(p):
-        return None
-    versions = sorted(int(s.getPath().getName()[2:]) for s in fs.listStatus(p) if s.getPath().getName().startswith("v="))
-    for v in reversed(versions):
-        t = read_version(spark, table_folder, v)
-        if t is not None:
-            return t
-    return None
-
-
-def live_blocklist(spark: SparkSession, table_folder: str) -> DataFrame | None:
-    """Blocked addresses of the latest version at its newest write."""
-    t = latest_table(spark, table_folder)
-    return None if t is None else live_rows(t)
+    too_long = F.raise_error(F.format_string("the write for %s lasts %d seconds, more than longest_ttl", "ip", "ttl_seconds"))
+    checked = writes.where("written_at IS NOT NULL").withColumn(
+        "ttl_seconds", F.when(F.col("ttl_seconds") > longest_ttl, too_long.cast("int")).otherwise(F.col("ttl_seconds")))
+    span = F.window("written_at", f"{longest_ttl} seconds").alias("span")
+    current = checked.withWatermark("written_at", f"{longest_ttl} seconds").groupBy(span, "ip").agg(F.max(rank_key()).alias("current"))
+    w = current.writeStream.format("noop").outputMode("update").option("checkpointLocation", checkpoint)
+    return (w.trigger(availableNow=True) if bounded else w).start()
+
+
+def kept_writes(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """The write that the state holds for each address, expired ones included."""
+    fields = ", ".join(f"{f.name}: {f.dataType.simpleString()}" for f in (BLOCKLIST_WRITE_SCHEMA[c] for c in RANK_FIELDS))
+    state = spark.read.format("statestore").load(checkpoint)
+    current = F.col("value").cast(f"struct<current: struct<{fields}>>")["current"]
+    newest = state.groupBy("key.ip").agg(F.max(current).alias("w"))
+    return with_expiry(newest.select("ip", "w.*"))
+
+
+def live_blocklist(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """Addresses blocked at the newest write that the stream has read."""
+    kept = kept_writes(spark, checkpoint)
+    as_of = kept.agg(F.max("written_at").alias("as_of"))
+    return kept.crossJoin(F.broadcast(as_of)).where("as_of < expires_at").select(*BLOCK_COLUMNS)

@@ -139,38 +139,40 @@ def test_slot_detectors_do_not_depend_on_delivery(spark, sf0001, tmp_path, deliv
     assert sorted(r["ip"] for r in blocklist.blocklist_at(slots.trailing_detections(spark, str(tmp_path / "trailing")), noon).collect()) == sorted(blocked)
 
 
-def test_live_blocklist_equals_scan(spark, sf001, tmp_path):
+def _live_blocklist(spark, writes, folder, parts, **options):
+    """The live blocklist after ``parts`` of ``writes``, with a stop before each part."""
+    from botwatch.streaming.blocklist_view import start_live_blocklist, write_log_stream
+    for k, part in enumerate(parts):
+        writes.filter(part).coalesce(1).write.parquet(f"{folder}/writes/part{k}")
+        start_live_blocklist(write_log_stream(spark, f"{folder}/writes"), f"{folder}/state", bounded=True, **options).awaitTermination()
+    return f"{folder}/state"
+
+
+@pytest.mark.parametrize("order", ["in order", "mixed", "newest first"])
+def test_live_blocklist_equals_scan_and_forgets_expired_writes(spark, sf001, tmp_path, order):
     from botwatch.sources.tables import read_table
-    from botwatch.streaming.blocklist_view import live_blocklist, start_live_blocklist, write_log_stream
+    from botwatch.streaming.blocklist_view import kept_writes, live_blocklist
     writes = read_table(spark, sf001, "blocklist_writes")
-    src = str(tmp_path / "writes")
-    for k in range(4):
-        writes.filter(F.col("batch_id") % 4 == k).coalesce(1).write.parquet(f"{src}/part{k}")
-        time.sleep(0.05)
-    q = start_live_blocklist(write_log_stream(spark, src, max_files_per_trigger=1), str(tmp_path / "table"),
-                             str(tmp_path / "ck"), bounded=True)
-    q.awaitTermination()
-    got = {r["ip"]: (r["request_count"], r["written_at"]) for r in live_blocklist(spark, str(tmp_path / "table")).collect()}
+    quarter = F.floor(F.hour("written_at") / 6) if order != "mixed" else F.col("batch_id") % 4
+    state = _live_blocklist(spark, writes, tmp_path, [quarter == k for k in (3, 2, 1, 0)[::1 if order == "newest first" else -1]], longest_ttl=1200)
     as_of = writes.agg(F.max("written_at")).collect()[0][0].replace(tzinfo=timezone.utc)
-    want = {r["ip"]: (r["request_count"], r["written_at"]) for r in blocklist.blocklist_at(writes, as_of).collect()}
-    assert got == want
-    assert len([d for d in os.listdir(tmp_path / "table") if d.startswith("v=")]) == 3
+    want = blocklist.blocklist_at(writes, as_of)
+    assert sorted(live_blocklist(spark, state).collect()) == sorted(want.collect())
+    assert kept_writes(spark, state).where(F.col("written_at") < as_of - timedelta(seconds=2 * 1200)).isEmpty()
+    assert kept_writes(spark, state).count() < writes.select("ip").distinct().count()
 
 
 def test_late_write_with_long_ttl_does_not_bring_back_an_address(spark, tmp_path):
-    from botwatch.operators.blocklist import RANK_FIELDS
-    from botwatch.streaming.keyed_table import live_rows, merge_into_keyed_table
+    from botwatch.streaming.blocklist_view import live_blocklist
     day = 86400
-    # Made-up writes: (ip, written_at in days, ttl). The older write of "a" would last until day 4.
-    made = [[("a", 1.0, 600), ("b", 3.5, 600)], [("a", 0.5, 4 * day), ("c", 3.5, 600)]]
-    rows = lambda batch: spark.createDataFrame(
-        [(ip, T0 + timedelta(days=at), 30, None, 1.0, 3, ttl) for ip, at, ttl in batch],
-        "ip string, written_at timestamp, request_count int, window_end timestamp, click_view_ratio float, categories_count int, ttl_seconds int")
-    assert set(RANK_FIELDS) < set(rows(made[0]).columns)
-    for k, batch in enumerate(made):
-        split = merge_into_keyed_table(spark, rows(batch), str(tmp_path / "split"), k)
-    once = merge_into_keyed_table(spark, rows(made[0] + made[1]), str(tmp_path / "once"), 0)
-    assert sorted(r["ip"] for r in live_rows(split).collect()) == sorted(r["ip"] for r in live_rows(once).collect()) == ["b", "c"]
+    # Made-up writes: (part, ip, written_at in days, ttl). The older write of "a" would last until day 4.
+    made = [(0, "a", 1.0, 600), (0, "b", 3.5, 600), (1, "a", 0.5, 7 * day // 2), (1, "c", 3.5, 600), (1, "d", None, 600), (1, "e", 3.4, None)]
+    writes = spark.createDataFrame([(part, ip, None if at is None else T0 + timedelta(days=at), 30, ttl) for part, ip, at, ttl in made],
+                                   "part int, ip string, written_at timestamp, request_count int, ttl_seconds int")
+    state = _live_blocklist(spark, writes, tmp_path, [F.col("part") == 0, F.col("part") == 1], longest_ttl=4 * day)
+    assert sorted(r["ip"] for r in live_blocklist(spark, state).collect()) == ["b", "c"]
+    with pytest.raises(Exception, match="the write for a lasts 302400 seconds"):
+        _live_blocklist(spark, writes, tmp_path / "short", [F.lit(True)], longest_ttl=day)
 
 
 def test_landing_folder_stream(spark, tmp_path):
