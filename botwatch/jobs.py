@@ -19,11 +19,11 @@ from pyspark.sql import functions as F
 
 from botwatch.functions.ratios import capped_int
 from botwatch.functions.timecols import plus_seconds, slot_start, utc_instant
-from botwatch.operators import blocklist, clocks, decode, files, offsets, reports, rules, sinks, topic
+from botwatch.operators import blocklist, clocks, decode, files, offsets, reports, rules, sinks, sketches, topic
 from botwatch.operators.trailing import TRAILING_STATS_COLUMNS, arrival_window_stats, event_ticks, stats_by_ip
 from botwatch.operators.windowed import event_windows, stats_by_window_ip
 from botwatch.operators.recovery import rebuilt_trailing_view
-from botwatch.plans import comparisons, evidence, profiles
+from botwatch.plans import clicks, comparisons, evidence, profiles
 from botwatch.plans.windowed_replay import replay_windowed
 from botwatch.session import materialize, new_run_folder, prepare_session
 from botwatch.schemas import LINE_SCHEMA
@@ -204,10 +204,12 @@ def stats_by_window_ip_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def approx_distinct_categories_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Estimated and exact distinct categories per window and address."""
-    w = _windowed(spark, base_dir, "both")
-    return w.select("window_start", "ip", "categories_estimate",
-                    F.col("categories_count").alias("exact_categories"))
+    """Distinct categories per window and address, estimated from one stored sketch
+    for each address and 30-s slot, beside the exact number."""
+    events = _shared_events(spark, base_dir)
+    estimated = sketches.window_categories(materialize(sketches.category_sketches(events), "category_sketches"))
+    exact = stats_by_window_ip(events).select("window_start", "ip", F.col("categories_count").alias("exact_categories"))
+    return estimated.join(exact, ["window_start", "ip"]).select("window_start", "ip", "categories_estimate", "exact_categories")
 
 
 def windowed_bot_rule_job(spark: SparkSession, base_dir: str, settings: DetectorSettings = S) -> DataFrame:
@@ -501,6 +503,21 @@ def bot_free_events_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return stored.where(F.col("cause") == evidence.KEPT).drop("cause")
 
 
+def click_attribution_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every click with the ad view that led to it; clicks without one are suspect."""
+    return clicks.click_attribution(_events(spark, base_dir))
+
+
+def click_settlement_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What is owed for the clicks of each ad category. Clicks are stored with a folder
+    for each outcome, so every credit can be traced to its click and cause."""
+    traffic = evidence.sorted_traffic(_messages(spark, base_dir), S).where(F.col("cause") != evidence.UNDECODABLE)
+    settled = clicks.settled_clicks(traffic, blocklist.block_episodes(_writes(spark, base_dir)), S)
+    folder = new_run_folder(spark, "settled_clicks")
+    settled.write.mode("overwrite").partitionBy("outcome").parquet(folder)
+    return clicks.click_settlement(spark.read.schema(settled.schema).parquet(folder))
+
+
 # ---- topic, offsets, files ------------------------------------------------
 
 def topic_peek_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -22,14 +22,19 @@ def partition_summary(messages: DataFrame) -> DataFrame:
 def duplicate_deliveries(messages: DataFrame) -> DataFrame:
     """Payloads delivered more than once, compared byte for byte across partitions.
 
-    Partial aggregation collapses copies before the shuffle; the partition set
-    of a payload is bounded by the topic's partition count.
+    Copies are counted by their 256-bit digest, so payloads stay where they are;
+    only those of repeated digests are then fetched, each from its first place.
+    The partition set of a payload is bounded by the topic's partition count.
     """
-    g = messages.filter(F.col("value").isNotNull()).groupBy("value").agg(
+    digested = messages.filter(F.col("value").isNotNull()).withColumn("digest", F.unhex(F.sha2("value", 256)))
+    repeated = digested.groupBy("digest").agg(
         F.count(F.lit(1)).alias("copies"),
         F.min("timestamp").alias("first_arrival"), F.max("timestamp").alias("last_arrival"),
-        F.size(F.collect_set("partition")).cast("long").alias("partitions"))
-    return g.filter(F.col("copies") >= 2)
+        F.size(F.collect_set("partition")).cast("long").alias("partitions"),
+        F.min(F.struct("partition", "offset")).alias("place")).filter(F.col("copies") >= 2)
+    first = digested.select("digest", F.struct("partition", "offset").alias("place"), "value")
+    found = first.join(repeated, ["digest", "place"]).dropDuplicates(["digest"])
+    return found.select("value", "copies", "first_arrival", "last_arrival", "partitions")
 
 
 def topic_peek(messages: DataFrame, n: int = 10) -> DataFrame:

@@ -12,6 +12,8 @@ from botwatch import jobs
 from botwatch.operators import decode
 from botwatch.sources.tables import read_table
 
+import brute
+
 US = 1_000_000
 NOON = int(datetime(2026, 3, 2, 12, tzinfo=timezone.utc).timestamp()) * US
 
@@ -194,3 +196,28 @@ def test_frequent_addresses_bounds_small_k(spark):
     for ip, est in got.items():
         assert truth[ip] <= est <= truth[ip] + n / (k + 1)
     assert all(ip in got for ip, c in truth.items() if c >= 0.04 * n)
+
+
+def test_category_sketches_merge_into_windows_and_spans(spark, base, ev):
+    from botwatch.operators.sketches import category_sketches, span_categories
+    windows = brute.window_stats([e | {"cat": e["category_id"], "type": e["event_type"]} for e in ev])
+    rows = {(_us(r["window_start"]), r["ip"]): r for r in _collect(jobs.approx_distinct_categories_job(spark, base))}
+    assert set(rows) == set(windows)
+    for key, (_, exact, _, _) in windows.items():
+        assert rows[key]["exact_categories"] == exact and abs(rows[key]["categories_estimate"] - exact) <= max(2, 0.1 * exact)
+    hours = defaultdict(set)
+    for e in ev:
+        hours[e["t"] // (3600 * US), e["ip"]].add(e["category_id"])
+    sketches = category_sketches(decode.valid_events(read_table(spark, base, "event_messages")))
+    got = {(r["first_slot"] // 120, r["ip"]): r["categories_estimate"] for r in _collect(span_categories(sketches, 120))}
+    assert set(got) == set(hours) and all(abs(got[k] - len(v)) <= max(2, 0.1 * len(v)) for k, v in hours.items())
+
+
+def test_duplicate_deliveries(spark, base):
+    copies = defaultdict(list)
+    for r in read_table(spark, base, "event_messages").where("value IS NOT NULL").collect():
+        copies[bytes(r["value"])].append(r)
+    want = {v: (len(m), min(r["timestamp"] for r in m), max(r["timestamp"] for r in m), len({r["partition"] for r in m}))
+            for v, m in copies.items() if len(m) > 1}
+    rows = jobs.duplicate_deliveries_job(spark, base).collect()
+    assert len(rows) == len(want) and {bytes(r["value"]): tuple(r)[1:] for r in rows} == want
