@@ -23,7 +23,7 @@ from botwatch.operators import blocklist, clocks, decode, files, offsets, report
 from botwatch.operators.trailing import TRAILING_STATS_COLUMNS, arrival_window_stats, event_ticks, stats_by_ip
 from botwatch.operators.windowed import event_windows, stats_by_window_ip
 from botwatch.operators.recovery import rebuilt_trailing_view
-from botwatch.plans import clicks, comparisons, evidence, profiles
+from botwatch.plans import clicks, comparisons, early_warning, evidence, profiles
 from botwatch.plans.windowed_replay import replay_windowed
 from botwatch.session import materialize, new_run_folder, prepare_session
 from botwatch.schemas import LINE_SCHEMA
@@ -518,6 +518,13 @@ def click_settlement_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return clicks.click_settlement(spark.read.schema(settled.schema).parquet(folder))
 
 
+def early_bot_warning_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How likely each address is to be flagged some time, judged by its first five events."""
+    events = _shared_events(spark, base_dir)
+    flagged = rules.windowed_bot_rule(stats_by_window_ip(events), S)
+    return early_warning.early_bot_warning(events, flagged, f"{new_run_folder(spark, 'early_warning')}/model")
+
+
 # ---- topic, offsets, files ------------------------------------------------
 
 def topic_peek_job(spark: SparkSession, base_dir: str) -> DataFrame:
