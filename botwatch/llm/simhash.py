@@ -4,9 +4,11 @@ A document's 64-bit fingerprint holds, bit by bit, the majority of the hashes
 of its word shingles. Documents whose fingerprints differ in few bits are
 linked, and linked documents form groups.
 
-Codes are cut into ``max_bits + 2`` blocks. Two codes within ``max_bits`` agree
-on at least two whole blocks, so each pair of blocks gives a sharding in which
-every link lies inside one shard. Each shard is searched with a BK-tree.
+Codes are cut into ``max_bits + shared`` blocks. Two codes within ``max_bits``
+agree on at least ``shared`` whole blocks, so each choice of that many blocks gives
+a sharding, and every link lies inside one shard of some sharding. Each shard is
+searched with a BK-tree. One shared block makes the fewest copies of a code; more
+are used only where there are so many codes that trees would get too large.
 """
 
 from __future__ import annotations
@@ -25,6 +27,7 @@ from botwatch.llm.words import shingle_hashes, text_bytes
 from botwatch.sources.tables import read_table
 
 SHARD_CODES = 8192
+USUAL_CODES = 1024
 BATCH_CODES = 200_000
 
 
@@ -47,12 +50,20 @@ def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, code long")
 
 
-def shard_keys(code: str, max_bits: int) -> list:
-    """One shard key for each pair of the code's blocks."""
-    n = max_bits + 2
+def shared_blocks(n_codes: int, max_bits: int) -> int:
+    """The fewest blocks to share that leave a usual shard at most 1024 codes."""
+    shared = 1
+    while n_codes > USUAL_CODES << 64 * shared // (max_bits + shared) and max_bits + shared < 16:
+        shared += 1
+    return shared
+
+
+def shard_keys(code: str, max_bits: int, shared: int) -> list:
+    """One shard key for each choice of ``shared`` of the code's blocks."""
+    n = max_bits + shared
     cuts = [64 * i // n for i in range(n + 1)]
     block = [F.shiftrightunsigned(code, a).bitwiseAND((1 << (b - a)) - 1) for a, b in zip(cuts, cuts[1:])]
-    return [F.xxhash64(F.lit(i), block[a], block[b]) for i, (a, b) in enumerate(combinations(range(n), 2))]
+    return [F.xxhash64(F.lit(i), *[block[k] for k in chosen]) for i, chosen in enumerate(combinations(range(n), shared))]
 
 
 def _shard_links(max_bits: int):
@@ -88,7 +99,8 @@ def code_links(codes: DataFrame, max_bits: int) -> DataFrame:
     A shard of more than 8192 codes is cut into pieces, and each two pieces are
     searched together, so no link is lost and no task holds more than two.
     """
-    keyed = codes.select("code", F.explode(F.array(*shard_keys("code", max_bits))).alias("key"))
+    keys = shard_keys("code", max_bits, shared_blocks(codes.count(), max_bits))
+    keyed = codes.select("code", F.explode(F.array(*keys)).alias("key"))
     large = (keyed.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") > SHARD_CODES)
              .select(F.col("key").alias("_key"), F.ceil(F.col("n") / SHARD_CODES).cast("int").alias("pieces")))
     cut = keyed.join(large, F.col("key") == F.col("_key"), "left").drop("_key")

@@ -253,3 +253,30 @@ def test_pipeline_stages_keep_columns(spark, docs, none, tmp_path):
             got = stage(spark, frame, str(tmp_path))
             assert name == "packing" or got.columns == frame.columns
             got.count()
+
+
+@pytest.mark.parametrize("shared", [1, 2, 3])
+@pytest.mark.parametrize("shard_codes", [8192, 5])
+def test_shards_lose_no_link(spark, monkeypatch, shared, shard_codes):
+    """Chains of made-up codes a few bits apart, many of them in one shard."""
+    from botwatch.llm.components import connected_components
+    monkeypatch.setattr(simhash, "SHARD_CODES", shard_codes)
+    monkeypatch.setattr(simhash, "shared_blocks", lambda n_codes, max_bits: shared)
+    rng, codes = random.Random(shared), []
+    for k in range(12):
+        code = rng.getrandbits(64) if k % 3 else rng.getrandbits(20)
+        for _ in range(15):
+            codes.append(code)
+            for bit in rng.sample(range(64), rng.choice([1, 3, 4, 4, 5])):
+                code ^= 1 << bit
+    codes = sorted(set(codes))
+    group = {c: c for c in codes}
+    for _ in codes:
+        moved = {c: min(group[o] for o in codes if (c ^ o).bit_count() <= 4) for c in codes}
+        if moved == group:
+            break
+        group = moved
+    table = spark.createDataFrame([(c - (c >> 63 << 64),) for c in codes], "code long")
+    found = {r["node"] % 2**64: r["component"] for r in connected_components(simhash.code_links(table, 4)).collect()}
+    together = lambda label: {frozenset(c for c in codes if label(c) == x) for x in map(label, codes)}
+    assert together(lambda c: found.get(c, c - (c >> 63 << 64))) == together(group.get)
