@@ -5,7 +5,7 @@ from datetime import datetime, timezone
 import pytest
 
 from botwatch import jobs
-from botwatch.schemas import LINE_SCHEMA, MESSAGE_SCHEMA
+from botwatch.schemas import BLOCKLIST_WRITE_SCHEMA, LINE_SCHEMA, MESSAGE_SCHEMA
 
 
 @pytest.fixture(scope="module", params=["no records", "one ordinary event"])
@@ -17,11 +17,13 @@ def quiet_day(spark, request, tmp_path_factory):
     messages = [(None, bytearray(event.encode()), "incoming-events", 0, 5, at, 1)] if request.param != "no records" else []
     spark.createDataFrame(messages, MESSAGE_SCHEMA).write.parquet(f"{folder}/event_messages.parquet")
     spark.createDataFrame([], LINE_SCHEMA).write.parquet(f"{folder}/event_log_files.parquet")
+    spark.createDataFrame([], BLOCKLIST_WRITE_SCHEMA).write.parquet(f"{folder}/blocklist_writes.parquet")
     return folder
 
 
 @pytest.mark.parametrize("job", [jobs.micro_batch_trigger_job, jobs.detector_cold_start_delay_job, jobs.landing_files_to_blocklist_job,
-                                 jobs.file_events_decode_job, jobs.trailing_bot_detector_job, jobs.windowed_bot_detector_job, jobs.update_mode_job])
+                                 jobs.file_events_decode_job, jobs.trailing_bot_detector_job, jobs.windowed_bot_detector_job, jobs.update_mode_job,
+                                 jobs.blocklist_live_view_job, jobs.blocklist_upsert_job, jobs.click_attribution_job, jobs.early_bot_warning_job])
 def test_nothing_to_report(spark, quiet_day, job):
     found = job(spark, quiet_day)
     assert "ip" in found.columns and found.count() == 0
@@ -29,3 +31,7 @@ def test_nothing_to_report(spark, quiet_day, job):
 
 def test_windows_of_a_single_event(spark, quiet_day):
     assert jobs.watermark_late_data_job(spark, quiet_day).count() in (0, 20)
+
+
+def test_no_clicks_to_settle(spark, quiet_day):
+    assert jobs.click_settlement_job(spark, quiet_day).count() == 0
