@@ -23,7 +23,7 @@ from botwatch.operators import blocklist, clocks, decode, files, offsets, report
 from botwatch.operators.trailing import TRAILING_STATS_COLUMNS, arrival_window_stats, event_ticks, stats_by_ip
 from botwatch.operators.windowed import event_windows, stats_by_window_ip
 from botwatch.operators.recovery import rebuilt_trailing_view
-from botwatch.plans import clicks, comparisons, early_warning, evidence, profiles
+from botwatch.plans import clicks, comparisons, early_warning, evidence, outage, profiles
 from botwatch.plans.windowed_replay import replay_windowed
 from botwatch.session import materialize, new_run_folder, prepare_session
 from botwatch.schemas import LINE_SCHEMA
@@ -35,8 +35,10 @@ from botwatch.streaming.blocklist_view import live_blocklist, start_live_blockli
 from botwatch.streaming.detectors import read_detections, start_landing_publisher, start_windowed_detector
 from botwatch.streaming.slots import (run_slot_detector, run_window_statistics, trailing_detections, trailing_judge,
                                       windowed_detections, windowed_judge)
+from botwatch.streaming.traffic_gate import decided_traffic, start_traffic_gate
 
 REPORT_MOMENT = "2026-03-02 12:00:00"
+OUTAGE_END = "2026-03-02 14:00:00"
 DIFF_FROM, DIFF_TO = "2026-03-02 11:00:00", "2026-03-02 12:00:00"
 DETECTOR_COLUMNS = ["ip", "request_count", "click_view_ratio", "categories_count", "window_end", "written_at", "expires_at"]
 DAY_START, DAY_END = "2026-03-02 00:00:00", "2026-03-03 00:00:00"
@@ -406,6 +408,21 @@ def detector_cold_start_delay_job(spark: SparkSession, base_dir: str, start: str
     return comparisons.cold_start_delay(continuous, fresh, t)
 
 
+def detector_outage_exposure_job(spark: SparkSession, base_dir: str, stop: str = REPORT_MOMENT, restart: str = OUTAGE_END) -> DataFrame:
+    """Stop the trailing detector at ``stop`` and restart it at ``restart`` as a stream,
+    each partition at the position its group had committed: the traffic of each
+    address that got through and that a detector without the outage would have blocked."""
+    prepare_session(spark)
+    stopped, restarted = utc_instant(stop), utc_instant(restart)
+    positions = offsets.positions_at(_commits(spark, base_dir), stopped, "spark_consumer")
+    backlog = archive_stream(spark, f"{base_dir}/event_messages.parquet", starting_offsets=positions).withColumn(
+        "timestamp", F.greatest("timestamp", F.lit(restarted)))
+    folder = new_run_folder(spark, "restarted_detector")
+    run_slot_detector(backlog, f"{folder}/tables", f"{folder}/checkpoint", trailing_judge, S, STORED_GAP)
+    resumed = trailing_detections(spark, f"{folder}/tables", S).withColumnRenamed("written_at", "tick")
+    return outage.outage_exposure(_shared_events(spark, base_dir), resumed, stopped, S)
+
+
 # ---- blocklist ------------------------------------------------------------
 
 def blocklist_upsert_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -662,6 +679,16 @@ def blocklist_live_view_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return live_blocklist(spark, checkpoint).drop("window_end")
 
 
+def live_traffic_filter_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Read topic and store writes as two streams and pass on each event unless its
+    address is blocked as it arrives; blocked events are set aside in the same run folder."""
+    prepare_session(spark)
+    folder = new_run_folder(spark, "traffic_filter")
+    start_traffic_gate(archive_stream(spark, f"{base_dir}/event_messages.parquet"), write_log_stream(spark, f"{base_dir}/blocklist_writes.parquet"),
+                       f"{folder}/traffic", f"{folder}/checkpoint", S, reading_gap=STORED_GAP, bounded=True).awaitTermination()
+    return decided_traffic(spark, f"{folder}/traffic")
+
+
 def trailing_restart_recovery_job(spark: SparkSession, base_dir: str, restart_at: str = REPORT_MOMENT) -> DataFrame:
     """Rebuild the trailing view at a restart from the input the consumer group
     re-reads (its committed positions onward) and compare it with the view
