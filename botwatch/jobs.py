@@ -23,7 +23,7 @@ from botwatch.operators import blocklist, clocks, decode, files, offsets, report
 from botwatch.operators.trailing import TRAILING_STATS_COLUMNS, arrival_window_stats, event_ticks, stats_by_ip
 from botwatch.operators.windowed import event_windows, stats_by_window_ip
 from botwatch.operators.recovery import rebuilt_trailing_view
-from botwatch.plans import clicks, comparisons, early_warning, evidence, outage, profiles
+from botwatch.plans import clicks, comparisons, early_warning, evidence, outage, profiles, proxies
 from botwatch.plans.windowed_replay import replay_windowed
 from botwatch.session import materialize, new_run_folder, prepare_session
 from botwatch.schemas import LINE_SCHEMA
@@ -474,6 +474,12 @@ def clicks_from_blocked_ips_job(spark: SparkSession, base_dir: str) -> DataFrame
     return blocklist.traffic_while_blocked(_shared_events(spark, base_dir), ep, S.slide_seconds)
 
 
+def shared_proxy_exemptions_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which blocked addresses look like proxies that many people share, and what their blocks cost."""
+    episodes = materialize(blocklist.block_episodes(_writes(spark, base_dir)), "block_episodes")
+    return proxies.shared_proxy_exemptions(_shared_events(spark, base_dir), episodes, settings=S)
+
+
 def blocklist_write_amplification_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Store writes per detector and hour, with repeats."""
     return blocklist.write_amplification(_writes(spark, base_dir))

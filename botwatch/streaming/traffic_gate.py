@@ -35,6 +35,9 @@ DECISIONS = ("partition int, offset long, arrived long, ip string, happened long
              "blocked boolean, version long, route string")
 Decision = Row(*[column.split()[0] for column in DECISIONS.split(", ")])
 EVENT_KEY = ["partition", "offset", "arrived", "ip"]
+#: What a row holds of an event or of a write; the other part is null.
+EVENT_FIELDS = ["partition", "offset", "happened", "category_id", "event_type"]
+WRITE_FIELDS = ["request_count", "judged_until", "click_view_ratio", "categories_count", "ttl_seconds"]
 #: Where decisions are stored: events by their first decision, and later changes of it.
 PASSED, BLOCKED, CORRECTED = "passed", "blocked", "corrected"
 #: Sorts below every value of a write.
@@ -76,17 +79,14 @@ class TrafficGate(StatefulProcessor):
         for ip, *event in _rows(events, 5):
             decided[ips[ip]].append(event)
         arrived, written = [], set()
-        for row in rows:
-            if row["is_write"]:
-                of_ip, at = current[row["ip"]], row["at"]
-                rank = (*[NOTHING if row[c] is None else row[c] for c in ("request_count", "judged_until")],
-                        sortable(row["click_view_ratio"]),
-                        *[NOTHING if row[c] is None else row[c] for c in ("categories_count", "ttl_seconds")])
-                if at not in of_ip or rank > of_ip[at]:
-                    of_ip[at] = rank
-                    written.add(row["ip"])
-            else:
-                arrived.append((row["ip"], row["partition"], row["offset"], row["at"], row["happened"], row["category_id"], row["event_type"]))
+        for _, _, _, ip, at, partition, offset, happened, category, kind, requests, judged_until, ratio, categories, ttl in rows:
+            if partition is not None:
+                arrived.append((ip, at, partition, offset, happened, category, kind))
+                continue
+            rank = tuple(NOTHING if x is None else x for x in (requests, judged_until, sortable(ratio), categories, ttl))
+            if at not in current[ip] or rank > current[ip][at]:
+                current[ip][at] = rank
+                written.add(ip)
         instants = {ip: sorted(of_ip) for ip, of_ip in current.items()}
 
         def is_blocked(ip: str, at: int) -> bool:
@@ -104,7 +104,7 @@ class TrafficGate(StatefulProcessor):
                 if now != bool(before):
                     event[3] = int(now)
                     yield Decision(partition, offset, at, ip, None, None, None, now, version, CORRECTED)
-        for ip, partition, offset, at, happened, category, kind in arrived:
+        for ip, at, partition, offset, happened, category, kind in arrived:
             now = is_blocked(ip, at)
             decided[ip].append([partition, offset, at, int(now)])
             yield Decision(partition, offset, at, ip, happened, category, kind, now, version, BLOCKED if now else PASSED)
@@ -134,17 +134,18 @@ def start_traffic_gate(messages: DataFrame, writes: DataFrame, folder: str, chec
     span = floor_div(F.col("at"), longest_ttl * MICROS_PER_SECOND)
     group = F.pmod(F.xxhash64("ip", "part"), F.lit(settings.address_groups))
     sent = valid_events(messages).select(
-        F.lit(False).alias("is_write"), "ip", F.col("arrival_time").alias("clock"), micros(F.col("arrival_time")).alias("at"), "partition", "offset",
-        micros(F.col("event_time")).alias("happened"), "category_id", "event_type",
+        "ip", F.col("arrival_time").alias("clock"), micros(F.col("arrival_time")).alias("at"),
+        "partition", "offset", micros(F.col("event_time")).alias("happened"), "category_id", "event_type",
         F.pmod("offset", F.lit(ADDRESS_PARTS)).cast("int").alias("part")).withColumns({"group": group, "span": span})
+    ttl = F.when(F.col("ttl_seconds") > longest_ttl, too_long.cast("int")).otherwise(F.col("ttl_seconds"))
     received = writes.where("written_at IS NOT NULL AND ip IS NOT NULL").select(
-        F.lit(True).alias("is_write"), "ip", F.col("written_at").alias("clock"), micros(F.col("written_at")).alias("at"),
-        "request_count", micros(F.col("window_end")).alias("judged_until"), "click_view_ratio", "categories_count",
-        F.when(F.col("ttl_seconds") > longest_ttl, too_long.cast("int")).otherwise(F.col("ttl_seconds")).alias("ttl_seconds"))
+        "ip", F.col("written_at").alias("clock"), micros(F.col("written_at")).alias("at"),
+        "request_count", micros(F.col("window_end")).alias("judged_until"), "click_view_ratio", "categories_count", ttl.alias("ttl_seconds"))
     groups = F.array_distinct(F.transform(F.sequence(F.lit(0), F.lit(ADDRESS_PARTS - 1)),
                                           lambda part: F.pmod(F.xxhash64("ip", part), F.lit(settings.address_groups))))
     copied = received.withColumn("group", F.explode(groups)).withColumn("span", F.explode(F.array(span, span + 1)))
-    both = sent.drop("part").unionByName(copied, allowMissingColumns=True).withWatermark("clock", f"{reading_gap} seconds")
+    both = (sent.unionByName(copied, allowMissingColumns=True).select("group", "span", "clock", "ip", "at", *EVENT_FIELDS, *WRITE_FIELDS)
+            .withWatermark("clock", f"{reading_gap} seconds"))
     decisions = both.groupBy("group", "span").transformWithState(TrafficGate(longest_ttl), DECISIONS, "append", "EventTime")
     writer = decisions.writeStream.format("parquet").partitionBy("route").option("path", folder).option("checkpointLocation", checkpoint)
     return apply_trigger(writer, "windowed", bounded, settings).start()
