@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from botwatch.operators.windowed import event_slots, spread_over_windows, with_window_bounds
+from botwatch.operators.spans import span_aggregates
+from botwatch.operators.windowed import event_slots
 from botwatch.settings import DEFAULT_SETTINGS, DetectorSettings
 
 #: Base-two logarithm of a sketch's cells; 2048 cells give a standard error of about 2%.
@@ -24,14 +25,10 @@ def category_sketches(events: DataFrame, settings: DetectorSettings = DEFAULT_SE
 
 
 def window_categories(sketches: DataFrame, settings: DetectorSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """(window_start, window_end, ip, categories_estimate) of every sliding window.
-
-    Sketches are dealt by address and block of windows and merged inside that
-    partitioning, so each crosses the network at most twice.
-    """
-    merged = spread_over_windows(sketches, settings).groupBy("block", "wslot", "ip").agg(
-        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("categories_estimate"))
-    return with_window_bounds(merged, settings).select("window_start", "window_end", "ip", "categories_estimate")
+    """(ip, block, first, last, categories_estimate): each run of sliding windows that
+    merges the same slots. ``operators.spans.each_window`` gives the single windows."""
+    return span_aggregates(sketches, settings.windows_per_event,
+                           categories_estimate=lambda w: F.hll_sketch_estimate(F.hll_union_agg("sketch").over(w)))
 
 
 def span_categories(sketches: DataFrame, slots: int) -> DataFrame:
