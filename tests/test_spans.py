@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from botwatch import jobs
 from botwatch.operators.spans import each_window, span_aggregates, span_totals
 from botwatch.operators.windowed import stats_by_window_ip
+from botwatch.plans.windowed_replay import replay_windowed
 
 EVENTS = "partition int, offset long, arrival_time timestamp, ip string, event_time timestamp, category_id int, event_type string"
 NOON = datetime(2026, 3, 2, 12, tzinfo=timezone.utc)
@@ -55,7 +56,8 @@ def test_span_aggregates_equal_counting_each_window(spark):
     assert len(got) == len(want) and {(ip, w): seen for ip, w, seen in got} == want
 
 
-@pytest.mark.parametrize("statistics", [stats_by_window_ip, lambda ev: stats_by_window_ip(ev, categories="both")])
+@pytest.mark.parametrize("statistics", [stats_by_window_ip, lambda ev: stats_by_window_ip(ev, categories="both"),
+                                        lambda ev: replay_windowed(ev).final_stats()])
 def test_single_windows_are_made_after_all_grouping(spark, statistics):
     """Rows copied for each window before they are sorted or grouped would take many times the input's memory."""
     operators = _operators(statistics(_events(spark, {"a": 3})))
@@ -66,3 +68,9 @@ def test_single_windows_are_made_after_all_grouping(spark, statistics):
 def test_estimated_categories_are_never_broadcast(spark, sf0001):
     """The sketches take few bytes, but the windows made from them do not."""
     assert not [name for name in _operators(jobs.approx_distinct_categories_job(spark, sf0001)) if name.startswith("Broadcast")]
+
+
+def test_replay_follows_only_addresses_that_can_break_a_threshold(spark):
+    replay = replay_windowed(_events(spark, {"quiet": 20, "busy": 21}))
+    assert {r["ip"] for r in replay.able_to_break().slot_rows.collect()} == {"busy"}
+    assert {(r["ip"], r["request_count"]) for r in replay.emissions().collect()} == {("busy", 21)}
