@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from botwatch import jobs
 from botwatch.operators.spans import each_window, span_aggregates, span_totals
+from botwatch.operators.trailing import arrival_window_stats
 from botwatch.operators.windowed import stats_by_window_ip
 from botwatch.plans.windowed_replay import replay_windowed
 
@@ -56,7 +57,7 @@ def test_span_aggregates_equal_counting_each_window(spark):
     assert len(got) == len(want) and {(ip, w): seen for ip, w, seen in got} == want
 
 
-@pytest.mark.parametrize("statistics", [stats_by_window_ip, lambda ev: stats_by_window_ip(ev, categories="both"),
+@pytest.mark.parametrize("statistics", [stats_by_window_ip, arrival_window_stats, lambda ev: stats_by_window_ip(ev, categories="both"),
                                         lambda ev: replay_windowed(ev).final_stats()])
 def test_single_windows_are_made_after_all_grouping(spark, statistics):
     """Rows copied for each window before they are sorted or grouped would take many times the input's memory."""
