@@ -12,6 +12,7 @@ from botwatch.operators.spans import each_window, span_aggregates, span_totals
 from botwatch.operators.trailing import arrival_window_stats
 from botwatch.operators.windowed import stats_by_window_ip
 from botwatch.plans.windowed_replay import replay_windowed
+from botwatch.schemas import MESSAGE_SCHEMA
 
 EVENTS = "partition int, offset long, arrival_time timestamp, ip string, event_time timestamp, category_id int, event_type string"
 NOON = datetime(2026, 3, 2, 12, tzinfo=timezone.utc)
@@ -66,9 +67,14 @@ def test_single_windows_are_made_after_all_grouping(spark, statistics):
     assert steps[0] == "Generate" and "Window" in steps
 
 
-def test_estimated_categories_are_never_broadcast(spark, sf0001):
+def test_estimated_categories_are_never_broadcast(spark, tmp_path):
     """The sketches take few bytes, but the windows made from them do not."""
-    assert not [name for name in _operators(jobs.approx_distinct_categories_job(spark, sf0001)) if name.startswith("Broadcast")]
+    payload = b'{"ip": "a", "unix_time": 1772452800000, "category_id": 7, "type": "view"}'
+    messages = spark.createDataFrame([(None, payload, "incoming-events", 0, 1, NOON, 0)], MESSAGE_SCHEMA)
+    messages.write.parquet(f"{tmp_path}/event_messages.parquet")
+    found = jobs.approx_distinct_categories_job(spark, str(tmp_path))
+    assert not [name for name in _operators(found) if name.startswith("Broadcast")]
+    assert [(r["ip"], r["categories_estimate"], r["exact_categories"]) for r in found.collect()] == [("a", 1, 1)] * 20
 
 
 def test_replay_follows_only_addresses_that_can_break_a_threshold(spark):
