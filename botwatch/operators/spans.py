@@ -35,16 +35,25 @@ def dealt_to_blocks(rows: DataFrame, reach: int, reaches: int = BLOCK_REACHES) -
         "first": F.greatest(F.col("first"), block * size), "last": F.least(F.col("last"), block * size + F.lit(size - 1))})
 
 
-def span_totals(rows: DataFrame, sums: list[str], reach: int) -> DataFrame:
+def span_totals(rows: DataFrame, sums: list[str], reach: int, worth: Callable[..., Column] | None = None) -> DataFrame:
     """(ip, block, first, last, ``sums``, categories): the totals of each run of windows.
 
     ``rows`` hold ip, category_id, first, last and the columns to sum, of which the
     first counts events. A category counts once in each window: a row adds it only
     from where the rows before it, in order of ``first``, no longer reach.
+
+    ``worth`` leaves out blocks of an address before their changes are made and put in
+    order. It gets the block's sums and its distinct categories by name; no window in
+    the block has more of any.
     """
     earlier = Window.partitionBy("ip", "block", "category_id").orderBy("first").rowsBetween(Window.unboundedPreceding, -1)
-    new_from = F.greatest(F.col("first"), F.max("last").over(earlier) + 1)
-    dealt = dealt_to_blocks(rows, reach).withColumn("new_from", new_from)
+    dealt = dealt_to_blocks(rows, reach).withColumn("reached", F.max("last").over(earlier))
+    if worth:
+        # Rows already lie in order of address and block, so this sorts nothing.
+        block = Window.partitionBy("ip", "block")
+        most = {c: F.sum(c).over(block) for c in sums} | {"categories": F.count_if(F.col("reached").isNull()).over(block)}
+        dealt = dealt.withColumn("worth", worth(**most)).where("worth")
+    dealt = dealt.withColumn("new_from", F.greatest(F.col("first"), F.col("reached") + 1))
     is_new, none = F.col("new_from") <= F.col("last"), F.lit(0).cast("long")
 
     def change(at: Column, sign: int | None, categories: Column) -> Column:

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from botwatch import jobs
+from botwatch.operators.rules import flagged_windows, windowed_bot_rule
 from botwatch.operators.spans import each_window, span_aggregates, span_totals
 from botwatch.operators.trailing import arrival_window_stats
 from botwatch.operators.windowed import stats_by_window_ip
@@ -81,3 +82,19 @@ def test_replay_follows_only_addresses_that_can_break_a_threshold(spark):
     replay = replay_windowed(_events(spark, {"quiet": 20, "busy": 21}))
     assert {r["ip"] for r in replay.able_to_break().slot_rows.collect()} == {"busy"}
     assert {(r["ip"], r["request_count"]) for r in replay.emissions().collect()} == {("busy", 21)}
+
+
+def test_addresses_that_cannot_break_a_threshold_leave_before_their_windows_are_sorted(spark):
+    found = flagged_windows(_events(spark, {"quiet": 20, "busy": 21}))
+    steps = [name for name in _operators(found) if name in ("Generate", "Filter", "Window")]
+    assert steps[:6] == ["Generate", "Filter", "Window"] * 2
+    assert {(r["ip"], r["request_count"]) for r in found.collect()} == {("busy", 21)}
+
+
+def test_flagged_windows_equal_the_rule_over_all_windows(spark):
+    random, kinds = Random(8), ["click", "view", "other"]
+    rows = [(0, i, NOON, f"address {random.randrange(30) ** 2 // 30}", NOON + timedelta(seconds=random.randrange(9000)),
+             random.randrange(8), random.choices(kinds, [8, 1, 1])[0]) for i in range(900)]
+    events = spark.createDataFrame(rows, EVENTS)
+    want = windowed_bot_rule(stats_by_window_ip(events)).collect()
+    assert want and sorted(flagged_windows(events).collect(), key=str) == sorted(want, key=str)
