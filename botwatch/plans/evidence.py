@@ -10,8 +10,8 @@ from botwatch.functions.ratios import trailing_ratio
 from botwatch.functions.timecols import MICROS_PER_SECOND, micros, slot_of
 from botwatch.operators.blocklist import rank_key
 from botwatch.operators.decode import VALID_EVENT_COLUMNS, decode_text
-from botwatch.operators.rules import windowed_bot_rule
-from botwatch.operators.windowed import is_click, stats_by_window_ip
+from botwatch.operators.rules import flagged_windows
+from botwatch.operators.windowed import is_click
 from botwatch.session import materialize
 from botwatch.settings import DEFAULT_SETTINGS, DetectorSettings
 
@@ -65,7 +65,7 @@ def sorted_traffic(messages: DataFrame, settings: DetectorSettings = DEFAULT_SET
     events = decoded.where("is_valid").withColumn("slot", slot_of(F.col("event_time"), settings.slide_seconds))
     firsts = events.groupBy("digest").agg(F.min(F.struct("arrival_time", "partition", "offset")).alias("e")).select(
         "e.partition", "e.offset", F.lit(True).alias("is_first"))
-    flagged = windowed_bot_rule(stats_by_window_ip(events, settings), settings)
+    flagged = flagged_windows(events, settings)
     window = slot_of(F.col("window_start"), settings.slide_seconds)
     bots = flagged.select("ip", F.explode(F.sequence(window, window + F.lit(settings.windows_per_event - 1))).alias("slot")) \
         .distinct().withColumn("is_bot", F.lit(True))

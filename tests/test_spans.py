@@ -12,6 +12,7 @@ from botwatch.operators.rules import flagged_windows, windowed_bot_rule
 from botwatch.operators.spans import each_window, span_aggregates, span_totals
 from botwatch.operators.trailing import arrival_window_stats
 from botwatch.operators.windowed import stats_by_window_ip
+from botwatch.plans.evidence import sorted_traffic
 from botwatch.plans.windowed_replay import replay_windowed
 from botwatch.schemas import MESSAGE_SCHEMA
 
@@ -98,3 +99,11 @@ def test_flagged_windows_equal_the_rule_over_all_windows(spark):
     events = spark.createDataFrame(rows, EVENTS)
     want = windowed_bot_rule(stats_by_window_ip(events)).collect()
     assert want and sorted(flagged_windows(events).collect(), key=str) == sorted(want, key=str)
+
+
+def test_billing_counts_windows_only_where_a_threshold_can_break(spark):
+    payload = b'{"ip": "a", "unix_time": 1772452800000, "category_id": 7, "type": "click"}'
+    traffic = sorted_traffic(spark.createDataFrame([(None, payload, "incoming-events", 0, 1, NOON, 0)], MESSAGE_SCHEMA))
+    steps = [name for name in _operators(traffic) if name in ("Generate", "Filter", "Window")]
+    assert "Window Generate Filter Window" in " ".join(steps)
+    assert [r["cause"] for r in traffic.collect()] == ["kept"]
